@@ -56,17 +56,9 @@ def location_slot_grid(locations: DataFrame, start: dt.date, until: dt.date, min
 def add_missing_slots(slots: DataFrame, grid: DataFrame) -> DataFrame:
     """Add an empty row for each grid pair without a row of equal slot and location.
 
-    Existing rows, including repeated and off-grid ones, pass through unchanged.
-    Null locations never match, so a null grid location is always added."""
+    One full outer equi-join on the slot key, so the summary is computed and
+    shuffled once.  Existing rows, including repeated and off-grid ones, pass
+    through with their values; null locations never match, so a null grid
+    location always yields its own empty row.  The caller fills the defaults."""
     key = ["slot_start", "location_id"]
-    missing = grid.join(slots.select(*key), key, "left_anti")
-    empty = missing.select(
-        "slot_start", "location_id",
-        F.lit(None).cast("double").alias("temp_min"),
-        F.lit(None).cast("double").alias("temp_max"),
-        F.lit(None).cast("double").alias("temp_avg"),
-        F.lit(0).cast("long").alias("temp_cnt"),
-        F.lit(False).alias("presence"),
-        F.lit(0).cast("long").alias("presence_cnt"),
-    )
-    return slots.unionByName(empty)
+    return slots.join(grid.select(*key), key, "full")

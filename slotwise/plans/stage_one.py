@@ -89,7 +89,7 @@ def fill_gaps(slots: DataFrame, channels: DataFrame, period: Period, trim_locati
     location (null included, spelled as in the catalog) and calendar slot without
     a row.  Running it twice adds nothing."""
     grid = location_slot_grid(_catalog(channels, trim_locations), period.start, period.until, period.minutes)
-    return add_missing_slots(fill_defaults(slots.select(*SLOT_COLUMNS)), grid)
+    return fill_defaults(add_missing_slots(slots.select(*SLOT_COLUMNS), grid)).select(*SLOT_COLUMNS)
 
 
 def slot_report(readings: DataFrame, channels: DataFrame, period: Period, include_end: bool = True,

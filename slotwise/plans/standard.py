@@ -18,7 +18,7 @@ from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import attach_channels as _attach
 from slotwise.operators.measures import assign_slots
 from slotwise.period import Period
-from slotwise.plans import stage_one
+from slotwise.plans import stage_one, stage_two
 from slotwise.sources import tables
 
 # The reporting period of the telemetry folder: 2026-02-02 to 2026-03-01, 15-minute slots.
@@ -96,3 +96,50 @@ def slot_report_half_open(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slot_report_trimmed_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, c = _rc(spark, tables_dir)
     return stage_one.slot_report(r, c, REPORTING_PERIOD, trim_locations=True)
+
+
+# --- second stage ---------------------------------------------------------------------------
+
+def earliest_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.earliest_slot(tables.slot_summaries(spark, tables_dir))
+
+
+def hour_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.hour_buckets(tables.slot_summaries(spark, tables_dir))
+
+
+def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.hourly_rollup(tables.slot_summaries(spark, tables_dir))
+
+
+def hourly_rollup_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.hourly_rollup(tables.slot_summaries(spark, tables_dir), method="weighted")
+
+
+def hourly_rollup_pairwise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.hourly_rollup(tables.slot_summaries(spark, tables_dir), method="pairwise")
+
+
+def hourly_rollup_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.hourly_rollup_trimmed(tables.slot_summaries(spark, tables_dir))
+
+
+def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.daily_rollup(tables.slot_summaries(spark, tables_dir))
+
+
+def hourly_rollup_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.hourly_rollup_json(tables.slot_summaries(spark, tables_dir))
+
+
+def hourly_json_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.hourly_json_by_day(tables.slot_summaries(spark, tables_dir))
+
+
+def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_two.rollup_reconciliation(tables.slot_summaries(spark, tables_dir))
+
+
+def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r, c = _rc(spark, tables_dir)
+    return stage_two.hourly_report(r, c, REPORTING_PERIOD)
