@@ -18,7 +18,7 @@ from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import attach_channels as _attach
 from slotwise.operators.measures import assign_slots
 from slotwise.period import Period
-from slotwise.plans import stage_one, stage_two
+from slotwise.plans import diagnostics, stage_one, stage_two
 from slotwise.sources import tables
 
 # The reporting period of the telemetry folder: 2026-02-02 to 2026-03-01, 15-minute slots.
@@ -143,3 +143,75 @@ def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, c = _rc(spark, tables_dir)
     return stage_two.hourly_report(r, c, REPORTING_PERIOD)
+
+
+# --- data quality ---------------------------------------------------------------------------
+
+def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.orphan_readings(*_rc(spark, tables_dir))
+
+
+def silent_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.silent_channels(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.catalog_conflicts(tables.channels(spark, tables_dir))
+
+
+def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.duplicate_readings(tables.readings(spark, tables_dir))
+
+
+def location_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.location_spelling_variants(tables.channels(spark, tables_dir),
+                                                  tables.slot_summaries(spark, tables_dir))
+
+
+def implausible_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.implausible_timestamps(tables.readings(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.late_arrivals(tables.readings(spark, tables_dir), REPORTING_PERIOD)
+
+
+def sensor_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.sensor_last_seen(*_rc(spark, tables_dir))
+
+
+def battery_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.battery_latest(*_rc(spark, tables_dir))
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.reading_gaps(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def data_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.data_completeness(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def location_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.location_inventory(tables.channels(spark, tables_dir))
+
+
+def sensor_reading_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.sensor_reading_volume(tables.readings(spark, tables_dir), REPORTING_PERIOD)
+
+
+def slot_summary_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.slot_summary_validation(tables.slot_summaries(spark, tables_dir))
+
+
+def heavy_hitter_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.heavy_hitter_sensors(tables.readings(spark, tables_dir))
+
+
+def approx_distinct_sensors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.approx_distinct_sensors_per_hour(tables.readings(spark, tables_dir), REPORTING_PERIOD)
+
+
+def audit_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r, c = _rc(spark, tables_dir)
+    return diagnostics.audit_agreement(tables.occupancy_audits(spark, tables_dir), r, c)
