@@ -18,7 +18,7 @@ from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import attach_channels as _attach
 from slotwise.operators.measures import assign_slots
 from slotwise.period import Period
-from slotwise.plans import diagnostics, stage_one, stage_two
+from slotwise.plans import analytics, diagnostics, stage_one, stage_two
 from slotwise.sources import tables
 
 # The reporting period of the telemetry folder: 2026-02-02 to 2026-03-01, 15-minute slots.
@@ -215,3 +215,69 @@ def approx_distinct_sensors_per_hour(spark: SparkSession, tables_dir: str) -> Da
 def audit_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, c = _rc(spark, tables_dir)
     return diagnostics.audit_agreement(tables.occupancy_audits(spark, tables_dir), r, c)
+
+
+# --- analytics --------------------------------------------------------------------------------
+
+def daily_location_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_location_temperature(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def exact_temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.exact_temperature_percentiles(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_temperature_quantiles(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def sensor_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sensor_disagreement(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def warmest_locations_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.warmest_locations_per_day(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def week_over_week_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.week_over_week_temperature(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def comfort_band_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.comfort_band_violations(tables.slot_summaries(spark, tables_dir))
+
+
+def occupancy_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.occupancy_by_hour_of_day(tables.slot_summaries(spark, tables_dir))
+
+
+def occupied_vs_empty_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.occupied_vs_empty_temperature(tables.slot_summaries(spark, tables_dir))
+
+
+def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.temperature_anomalies(tables.slot_summaries(spark, tables_dir))
+
+
+def hourly_location_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_location_rank(tables.slot_summaries(spark, tables_dir))
+
+
+def rolling_temperature_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_temperature_mean(tables.slot_summaries(spark, tables_dir))
+
+
+def forward_filled_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.forward_filled_temperature(tables.slot_summaries(spark, tables_dir))
+
+
+def interpolated_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.interpolated_temperature(tables.slot_summaries(spark, tables_dir))
+
+
+def temperature_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.temperature_smoothing(tables.slot_summaries(spark, tables_dir))
+
+
+def occupancy_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.occupancy_sessions(tables.slot_summaries(spark, tables_dir))
