@@ -141,20 +141,26 @@ def exact_mean_sql(units_sum: str, count: str) -> str:
     return f"CASE WHEN {count} > 0 THEN CAST(CAST({units_sum} AS DECIMAL(38,0)) / {count} / 1e14 AS DOUBLE) END"
 
 
-# Reference SQL (DuckDB, views ``readings`` and ``channels``) for the sparse slot
-# summary of 2026-02-02 to 2026-03-01 with 15-minute slots and the inclusive end.
-SPARSE_SLOT_SUMMARY_SQL = """
+def _sparse_sql(upper: str = "<=", require_both: bool = True, location: str = "c.location_id",
+                types: str = "('temperature', 'presence')") -> str:
+    having = "nt > 0 AND np > 0" if require_both else "nt > 0 OR np > 0"
+    pres = ("CASE WHEN psum IS NULL THEN NULL ELSE psum <> 0 END",
+            "CASE WHEN isfinite(psum) THEN CAST(trunc(psum) AS BIGINT) END")
+    if not require_both:
+        pres = ("CASE WHEN np = 0 THEN false WHEN psum IS NULL THEN NULL ELSE psum <> 0 END",
+                "CASE WHEN np = 0 THEN 0 WHEN isfinite(psum) THEN CAST(trunc(psum) AS BIGINT) END")
+    return f"""
 WITH j AS (
   SELECT to_timestamp(floor(epoch_us(r.ts) / 900000000) * 900) AS slot_start,
-         c.location_id, c.channel_type, r.value
+         {location} AS location_id, c.channel_type, r.value
   FROM readings r JOIN channels c ON r.sensor_id = c.sensor_id AND r.channel_id = c.channel_id
-  WHERE r.ts >= TIMESTAMPTZ '2026-02-02 00:00:00+00' AND r.ts <= TIMESTAMPTZ '2026-03-02 00:00:00+00'
-    AND c.channel_type IN ('temperature', 'presence') AND c.location_id IS NOT NULL
+  WHERE r.ts >= TIMESTAMPTZ '2026-02-02 00:00:00+00' AND r.ts {upper} TIMESTAMPTZ '2026-03-02 00:00:00+00'
+    AND c.channel_type IN {types} AND c.location_id IS NOT NULL
 ), g AS (
   SELECT slot_start, location_id,
          min(value) FILTER (WHERE channel_type = 'temperature') AS tmin,
          max(value) FILTER (WHERE channel_type = 'temperature') AS tmax,
-         sum(""" + exact_units_sql("value") + """) FILTER (WHERE channel_type = 'temperature') AS tunits,
+         sum({exact_units_sql("value")}) FILTER (WHERE channel_type = 'temperature') AS tunits,
          count(value) FILTER (WHERE channel_type = 'temperature') AS temp_cnt,
          sum(value) FILTER (WHERE channel_type = 'presence') AS psum,
          count(*) FILTER (WHERE channel_type = 'temperature') AS nt,
@@ -163,23 +169,25 @@ WITH j AS (
 )
 SELECT slot_start, location_id,
        round_even(tmin, 2) AS temp_min, round_even(tmax, 2) AS temp_max,
-       """ + exact_round_sql("tunits", "temp_cnt") + """ AS temp_avg, temp_cnt,
-       CASE WHEN psum IS NULL THEN NULL ELSE psum <> 0 END AS presence,
-       CASE WHEN isfinite(psum) THEN CAST(trunc(psum) AS BIGINT) END AS presence_cnt
-FROM g WHERE nt > 0 AND np > 0
+       {exact_round_sql("tunits", "temp_cnt")} AS temp_avg, temp_cnt,
+       {pres[0]} AS presence, {pres[1]} AS presence_cnt
+FROM g WHERE {having}
 """
 
-# Reference SQL for the dense first stage over the same period: the sparse rows
-# with defaults, plus empty rows for every catalog location and grid slot.
-SLOT_REPORT_SQL = """
-WITH sparse AS (""" + SPARSE_SLOT_SUMMARY_SQL + """),
-grid AS (
+
+def _grid_sql(start: str, slots: int, location: str = "location_id") -> str:
+    return f"""
   SELECT s.slot_start, l.location_id
-  FROM (SELECT DISTINCT location_id FROM channels) l,
-       (SELECT to_timestamp(epoch(TIMESTAMPTZ '2026-02-02 00:00:00+00') + i * 900) AS slot_start
-        FROM range(2688) t(i)) s
-)
-SELECT slot_start, location_id, temp_min, temp_max, temp_avg, temp_cnt,
+  FROM (SELECT DISTINCT {location} AS location_id FROM channels) l,
+       (SELECT to_timestamp(epoch(TIMESTAMPTZ '{start} 00:00:00+00') + i * 900) AS slot_start
+        FROM range({slots}) t(i)) s
+"""
+
+
+def _dense_sql(sparse: str, grid: str) -> str:
+    return f"""
+WITH sparse AS ({sparse}), grid AS ({grid})
+SELECT slot_start, location_id, temp_min, temp_max, temp_avg, coalesce(temp_cnt, 0) AS temp_cnt,
        coalesce(presence, false) AS presence, coalesce(presence_cnt, 0) AS presence_cnt
 FROM sparse
 UNION ALL
@@ -187,3 +195,57 @@ SELECT g.slot_start, g.location_id, NULL, NULL, NULL, 0, false, 0
 FROM grid g
 WHERE NOT EXISTS (SELECT 1 FROM sparse s WHERE s.slot_start = g.slot_start AND s.location_id = g.location_id)
 """
+
+
+# Reference SQL (DuckDB, views ``readings`` and ``channels``) for the sparse slot
+# summary of 2026-02-02 to 2026-03-01 with 15-minute slots and the inclusive end.
+SPARSE_SLOT_SUMMARY_SQL = _sparse_sql()
+# Slot summary that keeps one-sided slots.
+ONE_SIDED_SLOT_SUMMARY_SQL = _sparse_sql(require_both=False)
+# The dense first stage: sparse rows with defaults plus empty grid rows.
+SLOT_REPORT_SQL = _dense_sql(SPARSE_SLOT_SUMMARY_SQL, _grid_sql("2026-02-02", 2688))
+# The dense first stage with a half-open date range.
+SLOT_REPORT_HALF_OPEN_SQL = _dense_sql(_sparse_sql(upper="<"), _grid_sql("2026-02-02", 2688))
+# The dense first stage with catalog locations trimmed.
+SLOT_REPORT_TRIMMED_LOCATIONS_SQL = _dense_sql(_sparse_sql(location="trim(c.location_id)"),
+                                               _grid_sql("2026-02-02", 2688, "trim(location_id)"))
+# Every catalog location with every slot of the period.
+LOCATION_SLOT_GRID_SQL = _grid_sql("2026-02-02", 2688)
+# The exported week made dense over the catalog locations.
+FILL_GAPS_SQL = _dense_sql("SELECT * FROM slot_summaries", _grid_sql("2026-01-26", 672))
+# Readings of the period, closing midnight included.
+READINGS_IN_RANGE_SQL = """
+SELECT * FROM readings
+WHERE ts >= TIMESTAMPTZ '2026-02-02 00:00:00+00' AND ts <= TIMESTAMPTZ '2026-03-02 00:00:00+00'
+"""
+# Readings with every matching catalog row.
+ATTACH_CHANNELS_SQL = """
+SELECT r.sensor_id, r.channel_id, r.ts, r.value, c.channel_type, c.location_id
+FROM readings r JOIN channels c ON r.sensor_id = c.sensor_id AND r.channel_id = c.channel_id
+"""
+# Timed readings with their epoch-aligned 15-minute slot.
+READING_SLOTS_SQL = """
+SELECT sensor_id, channel_id, ts, value, to_timestamp(floor(epoch_us(ts) / 900000000) * 900) AS slot_start,
+       to_timestamp(floor(epoch_us(ts) / 900000000) * 900 + 900) AS slot_end
+FROM readings WHERE ts IS NOT NULL
+"""
+_TYPED = """
+WITH j AS (
+  SELECT to_timestamp(floor(epoch_us(r.ts) / 900000000) * 900) AS slot_start, c.location_id, r.value
+  FROM readings r JOIN channels c ON r.sensor_id = c.sensor_id AND r.channel_id = c.channel_id
+  WHERE r.ts >= TIMESTAMPTZ '2026-02-02 00:00:00+00' AND r.ts <= TIMESTAMPTZ '2026-03-02 00:00:00+00'
+    AND c.channel_type = '{t}')
+"""
+# Temperature measures per slot and location, null location included.
+SLOT_TEMPERATURE_STATS_SQL = _TYPED.format(t="temperature") + f"""
+SELECT slot_start, location_id, round_even(min(value), 2) AS temp_min, round_even(max(value), 2) AS temp_max,
+       {exact_round_sql("sum(" + exact_units_sql("value") + ")", "count(value)")} AS temp_avg,
+       count(value) AS temp_cnt
+FROM j GROUP BY slot_start, location_id
+"""
+# Presence measures per slot and location, null location included.
+SLOT_PRESENCE_STATS_SQL = _TYPED.format(t="presence") + """
+SELECT slot_start, location_id, CASE WHEN sum(value) IS NULL THEN NULL ELSE sum(value) <> 0 END AS presence,
+       CASE WHEN isfinite(sum(value)) THEN CAST(trunc(sum(value)) AS BIGINT) END AS presence_cnt
+FROM j GROUP BY slot_start, location_id
+"""

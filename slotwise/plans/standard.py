@@ -10,6 +10,7 @@ gap-filling example covers the week of exported summaries before it.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,9 @@ from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import attach_channels as _attach
 from slotwise.operators.measures import assign_slots
 from slotwise.period import Period
-from slotwise.plans import analytics, diagnostics, stage_one, stage_two
+from slotwise.plans import analytics, diagnostics, exchange, incremental, loading, stage_one, stage_two
+from slotwise.session import new_work_dir
+from slotwise.sources.lines import lines_to_readings
 from slotwise.sources import tables
 
 # The reporting period of the telemetry folder: 2026-02-02 to 2026-03-01, 15-minute slots.
@@ -281,3 +284,49 @@ def temperature_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def occupancy_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.occupancy_sessions(tables.slot_summaries(spark, tables_dir))
+
+
+# --- text lines, CSV exchange and incremental tables ---------------------------------------------
+
+def reading_lines_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload line judged; valid lines are loaded and rejected ones quarantined
+    into fresh tables under the shared checkpoint folder."""
+    lines = tables.reading_lines(spark, tables_dir)
+    out = new_work_dir(spark, "reading-lines")
+    loading.ingest_reading_lines(lines, os.path.join(out, "readings"), os.path.join(out, "quarantine"))
+    return loading.line_verdicts(lines)
+
+
+def slot_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    readings = lines_to_readings(tables.reading_lines(spark, tables_dir))
+    return stage_one.slot_report(readings, tables.channels(spark, tables_dir), REPORTING_PERIOD)
+
+
+def slot_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot summary rows with their positional CSV line; the lines are also written as
+    headerless part files to a new folder."""
+    slots = tables.slot_summaries(spark, tables_dir)
+    lines = exchange.slot_csv_lines(slots)
+    exchange.write_slot_lines(lines, new_work_dir(spark, "slot-csv"))
+    return lines
+
+
+def slot_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot summary written as positional CSV to a new folder and read back strictly."""
+    return exchange.csv_roundtrip(spark, tables.slot_summaries(spark, tables_dir), new_work_dir(spark, "slot-rt"))
+
+
+def slot_report_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r, c = _rc(spark, tables_dir)
+    return incremental.slot_report_daily_merge(spark, r, c, REPORTING_PERIOD, new_work_dir(spark, "slot-table"))
+
+
+def slot_backfill_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r, c = _rc(spark, tables_dir)
+    return incremental.backfill_slot_report(spark, r, c, REPORTING_PERIOD, new_work_dir(spark, "backfill"))
+
+
+def hourly_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = new_work_dir(spark, "hourly-table")
+    incremental.merge_hourly_days(spark, tables.slot_summaries(spark, tables_dir), table)
+    return incremental.read_hourly_table(spark, table)
