@@ -1,11 +1,15 @@
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
 
 from slotwise.session import build_session
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ["readings", "channels", "slot_summaries", "reading_lines", "occupancy_audits"]
 
 
@@ -17,7 +21,7 @@ def data_dir(scale: str) -> str:
 def spark():
     s = build_session("local[8]", "slotwise-tests", shuffle_partitions=8,
                       extra_conf={"spark.sql.execution.arrow.pyspark.enabled": "true",
-                                  "spark.driver.memory": "8g"})
+                                  "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"})
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="slotwise-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
@@ -34,6 +38,16 @@ def sf01() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return data_dir("odd")
+
+
+@pytest.fixture()
+def scratch():
+    return tempfile.mkdtemp(prefix="slotwise-test-")
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
