@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.text import normalize_spelling
+from slotwise.functions.text import casefold, normalize_spelling, strip_space
 from slotwise.functions.time import MICROS_PER_MINUTE, day_of, micros_of, slot_end_of, slot_start_of
 from slotwise.operators.filters import filter_date_range, period_bounds
 from slotwise.operators.joins import KEY, attach_channels, catalog_keys
@@ -441,3 +441,24 @@ HEAVY_HITTER_SENSORS_SQL = """
 SELECT sensor_id, count(*) AS estimated_readings, count(*) / (SELECT count(*) FROM readings) AS share
 FROM readings GROUP BY sensor_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM readings)
 """
+
+
+def channel_type_variants(channels: DataFrame) -> DataFrame:
+    """Catalog rows whose type is a known type only after trimming and case folding
+    (e.g. 'Temperature'): the slot summary matches types exactly and ignores them."""
+    known = [TEMPERATURE, PRESENCE, BATTERY]
+    norm = casefold(strip_space("channel_type"))
+    v = channels.where(~F.col("channel_type").isin(*known) & norm.isin(*known))
+    return v.groupBy("location_id", "channel_type", norm.alias("intended_type")).agg( F.count(F.lit(1)).alias("catalog_rows"),
+        F.count_distinct("sensor_id").alias("sensors"))
+
+
+# Catalog type spellings that only match a known type after normalisation.
+CHANNEL_TYPE_VARIANTS_SQL = """
+SELECT location_id, channel_type, lower(trim(channel_type)) AS intended_type, count(*) AS catalog_rows,
+       count(DISTINCT sensor_id) AS sensors
+FROM channels
+WHERE channel_type NOT IN ('temperature', 'presence', 'battery')
+  AND lower(trim(channel_type)) IN ('temperature', 'presence', 'battery')
+GROUP BY location_id, channel_type
+"""

@@ -19,7 +19,7 @@ from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import attach_channels as _attach
 from slotwise.operators.measures import assign_slots
 from slotwise.period import Period
-from slotwise.plans import analytics, diagnostics, exchange, incremental, loading, stage_one, stage_two
+from slotwise.plans import analytics, diagnostics, exchange, incremental, loading, models, stage_one, stage_two
 from slotwise.session import new_work_dir
 from slotwise.sources.lines import lines_to_readings
 from slotwise.sources import tables
@@ -195,6 +195,10 @@ def data_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.data_completeness(*_rc(spark, tables_dir), REPORTING_PERIOD)
 
 
+def channel_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.channel_type_variants(tables.channels(spark, tables_dir))
+
+
 def location_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.location_inventory(tables.channels(spark, tables_dir))
 
@@ -330,3 +334,27 @@ def hourly_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = new_work_dir(spark, "hourly-table")
     incremental.merge_hourly_days(spark, tables.slot_summaries(spark, tables_dir), table)
     return incremental.read_hourly_table(spark, table)
+
+
+# --- models -------------------------------------------------------------------------------------
+
+def battery_depletion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.battery_depletion_forecast(*_rc(spark, tables_dir), REPORTING_PERIOD.start)
+
+
+def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.occupancy_forecast(tables.slot_summaries(spark, tables_dir))
+
+
+def room_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.room_profile_clusters(tables.slot_summaries(spark, tables_dir))
+
+
+def sensor_offset_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = REPORTING_PERIOD
+    return models.sensor_offset_calibration(*_rc(spark, tables_dir), p.start, p.until, p.minutes)
+
+
+def occupancy_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r, c = _rc(spark, tables_dir)
+    return models.occupancy_classifier(tables.occupancy_audits(spark, tables_dir), r, c)
