@@ -7,13 +7,13 @@ from slotwise.functions.numeric import (
 )
 from slotwise.functions.text import casefold, normalize_spelling, strip_space
 from slotwise.functions.time import (
-    day_of, format_timestamp, instant, micros_of, parse_timestamp, slot_end_of,
+    day_of, format_timestamp, hour_of_day, instant, micros_of, parse_timestamp, slot_end_of,
     slot_start_of, truncate_to_hour,
 )
 
 __all__ = [
     "exact_mean", "exact_mean_rounded", "exact_sum", "presence_count", "presence_flag",
     "round_half_even", "round_half_up", "casefold", "normalize_spelling", "strip_space",
-    "day_of", "format_timestamp", "instant", "micros_of", "parse_timestamp",
+    "day_of", "format_timestamp", "hour_of_day", "instant", "micros_of", "parse_timestamp",
     "slot_end_of", "slot_start_of", "truncate_to_hour",
 ]

@@ -61,12 +61,18 @@ def slot_end_of(ts, minutes: int, origin_micros: int | Column = 0) -> Column:
 
 
 def day_of(ts) -> Column:
-    """UTC calendar day of an instant (the session zone is UTC)."""
-    return F.to_date(_col(ts))
+    """UTC calendar day of an instant, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(micros_of(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def hour_of_day(ts) -> Column:
+    """UTC hour of the day (0-23) of an instant, whatever the session zone."""
+    return F.pmod(F.floor(micros_of(ts) / F.lit(60 * MICROS_PER_MINUTE)), F.lit(24)).cast("int")
 
 
 def truncate_to_hour(ts) -> Column:
-    return F.date_trunc("hour", _col(ts))
+    """Start of the UTC clock hour holding an instant."""
+    return slot_start_of(ts, 60)
 
 
 def format_timestamp(ts) -> Column:

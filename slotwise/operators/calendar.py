@@ -42,7 +42,7 @@ def location_slot_grid(locations: DataFrame, start: dt.date, until: dt.date, min
     step = minutes * MICROS_PER_MINUTE
     chunk = max(1, 1440 // minutes)
     n_chunks = max(1, -(-n // chunk))
-    locs = locations.select(F.col(location_col).alias("location_id")).distinct()
+    locs = distinct_locations(locations.select(F.col(location_col).alias("location_id")))
     chunks = locs.select("location_id", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"))
     # Spread (location, chunk) pairs before expanding them: an explicit partition
     # count keeps adaptive execution from merging the small pre-expansion input.
@@ -62,3 +62,8 @@ def add_missing_slots(slots: DataFrame, grid: DataFrame) -> DataFrame:
     location always yields its own empty row.  The caller fills the defaults."""
     key = ["slot_start", "location_id"]
     return slots.join(grid.select(*key), key, "full")
+
+
+def distinct_locations(channels: DataFrame) -> DataFrame:
+    """Every catalog location as written, null included, with or without readings."""
+    return channels.select("location_id").distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.numeric import as_exact
-from slotwise.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, micros_of
+from slotwise.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, day_of, micros_of
 
 KEY = "location_id"
 TIME = "slot_start"
@@ -42,7 +42,7 @@ def neighbours(points: DataFrame, known: Column, payload: Column, previous: bool
                following: bool = True) -> DataFrame:
     """Add ``prev`` / ``next``: the payload of the nearest strictly earlier / later
     point of the same location where ``known`` holds (null when there is none)."""
-    tagged = points.withColumn("_day", F.to_date(TIME)).withColumn(
+    tagged = points.withColumn("_day", day_of(TIME)).withColumn(
         "_p", F.when(known, F.struct(F.col(TIME).alias("t"), payload.alias("v"))))
     in_day = Window.partitionBy(KEY, "_day").orderBy(TIME)
     out = tagged
@@ -134,7 +134,7 @@ def exponential_smoothing(slots: DataFrame, alpha: float = 0.3) -> DataFrame:
     decay = 1.0 - alpha
     pts = slot_points(slots)
     known = pts.where(F.col("_n") > 0).select(KEY, TIME, point_mean(pts).alias("x"))
-    blocks = known.groupBy(KEY, F.to_date(TIME).alias("_day")).agg(
+    blocks = known.groupBy(KEY, day_of(TIME).alias("_day")).agg(
         F.array_sort(F.collect_list(F.struct(TIME, "x"))).alias("pts"))
     local = F.expr(f"""aggregate(pts,
         named_struct('s', CAST(0.0 AS DOUBLE), 'out', CAST(array() AS ARRAY<STRUCT<t: TIMESTAMP, x: DOUBLE, l: DOUBLE, k: INT>>)),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.numeric import exact_mean
-from slotwise.functions.time import day_of, slot_start_of
+from slotwise.functions.time import day_of, hour_of_day, slot_start_of
 from slotwise.operators import quantiles, series
 from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import attach_channels
@@ -97,7 +97,7 @@ def comfort_band_violations(slots: DataFrame, low: float = 19.0, high: float = 2
 
 
 def occupancy_by_hour_of_day(slots: DataFrame) -> DataFrame:
-    g = slots.groupBy("location_id", F.hour("slot_start").alias("hour_of_day")).agg(
+    g = slots.groupBy("location_id", hour_of_day("slot_start").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("slots"), F.count_if(F.col("presence")).alias("occupied"))
     return g.withColumn("share", F.col("occupied") / F.col("slots"))
 

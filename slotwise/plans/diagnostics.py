@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import casefold, normalize_spelling, strip_space
-from slotwise.functions.time import MICROS_PER_MINUTE, day_of, micros_of, slot_end_of, slot_start_of
+from slotwise.functions.time import (
+    MICROS_PER_MINUTE, day_of, micros_of, slot_end_of, slot_start_of, truncate_to_hour,
+)
 from slotwise.operators.filters import filter_date_range, period_bounds
 from slotwise.operators.joins import KEY, attach_channels, catalog_keys
 from slotwise.operators.measures import assign_slots, presence_stats
@@ -132,7 +134,7 @@ def reading_gaps(readings: DataFrame, channels: DataFrame, period: Period, gap_m
         raise ValueError("gaps shorter than an hour need finer buckets")
     r = filter_date_range(readings, period.start, period.until, include_end=False)
     r = r.join(catalog_keys(channels), KEY, "left_semi")
-    hours = r.groupBy(*KEY, F.date_trunc("hour", "ts").alias("hour")).agg(
+    hours = r.groupBy(*KEY, truncate_to_hour("ts").alias("hour")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     w = Window.partitionBy(*KEY).orderBy("hour")
     pairs = hours.withColumn("gap_start", F.lag("last_ts").over(w))
@@ -189,7 +191,11 @@ def slot_summary_validation(slots: DataFrame, minutes: int = 15) -> DataFrame:
     any_temp = temps[0].isNotNull() | temps[1].isNotNull() | temps[2].isNotNull()
     all_null = temps[0].isNull() & temps[1].isNull() & temps[2].isNull()
     cnt = F.col("temp_cnt")
-    keyed = slots.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("slot_start", "location_id")))
+    # Copies per key from a grouped count (partial aggregation handles a hot key),
+    # joined back null-safely; a window would hold a hot key in a single task.
+    copies = slots.groupBy("slot_start", "location_id").agg(F.count(F.lit(1)).alias("_copies"))
+    c = copies.select(F.col("slot_start").alias("_s"), F.col("location_id").alias("_l"), "_copies")
+    keyed = slots.join(c, slots["slot_start"].eqNullSafe(c["_s"]) & slots["location_id"].eqNullSafe(c["_l"]), "left")
     dup = F.col("_copies") > 1
     rules = F.array(
         F.when((any_temp & (cnt == 0)) | (all_null & (cnt > 0)), F.lit("temps_with_zero_count")),
@@ -200,17 +206,17 @@ def slot_summary_validation(slots: DataFrame, minutes: int = 15) -> DataFrame:
         F.when(F.pmod(micros_of("slot_start"), F.lit(minutes * MICROS_PER_MINUTE)) != 0, F.lit("off_grid")),
         F.when(dup, F.lit("duplicate_key")),
     )
-    return keyed.select("slot_start", "location_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
+    return keyed.select(slots["slot_start"], slots["location_id"], F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
 
 
 def heavy_hitter_sensors(readings: DataFrame, support: float = 0.01) -> DataFrame:
     """Sensors producing at least ``support`` of all readings, with their counts.
 
     One scan: counts are combined per partition before the shuffle, so the
-    exchange carries at most one row per sensor and partition; the total is a
-    scalar subquery over the same scan."""
-    total = readings.agg(F.count(F.lit(1))).scalar()
+    exchange carries at most one row per sensor and partition; the total is the
+    sum of those counts (a scalar subquery that reuses the same exchange)."""
     counts = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("estimated_readings"))
+    total = counts.agg(F.sum("estimated_readings")).scalar()
     share = F.col("estimated_readings") / total
     return counts.select("sensor_id", "estimated_readings", share.alias("share")).where(F.col("share") >= support)
 
@@ -218,7 +224,7 @@ def heavy_hitter_sensors(readings: DataFrame, support: float = 0.01) -> DataFram
 def approx_distinct_sensors_per_hour(readings: DataFrame, period: Period, rsd: float = 0.01) -> DataFrame:
     """Distinct reporting sensors per hour (HyperLogLog++) and the exact reading count."""
     r = filter_date_range(readings, period.start, period.until, include_end=False)
-    return r.groupBy(F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    return r.groupBy(truncate_to_hour("ts").alias("hour_start")).agg(
         F.approx_count_distinct("sensor_id", rsd).alias("sensors"), F.count(F.lit(1)).alias("readings"))
 
 

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.time import MICROS_PER_DAY, instant, slot_start_of
+from slotwise.functions.time import MICROS_PER_DAY, day_of, hour_of_day, instant, slot_start_of
 from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import KEY, attach_channels
 from slotwise.operators.measures import assign_slots, slot_measures
 from slotwise.schemas import BATTERY, PRESENCE, TEMPERATURE
+from slotwise.session import checkpoint_root
 
 
 def battery_depletion_forecast(readings: DataFrame, channels: DataFrame, reference: dt.date) -> DataFrame:
@@ -55,12 +56,12 @@ def occupancy_forecast(slots: DataFrame, decay: float = 0.9, prior_weight: float
     Each past slot votes for its hour of day with weight ``decay ** age_in_days``;
     the room's overall occupancy rate enters as a prior with ``prior_weight``
     pseudo-slots, so sparse hours shrink toward the room's usual level."""
-    day = F.to_date("slot_start")
+    day = day_of("slot_start")
     last = slots.groupBy("location_id").agg(F.max(day).alias("_last"))
     s = slots.join(last, "location_id").withColumn("_age", F.datediff("_last", day).cast("double"))
     w = F.pow(F.lit(decay), F.col("_age"))
     occ = F.col("presence").cast("double")
-    per_hour = s.groupBy("location_id", F.hour("slot_start").alias("hour_of_day")).agg(
+    per_hour = s.groupBy("location_id", hour_of_day("slot_start").alias("hour_of_day")).agg(
         F.sum(w * occ).alias("_wo"), F.sum(w).alias("_w"), F.count(F.lit(1)).alias("observed_slots"),
         F.first("_last").alias("_last"))
     prior = s.groupBy("location_id").agg(F.avg(occ).alias("_prior"))
@@ -73,7 +74,7 @@ def occupancy_forecast(slots: DataFrame, decay: float = 0.9, prior_weight: float
 def room_profiles(slots: DataFrame) -> DataFrame:
     """One row per room: mean slot temperature and occupancy share for each hour of the day."""
     hours = list(range(24))
-    h = slots.withColumn("_h", F.hour("slot_start"))
+    h = slots.withColumn("_h", hour_of_day("slot_start"))
     temp = h.groupBy("location_id").pivot("_h", hours).agg(F.avg("temp_avg"))
     occ = h.groupBy("location_id").pivot("_h", hours).agg(F.avg(F.col("presence").cast("double")))
     temp = temp.select("location_id", *[F.col(str(i)).alias(f"t{i}") for i in hours])
@@ -122,6 +123,7 @@ def sensor_offset_calibration(readings: DataFrame, channels: DataFrame, start: d
                           include_end=False).where(F.col("value").isNotNull() & ~F.isnan("value"))
     cat = channels.where((F.col("channel_type") == TEMPERATURE) & F.col("location_id").isNotNull())
     j = attach_channels(r, cat).withColumn("slot_start", slot_start_of("ts", minutes))
+    checkpoint_root(readings.sparkSession)
     means = j.groupBy("location_id", "sensor_id", "slot_start").agg(F.avg("value").alias("m"))
     shared = means.groupBy("location_id", "slot_start").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
     obs = means.join(shared.select("location_id", "slot_start"), ["location_id", "slot_start"]).checkpoint()
@@ -164,8 +166,8 @@ def audit_features(audits: DataFrame, readings: DataFrame, channels: DataFrame,
                     F.coalesce(F.col("presence").cast("double"), F.lit(0.0)).alias("f_presence"),
                     F.coalesce(F.col("presence_cnt").cast("double"), F.lit(0.0)).alias("f_presence_cnt"),
                     F.log1p(F.coalesce("temp_cnt", F.lit(0)).cast("double")).alias("f_temp_cnt"),
-                    F.hour("slot_start").cast("double").alias("f_hour"),
-                    (F.dayofweek("slot_start") >= 6).cast("double").alias("f_late_week"))
+                    hour_of_day("slot_start").cast("double").alias("f_hour"),
+                    (F.dayofweek(day_of("slot_start")) >= 6).cast("double").alias("f_late_week"))
 
 
 FEATURES = ["f_temp", "f_no_temp", "f_presence", "f_presence_cnt", "f_temp_cnt", "f_hour", "f_late_week"]
@@ -181,6 +183,7 @@ def occupancy_classifier(audits: DataFrame, readings: DataFrame, channels: DataF
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    checkpoint_root(audits.sparkSession)
     feats = audit_features(audits, readings, channels)
     feats = feats.withColumn("split", F.when(F.pmod(F.xxhash64("audit_id", F.lit(seed)), F.lit(1000))
                                              < int(holdout * 1000), "test").otherwise("train"))

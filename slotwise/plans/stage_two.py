@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import strip_space
-from slotwise.functions.time import instant
+from slotwise.functions.time import day_of, instant
 from slotwise.operators.rollup import (
     assign_buckets, earliest_slot, mask_non_positive, origin_column, rollup_slots,
 )
@@ -64,10 +64,10 @@ def hourly_json_by_day(slots: DataFrame) -> DataFrame:
 
 def rollup_reconciliation(slots: DataFrame) -> DataFrame:
     """Per (UTC day, location): totals of the slot rows against those of their hourly rollup."""
-    slot_side = slots.groupBy(F.to_date("slot_start").alias("day"), "location_id").agg(
+    slot_side = slots.groupBy(day_of("slot_start").alias("day"), "location_id").agg(
         F.sum("temp_cnt").alias("slot_temp_cnt"), F.count_if(F.col("presence")).alias("occupied_slots"))
     hourly = hourly_rollup(slots)
-    hour_side = hourly.groupBy(F.to_date("hour_start").alias("day"), "location_id").agg(
+    hour_side = hourly.groupBy(day_of("hour_start").alias("day"), "location_id").agg(
         F.sum("temp_cnt").alias("hourly_temp_cnt"), F.sum("presence_cnt").alias("hourly_presence_cnt"))
     j = slot_side.join(hour_side, ["day", "location_id"], "left")
     ok = (F.col("slot_temp_cnt").eqNullSafe(F.col("hourly_temp_cnt"))
@@ -87,6 +87,11 @@ def hourly_report(readings: DataFrame, channels: DataFrame, period: Period, meth
     return hourly_rollup(slots, method, origin=instant(period.start))
 
 
+def sort_rollup(hourly: DataFrame) -> DataFrame:
+    """Global order by hour, then location text (typed, not by formatted text)."""
+    return stage_one.sort_slots(hourly, "hour_start")
+
+
 def run_hourly_rollup_json(spark: SparkSession, in_path: str, out_path: str, input_format: str = "csv") -> None:
     """Batch job: slot summary (strict CSV parts or Parquet) to hourly JSON lines."""
     from slotwise.sources.csv import read_slots_csv

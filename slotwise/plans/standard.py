@@ -297,8 +297,8 @@ def reading_lines_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     into fresh tables under the shared checkpoint folder."""
     lines = tables.reading_lines(spark, tables_dir)
     out = new_work_dir(spark, "reading-lines")
-    loading.ingest_reading_lines(lines, os.path.join(out, "readings"), os.path.join(out, "quarantine"))
-    return loading.line_verdicts(lines)
+    verdicts = loading.ingest_reading_lines(lines, os.path.join(out, "readings"), os.path.join(out, "quarantine"))
+    return verdicts.select(*loading.VERDICT_COLUMNS)
 
 
 def slot_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

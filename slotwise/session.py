@@ -52,12 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     directory).  Only when neither is configured -- a local test session -- a
     fresh temporary folder is created and registered.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="slotwise-")
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.time import format_timestamp
+from slotwise.functions.time import day_of, format_timestamp
 
 # Exported field names, in output order, for the columns of a rolled-up row.
 JSON_FIELDS = [
@@ -46,7 +46,7 @@ def daily_json_documents(rows: DataFrame, time_col: str = "hour_start") -> DataF
 
     A day's document holds at most 24 rows per location, so each group is bounded
     by the number of locations, not by the data volume."""
-    keyed = rows.select(F.to_date(time_col).alias("day"),
+    keyed = rows.select(day_of(time_col).alias("day"),
                         F.struct(F.col(time_col).alias("_t"), F.col("location_id").alias("_l"),
                                  json_struct(time_col).alias("_o")).alias("e"))
     docs = keyed.groupBy("day").agg(F.array_sort(F.collect_list("e")).alias("es"))

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise import schemas
+from slotwise.session import ensure_utc
 
 _COLUMNS = {
     "readings": [f.name for f in schemas.READINGS.fields],
@@ -27,6 +28,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder, declared columns only.  Pins the session to UTC,
+    in which all slot keys, days and timestamp text are defined."""
+    ensure_utc(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
     cols = _COLUMNS.get(name)
     return df.select(*cols) if cols else df

@@ -101,7 +101,8 @@ def test_slot_report_from_lines_matches_sql_over_python_parse(spark, sf01):
 
 def test_ingest_writes_readings_and_quarantine(spark, odd, scratch):
     lines = tables.reading_lines(spark, odd)
-    counts = loading.ingest_reading_lines(lines, scratch + "/readings", scratch + "/quarantine")
+    verdicts = loading.ingest_reading_lines(lines, scratch + "/readings", scratch + "/quarantine")
+    counts = loading.rejected_counts(verdicts)
     per_reason = {r.reason: r.lines for r in counts.collect()}
     loaded = spark.read.parquet(scratch + "/readings").count()
     quarantined = spark.read.parquet(scratch + "/quarantine")
