@@ -24,8 +24,8 @@ def temperature_values(readings: DataFrame, channels: DataFrame, period: Period)
 
     Every matching catalog row counts (a repeated catalog row repeats its
     readings); null locations are left out."""
-    r = filter_date_range(readings.select("sensor_id", "channel_id", "ts", "value"),
-                          period.start, period.until, include_end=False).where(F.col("value").isNotNull())
+    r = filter_date_range(readings, period.start, period.until, include_end=False) \
+        .select("sensor_id", "channel_id", "ts", "value").where(F.col("value").isNotNull())
     cat = channels.where((F.col("channel_type") == TEMPERATURE) & F.col("location_id").isNotNull())
     return attach_channels(r, cat).withColumn("day", day_of("ts"))
 

@@ -88,7 +88,8 @@ def implausible_timestamps(readings: DataFrame, ahead_minutes: int = 5, stale_da
     reason = (F.when(F.col("ts").isNull(), "null_ts")
                .when(F.col("ts") > F.timestamp_add("MINUTE", F.lit(ahead_minutes), "received_at"), "ahead")
                .when(F.col("ts") < F.timestamp_add("DAY", F.lit(-stale_days), "received_at"), "stale"))
-    return readings.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    cols = ["sensor_id", "channel_id", "ts", "value", "received_at"]
+    return readings.select(*cols).withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def late_arrivals(readings: DataFrame, period: Period, grace_minutes: int = 10, minutes: int = 15) -> DataFrame:
@@ -145,8 +146,8 @@ def reading_gaps(readings: DataFrame, channels: DataFrame, period: Period, gap_m
 
 def data_completeness(readings: DataFrame, channels: DataFrame, period: Period, minutes: int = 15) -> DataFrame:
     """Per catalog location and day: slots with temperature, presence and both."""
-    r = filter_date_range(readings.select("sensor_id", "channel_id", "ts", "value"),
-                          period.start, period.until, include_end=False)
+    r = filter_date_range(readings, period.start, period.until, include_end=False) \
+        .select("sensor_id", "channel_id", "ts", "value")
     cat = channels.where(F.col("channel_type").isin(TEMPERATURE, PRESENCE) & F.col("location_id").isNotNull())
     j = attach_channels(r.where(F.col("value").isNotNull()), cat)
     slots = j.groupBy(slot_start_of("ts", minutes).alias("slot_start"), "location_id").agg(

@@ -119,8 +119,8 @@ def sensor_offset_calibration(readings: DataFrame, channels: DataFrame, start: d
     one mean per (sensor, room, slot); then levels and offsets are re-estimated in
     turn (two aggregations per round) until no offset moves by more than
     ``tolerance``.  Only slots with at least two sensors inform the offsets."""
-    r = filter_date_range(readings.select("sensor_id", "channel_id", "ts", "value"), start, until,
-                          include_end=False).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    r = filter_date_range(readings, start, until, include_end=False) \
+        .select("sensor_id", "channel_id", "ts", "value").where(F.col("value").isNotNull() & ~F.isnan("value"))
     cat = channels.where((F.col("channel_type") == TEMPERATURE) & F.col("location_id").isNotNull())
     j = attach_channels(r, cat).withColumn("slot_start", slot_start_of("ts", minutes))
     checkpoint_root(readings.sparkSession)

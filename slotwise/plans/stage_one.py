@@ -43,8 +43,8 @@ def slotted_readings(readings: DataFrame, channels: DataFrame, period: Period,
 
     Slots are aligned to midnight of the first day, which for widths dividing a
     day is the same as aligning them to the Unix epoch."""
-    in_range = filter_date_range(readings.select("sensor_id", "channel_id", "ts", "value"),
-                                 period.start, period.until, include_end)
+    in_range = filter_date_range(readings, period.start, period.until, include_end) \
+        .select("sensor_id", "channel_id", "ts", "value")
     cat = _catalog(channels, trim_locations)
     if types is not None:
         cat = cat.where(F.col("channel_type").isin(*types))

@@ -87,6 +87,15 @@ def hourly_report(readings: DataFrame, channels: DataFrame, period: Period, meth
     return hourly_rollup(slots, method, origin=instant(period.start))
 
 
+def run_hourly_json_by_day(spark: SparkSession, in_path: str, out_path: str, input_format: str = "parquet") -> None:
+    """Batch job: hourly rollup written as one JSON array document per day, one file
+    per day under ``day=YYYY-MM-DD/``."""
+    from slotwise.sources.csv import read_slots_csv
+    from slotwise.sources.json import write_daily_json
+    slots = read_slots_csv(spark, in_path) if input_format == "csv" else spark.read.parquet(in_path)
+    write_daily_json(hourly_json_by_day(slots.select(*SLOT_COLUMNS)), out_path)
+
+
 def sort_rollup(hourly: DataFrame) -> DataFrame:
     """Global order by hour, then location text (typed, not by formatted text)."""
     return stage_one.sort_slots(hourly, "hour_start")

@@ -39,7 +39,8 @@ def _rc(spark: SparkSession, tables_dir: str):
 def readings_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of the reporting period, the closing midnight included."""
     p = REPORTING_PERIOD
-    return filter_date_range(tables.readings(spark, tables_dir), p.start, p.until, include_end=True)
+    r = filter_date_range(tables.readings(spark, tables_dir), p.start, p.until, include_end=True)
+    return r.select("sensor_id", "channel_id", "ts", "value", "received_at")
 
 
 def attach_channels(spark: SparkSession, tables_dir: str) -> DataFrame:

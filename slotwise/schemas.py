@@ -1,6 +1,6 @@
 """Fixed schemas of the telemetry tables.
 
-Text inputs have no header, so their column order is part of the contract and
+Text inputs have no header, so their column order is part of the format and
 schemas are never inferred.
 """
 

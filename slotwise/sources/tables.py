@@ -37,7 +37,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "readings")
+    """Readings, with the ``ts_day`` partition column when the table is laid out by day."""
+    ensure_utc(spark)
+    df = spark.read.parquet(table_path(tables_dir, "readings"))
+    cols = _COLUMNS["readings"] + (["ts_day"] if "ts_day" in df.columns else [])
+    return df.select(*cols)
+
+
+def write_readings_by_day(readings_df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store readings partitioned by the UTC day of their device time (``ts_day``),
+    sorted by sensor and time inside each file, so date filters prune folders and
+    row groups.  Rows without a time go to the null partition."""
+    from slotwise.functions.time import day_of
+    out = readings_df.withColumn("ts_day", day_of("ts"))
+    (out.repartition("ts_day", "sensor_id").sortWithinPartitions("sensor_id", "ts")
+        .write.mode(mode).partitionBy("ts_day").parquet(path))
 
 
 def channels(spark: SparkSession, tables_dir: str) -> DataFrame:

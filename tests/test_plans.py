@@ -24,3 +24,18 @@ def test_no_python_in_batch_reports(spark, sf001):
                  "reading_gaps", "occupancy_sessions", "slot_report_from_lines"):
         plan = _plan(getattr(standard, name)(spark, sf001))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
+
+
+def test_day_partitioned_readings_prune_folders(spark, sf001, scratch):
+    import datetime as dt
+
+    from slotwise.operators.filters import filter_date_range
+    from slotwise.sources import tables
+    tables.write_readings_by_day(tables.readings(spark, sf001), scratch + "/readings.parquet")
+    r = tables.readings(spark, scratch)
+    assert "ts_day" in r.columns
+    f = filter_date_range(r, dt.date(2026, 2, 3), dt.date(2026, 2, 4))
+    plan = _plan(f)
+    assert "PartitionFilters: [isnotnull(ts_day" in plan
+    plain = filter_date_range(tables.readings(spark, sf001), dt.date(2026, 2, 3), dt.date(2026, 2, 4))
+    assert f.drop("ts_day").exceptAll(plain).count() == 0 and plain.exceptAll(f.drop("ts_day")).count() == 0
