@@ -79,3 +79,31 @@ def test_daily_json_documents_one_file_per_day(spark, sf001, scratch):
         keys = [(o["timeslotStart"], o["locationId"]) for o in doc]
         assert keys == sorted(keys)
         assert all("tempMin" not in o or o["tempMin"] > 0 for o in doc)
+
+
+def test_slot_csv_lines_parse_back_to_the_stored_values(spark, odd):
+    import csv
+    import math
+
+    from slotwise.plans import exchange
+    from slotwise.sources import tables
+    slots = tables.slot_summaries(spark, odd).collect()
+    lines = exchange.slot_csv_lines(tables.slot_summaries(spark, odd)).collect()
+    assert len(lines) == len(slots)
+    for line in lines:
+        f = next(csv.reader([line.line]))
+        assert len(f) == 8
+        assert f[0] == line.slot_start.strftime("%Y-%m-%dT%H:%M:%S")
+        assert f[1] == line.location_id.strip()
+    stored = sorted(((r.slot_start, r.location_id.strip(), r.temp_min, r.temp_max, r.temp_avg, r.temp_cnt,
+                      r.presence, r.presence_cnt) for r in slots), key=repr)
+
+    def back(x):
+        f = next(csv.reader([x.line]))
+        num = [None if v == "" else float(v) for v in f[2:5]]
+        return (x.slot_start, f[1], *num, int(f[5]), f[6] == "true", int(f[7]))
+    parsed = sorted((back(x) for x in lines), key=repr)
+    for a, b in zip(parsed, stored):
+        assert a[:2] == b[:2] and a[5:] == b[5:]
+        for u, v in zip(a[2:5], b[2:5]):
+            assert (u is None and v is None) or u == v or (math.isnan(u) and math.isnan(v))
