@@ -42,23 +42,21 @@ def exact_percentiles(values: DataFrame, group: list[str], value: str, quantiles
         F.struct(F.lit(i).alias("qi"), F.col("_probe")[2 * i].alias("lo"), F.col("_probe")[2 * i + 1].alias("hi"),
                  _rank_target(q, F.col("n")).alias("k"))
         for i, q in enumerate(quantiles)]).alias("_b"))
-    joined = v.join(brackets.select(*group, "_b"), group)
+    joined = v.join(brackets, group)
     tagged = joined.select(*group, F.explode(F.filter(F.transform("_b", lambda b: F.when(
-        F.col("_v") <= b["hi"], F.struct(b["qi"].alias("qi"), (F.col("_v") < b["lo"]).alias("below"),
+        F.col("_v") <= b["hi"], F.struct(b["qi"].alias("qi"), b["k"].alias("k"),
+                                         (F.col("_v") < b["lo"]).alias("below"),
                                          F.when(F.col("_v") >= b["lo"], F.col("_v")).alias("v")))),
-        lambda e: e.isNotNull())).alias("e")).select(*group, "e.*")
-    counted = tagged.groupBy(*group, "qi", "below", "v").agg(F.count(F.lit(1)).alias("c"))
+        lambda e: e.isNotNull())).alias("e"), "n").select(*group, "n", "e.*")
+    counted = tagged.groupBy(*group, "n", "qi", "k", "below", "v").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*group, "qi").orderBy(F.col("below").desc(), "v").rowsBetween(
         Window.unboundedPreceding, 0)
     running = counted.withColumn("cum", F.sum("c").over(w))
-    targets = brackets.select(*group, F.explode("_b").alias("b")).select(*group, F.col("b.qi").alias("qi"),
-                                                                         F.col("b.k").alias("k"))
-    hit = running.join(targets, group + ["qi"]).where(~F.col("below") & (F.col("cum") >= F.col("k")))
-    answer = hit.groupBy(*group, "qi").agg(F.min("v").alias("p"))
+    hit = running.where(~F.col("below") & (F.col("cum") >= F.col("k")))
+    answer = hit.groupBy(*group, "n", "qi").agg(F.min("v").alias("p"))
     cols = [F.max(F.when(F.col("qi") == i, F.col("p"))).alias(f"p{int(round(q * 100))}")
             for i, q in enumerate(quantiles)]
-    wide = answer.groupBy(*group).agg(*cols)
-    return approx.select(*group, "n").join(wide, group, "left")
+    return answer.groupBy(*group, "n").agg(*cols)
 
 
 def approx_percentiles(values: DataFrame, group: list[str], value: str, quantiles=(0.5, 0.9),

@@ -77,13 +77,16 @@ def warmest_locations_per_day(readings: DataFrame, channels: DataFrame, period:
 
 
 def week_over_week_temperature(readings: DataFrame, channels: DataFrame, period: Period) -> DataFrame:
-    """Each location's daily mean next to the same weekday one week earlier."""
-    m = _daily_means(readings, channels, period)
-    prev = m.select("location_id", F.date_add("day", 7).alias("day"), F.col("mean_temp").alias("prev_mean"))
+    """Each location's daily mean next to the same weekday one week earlier.
+
+    One aggregation; the earlier week comes from a range window of exactly seven
+    days over the location's daily rows (at most one row per day)."""
+    m = _daily_means(readings, channels, period).withColumn("_d", F.unix_date("day"))
+    week_before = Window.partitionBy("location_id").orderBy("_d").rangeBetween(-7, -7)
+    j = m.withColumn("prev_mean", F.first("mean_temp").over(week_before))
     first = period.start + dt.timedelta(days=7)
-    j = m.where(F.col("day") >= F.lit(first)).join(prev, ["location_id", "day"], "left")
-    return j.select("location_id", "day", "mean_temp", "prev_mean",
-                    (F.col("mean_temp") - F.col("prev_mean")).alias("change"))
+    return j.where(F.col("day") >= F.lit(first)).select(
+        "location_id", "day", "mean_temp", "prev_mean", (F.col("mean_temp") - F.col("prev_mean")).alias("change"))
 
 
 # --- slot summary analytics -------------------------------------------------------------
