@@ -107,3 +107,21 @@ def test_slot_csv_lines_parse_back_to_the_stored_values(spark, odd):
         assert a[:2] == b[:2] and a[5:] == b[5:]
         for u, v in zip(a[2:5], b[2:5]):
             assert (u is None and v is None) or u == v or (math.isnan(u) and math.isnan(v))
+
+
+def test_command_line_runs_both_stages(spark, scratch):
+    from slotwise.__main__ import main
+    _write(f"{scratch}/in/meta.csv", CATALOG)
+    _write(f"{scratch}/in/values.csv", READINGS)
+    assert main(["slot-report", "--from", "2020-07-05", "--until", "2020-07-05", "--duration", "15",
+                 "--meta", f"{scratch}/in/meta.csv", "--values", f"{scratch}/in/values.csv",
+                 "--out", f"{scratch}/first"]) == 0
+    assert main(["hourly-json", "--in", f"{scratch}/first", "--out", f"{scratch}/second"]) == 0
+    rows = []
+    for part in sorted(glob.glob(f"{scratch}/second/part-*.json")):
+        with open(part, encoding="utf-8") as f:
+            rows += [json.loads(x) for x in f if x.strip()]
+    assert len(rows) == 2 * 24
+    first = [r for r in rows if r["timeslotStart"] == "2020-07-05T00:00:00" and r["locationId"] == "Room 0"][0]
+    # the 00:15 slot has no presence row, so only the 00:00 slot carries measures
+    assert first["tempCnt"] == 2 and first["presenceCnt"] == 1 and first["tempMin"] == 61.01
