@@ -469,3 +469,20 @@ WHERE channel_type NOT IN ('temperature', 'presence', 'battery')
   AND lower(trim(channel_type)) IN ('temperature', 'presence', 'battery')
 GROUP BY location_id, channel_type
 """
+
+
+def sensor_clock_drift(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per sensor (as stored) and UTC day of arrival: how far device clocks lag or
+    lead the collector.  ``median_delay_seconds`` is a sketch median of arrival
+    minus device time (rank error at most 1 / accuracy); ``ahead_share`` is the
+    share of readings stamped after they arrived and ``max_ahead_seconds`` the
+    largest lead.  Readings without a device time are left out.  The sketch is
+    mergeable, so a chatty sensor is summarised by many tasks."""
+    r = readings.where(F.col("ts").isNotNull())
+    delay = (micros_of("received_at") - micros_of("ts")) / F.lit(1e6)
+    return r.groupBy("sensor_id", day_of("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.percentile_approx(delay, 0.5, accuracy).alias("median_delay_seconds"),
+        (F.count_if(F.col("ts") > F.col("received_at")) / F.count(F.lit(1))).alias("ahead_share"),
+        F.max(F.when(F.col("ts") > F.col("received_at"), -delay)).alias("max_ahead_seconds"))

@@ -176,6 +176,10 @@ def implausible_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.implausible_timestamps(tables.readings(spark, tables_dir))
 
 
+def sensor_clock_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.sensor_clock_drift(tables.readings(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.late_arrivals(tables.readings(spark, tables_dir), REPORTING_PERIOD)
 

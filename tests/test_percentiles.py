@@ -66,3 +66,28 @@ def test_heavy_hitters_and_distinct_counts(spark):
         df, Period(dt.date(2026, 2, 2), dt.date(2026, 3, 1))).first()
     assert per_hour.readings == 1000 and abs(per_hour.sensors - 472) <= 0.05 * 472
     assert df.agg(F.count_distinct("sensor_id")).first()[0] == 472
+
+
+def test_sensor_clock_drift_against_brute_force(spark):
+    import statistics
+    base = dt.datetime(2026, 2, 2, 10, 0, tzinfo=dt.timezone.utc)
+    rnd = random.Random(5)
+    rows = []
+    for i in range(3000):
+        lag = rnd.choice([2.0, 3.0, 4.0, 30.0, -120.0])
+        ts = base + dt.timedelta(seconds=i)
+        rows.append(("S", "1", ts, 1.0, ts + dt.timedelta(seconds=lag)))
+    rows.append(("S", "1", None, 1.0, base))
+    df = spark.createDataFrame(rows, "sensor_id STRING, channel_id STRING, ts TIMESTAMP, value DOUBLE, "
+                                     "received_at TIMESTAMP")
+    got = diagnostics.sensor_clock_drift(df).collect()
+    assert len(got) == 1
+    g = got[0]
+    lags = sorted((r[4] - r[2]).total_seconds() for r in rows if r[2] is not None)
+    assert g.readings == 3000
+    assert abs(g.mean_delay_seconds - statistics.fmean(lags)) < 1e-9
+    assert abs(g.ahead_share - sum(1 for x in lags if x < 0) / 3000) < 1e-12
+    assert g.max_ahead_seconds == 120.0
+    rank_lo = sum(1 for x in lags if x < g.median_delay_seconds) + 1
+    rank_hi = sum(1 for x in lags if x <= g.median_delay_seconds)
+    assert rank_lo - 31 <= 1500 <= rank_hi + 31
