@@ -5,8 +5,8 @@ input.  The origin is a scalar subquery: Spark evaluates the one-row minimum onc
 and inlines it as a literal, so no join is needed to attach it.  All measures are
 associative aggregates with map-side partial aggregation, except the
 order-dependent ``pairwise`` average, which folds each bucket's few slot
-averages in time order inside one group (a bucket holds at most width / slot
-width distinct slots).
+averages in time order inside one group, after copies of a slot row have been
+counted (a bucket then holds at most width / slot width distinct slots).
 """
 
 from __future__ import annotations
@@ -48,10 +48,24 @@ def occupancy_indicator(slots: DataFrame) -> DataFrame:
     return slots.withColumn("presence_cnt", F.col("presence").cast("long"))
 
 
-def _pairwise_average() -> Column:
-    """Halve each running pair in time order, rounding half-up at every step."""
-    pairs = F.array_sort(F.collect_list(F.when(F.col("temp_avg").isNotNull(),
-                                               F.struct("slot_start", "temp_avg"))))
+# Folding the same value again cannot change the pairwise average any more after this
+# many steps: each step halves the distance to the value (plus at most 0.005 of
+# rounding), so even the widest finite gap of doubles closes within about 1034 steps.
+PAIRWISE_MAX_REPEATS = 1100
+
+
+def _pairwise_average(copies: str | None = None) -> Column:
+    """Halve each running pair in time order, rounding half-up at every step.
+
+    With ``copies``, each row stands for that many identical slot rows; at most
+    ``PAIRWISE_MAX_REPEATS`` of them are folded, which gives the same result."""
+    entry = F.struct("slot_start", "temp_avg")
+    if copies is not None:
+        entry = F.struct("slot_start", "temp_avg", F.least(F.col(copies), F.lit(PAIRWISE_MAX_REPEATS)).cast("int")
+                         .alias("reps"))
+    pairs = F.array_sort(F.collect_list(F.when(F.col("temp_avg").isNotNull(), entry)))
+    if copies is not None:
+        pairs = F.flatten(F.transform(pairs, lambda e: F.array_repeat(e, e["reps"])))
     values = F.transform(pairs, lambda p: p["temp_avg"])
     return F.when(F.size(values) > 0, F.aggregate(
         F.slice(values, 2, F.greatest(F.size(values), F.lit(1))), values[0],
@@ -95,9 +109,20 @@ def rollup_slots(slots: DataFrame, minutes: int = 60, origin: Column | None = No
     """One row per (bucket, location as written) with the rolled-up measures.
 
     The incoming presence count is ignored: ``presence_cnt`` is the number of
-    occupied slots.  Repeated rows count each time."""
+    occupied slots.  Repeated rows count each time.  For the ``pairwise`` average,
+    copies of a slot row are first counted by a grouped aggregation, so a hot
+    bucket never collects its copies one by one."""
     bucketed = assign_buckets(slots, minutes, origin, label)
-    return bucketed.groupBy(label, "location_id").agg(*rollup_measures(method))
+    if method != "pairwise":
+        return bucketed.groupBy(label, "location_id").agg(*rollup_measures(method))
+    per_value = bucketed.groupBy(label, "location_id", "slot_start", "temp_avg").agg(
+        F.min("temp_min").alias("temp_min"), F.max("temp_max").alias("temp_max"),
+        F.sum("temp_cnt").alias("temp_cnt"), F.bool_or("presence").alias("presence"),
+        F.count_if(F.col("presence")).alias("_occupied"), F.count(F.lit(1)).alias("_copies"))
+    return per_value.groupBy(label, "location_id").agg(
+        F.min("temp_min").alias("temp_min"), F.max("temp_max").alias("temp_max"),
+        _pairwise_average("_copies").alias("temp_avg"), F.sum("temp_cnt").alias("temp_cnt"),
+        F.bool_or("presence").alias("presence"), F.sum("_occupied").alias("presence_cnt"))
 
 
 def mask_non_positive(df: DataFrame, columns=("temp_min", "temp_max", "temp_avg")) -> DataFrame:

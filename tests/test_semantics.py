@@ -221,3 +221,46 @@ def test_partitioning_does_not_change_results(spark, sf01):
     b = stage_one.slot_report(r.repartition(23, "sensor_id"), c.repartition(5), period)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert stage_two.hourly_rollup(a).agg(F.sum("temp_cnt")).first()[0] == a.agg(F.sum("temp_cnt")).first()[0]
+
+
+def test_pairwise_average_with_many_copies(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    base = [(ts(2024, 1, 1, 0, 0), 10.0), (ts(2024, 1, 1, 0, 15), 31.37), (ts(2024, 1, 1, 0, 30), 20.05)]
+    rows = []
+    for t0, v in base:
+        for _ in range(5000 if v == 31.37 else 1):
+            rows.append((t0, "R", v, v, v, 1, True, 1))
+    df = spark.createDataFrame(rows, SLOT_SUMMARY).repartition(9)
+    got = stage_two.hourly_rollup(df, "pairwise").first()
+    a = 10.0
+    for v in [31.37] * 5000 + [20.05]:
+        a = float(Decimal(repr((a + v) / 2)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+    assert got.temp_avg == a
+    assert (got.temp_cnt, got.presence_cnt) == (5002, 5002)
+
+
+def test_pairwise_rollup_matches_python_fold_on_odd_tables(spark, odd):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from slotwise.sources import tables
+    slots = tables.slot_summaries(spark, odd)
+    got = {(r.hour_start, r.location_id): r.temp_avg for r in stage_two.hourly_rollup(slots, "pairwise").collect()}
+    pdf = slots.toPandas()
+    origin = pdf.slot_start.min()
+    pdf["hour"] = origin + ((pdf.slot_start - origin) // pd_hour()) * pd_hour()
+    expected = {}
+    for (hour, loc), g in pdf.groupby(["hour", "location_id"], dropna=False):
+        vals = [v for _, v in sorted((s, v) for s, v in zip(g.slot_start, g.temp_avg) if v == v and v is not None)]
+        a = None
+        for v in vals:
+            a = v if a is None else float(Decimal(repr((a + v) / 2)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        expected[(hour.to_pydatetime().replace(tzinfo=None), loc)] = a
+    assert len(got) == len(expected)
+    for k, v in expected.items():
+        g = got[k]
+        assert (v is None and g is None) or abs(g - v) < 1e-9, (k, g, v)
+
+
+def pd_hour():
+    import pandas as pd
+    return pd.Timedelta(hours=1)
