@@ -9,10 +9,14 @@ group in one task.  Instead:
    bracket the exact answer;
 2. one more pass counts the values below the bracket and the copies of each
    distinct value inside it, with partial aggregation before the shuffle;
-3. a running count over those few rows per group picks the answer.
+3. a running count picks the answer, in two bounded steps: counts per
+   equal-width value bucket of the bracket (at most ``buckets`` rows per group)
+   find the bucket holding the target rank, then only that bucket's distinct
+   values are ranked.
 
-Step 3 sees about ``6 n / accuracy`` distinct values per group, so a hot group
-with billions of values is still handled by many tasks.
+A bracket holds about ``6 n / accuracy`` values, and the final ranking only the
+share of them in one bucket, so a hot group with billions of values never puts
+its values into a single task.  Group keys must not be null.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ def _rank_target(q: float, n):
 
 
 def exact_percentiles(values: DataFrame, group: list[str], value: str, quantiles=(0.5, 0.9),
-                      accuracy: int = 10000, margin: float = 3.0) -> DataFrame:
+                      accuracy: int = 10000, margin: float = 3.0, buckets: int = 4096) -> DataFrame:
     """One row per group with ``n`` and one column ``p<100q>`` per quantile."""
     eps = margin / accuracy
     probes = []
@@ -43,16 +47,28 @@ def exact_percentiles(values: DataFrame, group: list[str], value: str, quantiles
                  _rank_target(q, F.col("n")).alias("k"))
         for i, q in enumerate(quantiles)]).alias("_b"))
     joined = v.join(brackets, group)
-    tagged = joined.select(*group, F.explode(F.filter(F.transform("_b", lambda b: F.when(
-        F.col("_v") <= b["hi"], F.struct(b["qi"].alias("qi"), b["k"].alias("k"),
-                                         (F.col("_v") < b["lo"]).alias("below"),
+    tagged = joined.select(*group, "n", F.explode(F.filter(F.transform("_b", lambda b: F.when(
+        F.col("_v") <= b["hi"], F.struct(b["qi"].alias("qi"), b["k"].alias("k"), b["lo"].alias("lo"),
+                                         b["hi"].alias("hi"), (F.col("_v") < b["lo"]).alias("below"),
                                          F.when(F.col("_v") >= b["lo"], F.col("_v")).alias("v")))),
-        lambda e: e.isNotNull())).alias("e"), "n").select(*group, "n", "e.*")
-    counted = tagged.groupBy(*group, "n", "qi", "k", "below", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*group, "qi").orderBy(F.col("below").desc(), "v").rowsBetween(
-        Window.unboundedPreceding, 0)
-    running = counted.withColumn("cum", F.sum("c").over(w))
-    hit = running.where(~F.col("below") & (F.col("cum") >= F.col("k")))
+        lambda e: e.isNotNull())).alias("e")).select(*group, "n", "e.*")
+    counted = tagged.groupBy(*group, "n", "qi", "k", "lo", "hi", "below", "v").agg(F.count(F.lit(1)).alias("c"))
+    gq = group + ["qi"]
+    below = counted.where(F.col("below")).select(*gq, F.col("c").alias("_below"))
+    width = F.col("hi") - F.col("lo")
+    frac = F.when(width > 0, (F.col("v") - F.col("lo")) / width).otherwise(F.lit(0.0))
+    bucket = F.when(F.isnan("v") | (frac >= 1), F.lit(buckets - 1)).otherwise(
+        F.least(F.greatest(F.floor(frac * buckets), F.lit(0)), F.lit(buckets - 1))).cast("int")
+    cand = counted.where(~F.col("below")).withColumn("b", bucket)
+    per_bucket = cand.groupBy(*gq, "n", "k", "b").agg(F.sum("c").alias("bc")) \
+        .join(below, gq, "left").fillna(0, ["_below"])
+    w1 = Window.partitionBy(*gq).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = per_bucket.withColumn("cum_b", F.col("_below") + F.sum("bc").over(w1))
+    first_hit = per_bucket.where(F.col("cum_b") >= F.col("k")).groupBy(*gq).agg(F.min("b").alias("b"))
+    target = first_hit.join(per_bucket.select(*gq, "b", (F.col("cum_b") - F.col("bc")).alias("before")), gq + ["b"])
+    in_bucket = cand.join(target, gq + ["b"])
+    w2 = Window.partitionBy(*gq).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    hit = in_bucket.withColumn("cum", F.col("before") + F.sum("c").over(w2)).where(F.col("cum") >= F.col("k"))
     answer = hit.groupBy(*group, "n", "qi").agg(F.min("v").alias("p"))
     cols = [F.max(F.when(F.col("qi") == i, F.col("p"))).alias(f"p{int(round(q * 100))}")
             for i, q in enumerate(quantiles)]

@@ -45,7 +45,7 @@ def judge(line):
     clean = line[:-1] if line.endswith("\r") else line
     if clean == "":
         return "empty", None
-    body = clean[1:] if clean.startswith("﻿") else clean
+    body = clean[1:] if clean.startswith("\ufeff") else clean
     f = _fields(body)
     if f[0] == "SensorId":
         return "header", None
@@ -64,7 +64,7 @@ def lenient(line):
     clean = line[:-1] if line.endswith("\r") else line
     if clean == "":
         return None
-    body = clean[1:] if clean.startswith("﻿") else clean
+    body = clean[1:] if clean.startswith("\ufeff") else clean
     f = (_fields(body) + [None] * 4)[:4]
     return (f[0] or None, f[1] or None, _ts(f[2]), _value(f[3]))
 

@@ -91,3 +91,14 @@ def test_sensor_clock_drift_against_brute_force(spark):
     rank_lo = sum(1 for x in lags if x < g.median_delay_seconds) + 1
     rank_hi = sum(1 for x in lags if x <= g.median_delay_seconds)
     assert rank_lo - 31 <= 1500 <= rank_hi + 31
+
+
+def test_exact_percentiles_with_wide_brackets_and_few_buckets(spark):
+    rows, df = _values(spark)
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", (0.5, 0.9), accuracy=50, buckets=7).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    for g, vals in groups.items():
+        assert (got[g].p50, got[g].p90) == (_nearest_rank(vals, 0.5), _nearest_rank(vals, 0.9)), g
