@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import strip_space
 from slotwise.functions.time import day_of, instant
-from slotwise.operators.rollup import (
-    assign_buckets, earliest_slot, mask_non_positive, origin_column, rollup_slots,
-)
+from slotwise.operators.rollup import assign_buckets, mask_non_positive, rollup_slots
 from slotwise.period import Period
 from slotwise.plans import stage_one
 from slotwise.schemas import HOURLY_COLUMNS, SLOT_COLUMNS

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.operators.calendar import location_slot_grid as _grid
 from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import attach_channels as _attach
+from slotwise.operators import rollup
 from slotwise.operators.measures import assign_slots
 from slotwise.period import Period
 from slotwise.plans import analytics, diagnostics, exchange, incremental, loading, models, stage_one, stage_two
@@ -113,7 +114,7 @@ def slot_report_trimmed_locations(spark: SparkSession, tables_dir: str) -> DataF
 
 def earliest_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest slot start of the slot summaries, the origin of hourly buckets."""
-    return stage_two.earliest_slot(tables.slot_summaries(spark, tables_dir))
+    return rollup.earliest_slot(tables.slot_summaries(spark, tables_dir))
 
 
 def hour_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
