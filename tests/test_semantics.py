@@ -264,3 +264,23 @@ def test_pairwise_rollup_matches_python_fold_on_odd_tables(spark, odd):
 def pd_hour():
     import pandas as pd
     return pd.Timedelta(hours=1)
+
+
+def test_day_and_hour_logic_ignores_the_session_zone(spark, sf01):
+    from slotwise.plans import analytics, diagnostics
+    from slotwise.sources import tables
+    r, c, s = tables.readings(spark, sf01), tables.channels(spark, sf01), tables.slot_summaries(spark, sf01)
+    period = Period(dt.date(2026, 2, 2), dt.date(2026, 3, 1), 15)
+
+    def run():
+        return [sorted(map(tuple, df.collect()), key=repr) for df in (
+            diagnostics.late_arrivals(r, period), analytics.occupancy_by_hour_of_day(s),
+            stage_two.rollup_reconciliation(s), diagnostics.approx_distinct_sensors_per_hour(r, period))]
+
+    utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        berlin = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == berlin
