@@ -1,12 +1,15 @@
 """Command-line entry for spark-submit.
 
-    spark-submit -m slotwise slot-report --from 2018-03-23 --until 2018-03-23 --duration 15 \\
-        --meta meta.csv --values values.csv --out first_stage
-    spark-submit -m slotwise hourly-json --in first_stage --out second_stage
-    spark-submit -m slotwise backfill --from 2026-02-02 --until 2026-03-01 --readings readings.parquet \\
-        --channels channels.parquet --out slots
+Ship the package with ``--py-files`` (e.g. a zip of the ``slotwise`` folder) and
+submit this file:
 
-(``python -m slotwise ...`` works the same with a local Spark.)
+    spark-submit --py-files slotwise.zip slotwise/__main__.py slot-report --from 2018-03-23 \\
+        --until 2018-03-23 --duration 15 --meta meta.csv --values values.csv --out first_stage
+    spark-submit --py-files slotwise.zip slotwise/__main__.py hourly-json --in first_stage --out second_stage
+    spark-submit --py-files slotwise.zip slotwise/__main__.py backfill --from 2026-02-02 --until 2026-03-01 \\
+        --readings readings.parquet --channels channels.parquet --out slots
+
+``python -m slotwise ...`` works the same with a local Spark.
 """
 
 from __future__ import annotations
