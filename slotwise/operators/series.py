@@ -166,3 +166,15 @@ def occupancy_sessions(slots: DataFrame, minutes: int = 15) -> DataFrame:
     return nb.groupBy(KEY, start.alias("session_start")).agg(
         F.timestamp_add("MINUTE", F.lit(minutes), F.max(TIME)).alias("session_end"),
         F.count(F.lit(1)).alias("slots"))
+
+
+def occupancy_changes(slots: DataFrame) -> DataFrame:
+    """Slots where a location's occupancy differs from its previous slot, plus its first slot.
+
+    A slot is occupied when any of its rows says so; ``previous_slot`` is the
+    location's preceding slot (null for the first)."""
+    pts = slots.groupBy(KEY, TIME).agg(F.bool_or("presence").alias("occ"))
+    nb = neighbours(pts, F.lit(True), F.col("occ"), following=False)
+    changed = F.col("prev").isNull() | ~F.col("occ").eqNullSafe(F.col("prev.v"))
+    return nb.where(changed).select(TIME, KEY, F.col("occ").alias("presence"),
+                                    F.col("prev.t").alias("previous_slot"))

@@ -152,6 +152,10 @@ def occupancy_sessions(slots: DataFrame) -> DataFrame:
     return series.occupancy_sessions(slots, 15)
 
 
+def occupancy_changes(slots: DataFrame) -> DataFrame:
+    return series.occupancy_changes(slots)
+
+
 # Reference SQL (DuckDB) over the views ``readings``, ``channels`` and ``slot_summaries``.
 _units = exact_units_sql
 _mean = exact_mean_sql
@@ -325,3 +329,14 @@ SELECT hour_start, location_id, temp_avg,
        CAST(dense_rank() OVER (PARTITION BY hour_start ORDER BY temp_avg DESC) AS INTEGER) AS rank
 FROM ({HOURLY_ROLLUP_SQL}) WHERE temp_avg IS NOT NULL
 """
+
+# Slots whose occupancy differs from the location's previous slot, and first slots.
+OCCUPANCY_CHANGES_SQL = """
+WITH p AS (SELECT location_id, slot_start, bool_or(presence) AS occ FROM slot_summaries GROUP BY 1, 2),
+l AS (SELECT *, lag(occ) OVER (PARTITION BY location_id ORDER BY slot_start) AS prev_occ,
+             lag(slot_start) OVER (PARTITION BY location_id ORDER BY slot_start) AS previous_slot,
+             row_number() OVER (PARTITION BY location_id ORDER BY slot_start) AS rn
+      FROM p)
+SELECT slot_start, location_id, occ AS presence, previous_slot FROM l
+WHERE rn = 1 OR occ IS DISTINCT FROM prev_occ
+"""

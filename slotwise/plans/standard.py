@@ -344,6 +344,11 @@ def temperature_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.temperature_smoothing(tables.slot_summaries(spark, tables_dir))
 
 
+def occupancy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slots where a location's occupancy changes from its previous slot, plus first slots."""
+    return analytics.occupancy_changes(tables.slot_summaries(spark, tables_dir))
+
+
 def occupancy_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive occupied slots per location."""
     return analytics.occupancy_sessions(tables.slot_summaries(spark, tables_dir))
