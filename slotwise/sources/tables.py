@@ -47,10 +47,14 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_readings_by_day(readings_df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store readings partitioned by the UTC day of their device time (``ts_day``),
     sorted by sensor and time inside each file, so date filters prune folders and
-    row groups.  Rows without a time go to the null partition."""
+    row groups.  Rows without a time go to the null partition.
+
+    Range partitioning on (day, sensor, time) samples the data for its
+    boundaries, so a sensor holding a large share of a day is split over many
+    write tasks instead of landing in one."""
     from slotwise.functions.time import day_of
     out = readings_df.withColumn("ts_day", day_of("ts"))
-    (out.repartition("ts_day", "sensor_id").sortWithinPartitions("sensor_id", "ts")
+    (out.repartitionByRange("ts_day", "sensor_id", "ts").sortWithinPartitions("ts_day", "sensor_id", "ts")
         .write.mode(mode).partitionBy("ts_day").parquet(path))
 
 
