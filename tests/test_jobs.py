@@ -125,3 +125,23 @@ def test_command_line_runs_both_stages(spark, scratch):
     first = [r for r in rows if r["timeslotStart"] == "2020-07-05T00:00:00" and r["locationId"] == "Room 0"][0]
     # the 00:15 slot has no presence row, so only the 00:00 slot carries measures
     assert first["tempCnt"] == 2 and first["presenceCnt"] == 1 and first["tempMin"] == 61.01
+
+
+def test_daily_json_documents_hold_the_masked_hourly_rows(spark, odd):
+    from slotwise.sources import tables
+    slots = tables.slot_summaries(spark, odd)
+    docs = stage_two.hourly_json_by_day(slots).collect()
+    rows = stage_two.hourly_rollup_json(slots).collect()
+    expected = {}
+    for r in rows:
+        o = {"timeslotStart": r.hour_start.strftime("%Y-%m-%dT%H:%M:%S"), "locationId": r.location_id,
+             "tempCnt": r.temp_cnt, "presence": r.presence, "presenceCnt": r.presence_cnt}
+        for k, v in (("tempMin", r.temp_min), ("tempMax", r.temp_max), ("tempAvg", r.temp_avg)):
+            if v is not None:
+                o[k] = v
+        expected.setdefault(r.hour_start.date(), []).append(o)
+    assert {d.day for d in docs} == set(expected)
+    for d in docs:
+        got = json.loads(d.json)
+        want = sorted(expected[d.day], key=lambda o: (o["timeslotStart"], o["locationId"]))
+        assert got == want
