@@ -284,3 +284,17 @@ def test_day_and_hour_logic_ignores_the_session_zone(spark, sf01):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == berlin
+
+
+def test_widths_that_do_not_divide_a_day_align_to_the_first_midnight(spark):
+    period = Period(dt.date(2020, 7, 5), dt.date(2020, 7, 5), 7)
+    report = stage_one.slot_report(small_readings(spark), small_catalog(spark), period)
+    rows = report.collect()
+    start = naive(2020, 7, 5)
+    assert all(((r.slot_start - start).total_seconds() / 60) % 7 == 0 for r in rows)
+    assert len(rows) == 2 * 205
+    measured = {r.slot_start: r for r in rows if r.temp_cnt > 0}
+    # [00:00, 00:07) holds the four temperatures of 00:01-00:04 and the presence values
+    # of 00:05 and 00:06 (0 and 1); those of 00:07 and 00:08 start the next slot
+    assert measured[start].temp_cnt == 4 and measured[start].presence_cnt == 1
+    assert measured[naive(2020, 7, 5, 0, 14)].temp_cnt == 1
