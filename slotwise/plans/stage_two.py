@@ -32,6 +32,7 @@ def require_fields(slots: DataFrame, fields=REQUIRED_SLOT_FIELDS) -> DataFrame:
 
 
 def hourly_rollup(slots: DataFrame, method: str = "mean", minutes: int = 60, origin=None) -> DataFrame:
+    """Slot rows rolled up per bucket of ``minutes`` (an hour by default) and location."""
     return rollup_slots(slots, minutes, origin, method).select(*HOURLY_COLUMNS)
 
 
@@ -41,6 +42,7 @@ def hourly_rollup_trimmed(slots: DataFrame) -> DataFrame:
 
 
 def daily_rollup(slots: DataFrame) -> DataFrame:
+    """Slot rows rolled up per day (counted from the earliest slot) and location."""
     out = rollup_slots(slots, 1440, None, "mean", label="day_start")
     return out.select("day_start", *HOURLY_COLUMNS[1:])
 
@@ -51,12 +53,14 @@ def hourly_rollup_json(slots: DataFrame) -> DataFrame:
 
 
 def hour_buckets(slots: DataFrame) -> DataFrame:
+    """Every slot row with its hourly bucket number, hour start and occupancy indicator."""
     b = assign_buckets(slots, 60)
     return b.select("slot_start", "location_id", "bucket", "hour_start",
                     F.col("presence").cast("int").alias("occupied"))
 
 
 def hourly_json_by_day(slots: DataFrame) -> DataFrame:
+    """The exported hourly rollup as one JSON array document per UTC day."""
     return daily_json_documents(mask_non_positive(hourly_rollup(slots)))
 
 
