@@ -145,3 +145,23 @@ def test_daily_json_documents_hold_the_masked_hourly_rows(spark, odd):
         got = json.loads(d.json)
         want = sorted(expected[d.day], key=lambda o: (o["timeslotStart"], o["locationId"]))
         assert got == want
+
+
+def test_command_line_backfill_resumes_to_the_same_table(spark, sf001, scratch):
+    import datetime as dt
+
+    from slotwise.__main__ import main
+    from slotwise.period import Period
+    from slotwise.plans import incremental
+    from slotwise.sources import tables
+    args = ["backfill", "--from", "2026-02-02", "--until", "2026-02-03", "--duration", "15",
+            "--readings", os.path.join(sf001, "readings.parquet"),
+            "--channels", os.path.join(sf001, "channels.parquet"), "--out", f"{scratch}/bf"]
+    assert main(args) == 0
+    assert main(args) == 0
+    assert incremental.completed_days(spark, f"{scratch}/bf/_committed") == {dt.date(2026, 2, 2), dt.date(2026, 2, 3)}
+    period = Period(dt.date(2026, 2, 2), dt.date(2026, 2, 3), 15)
+    done = incremental.backfill_slot_report(spark, tables.readings(spark, sf001), tables.channels(spark, sf001),
+                                            period, f"{scratch}/bf")
+    want = stage_one.slot_report(tables.readings(spark, sf001), tables.channels(spark, sf001), period)
+    assert done.exceptAll(want).count() == 0 and want.exceptAll(done).count() == 0
