@@ -30,16 +30,17 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     one of several rows with that id.  An empty table gives an empty result.
 
     A round first counts digits, which Spark adds up before its shuffle, and then joins the
-    counts to the rows, where adaptive execution splits a digit shared by many rows.  The
+    counts to the rows.  The counts are stored in between: adaptive execution splits a digit
+    shared by many rows only where both sides of a merge join come straight from a shuffle.  The
     number of rounds grows with the logarithm of the longest repeated text.
     """
     rows = docs.select(F.struct(*(carry or [id_col])).alias("document"), F.col(id_col).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     width = FIRST_DIGIT
     digit = _prefix(width)
-    shared = rows.groupBy(digit.alias("digit")).agg(F.count("*").alias("n")).filter("n > 1")
+    shared = written(rows.groupBy(digit.alias("digit")).agg(F.count("*").alias("n")).filter("n > 1"), "equal-texts")
     first = written(
-        rows.withColumn("digit", digit).join(shared, "digit", "left")
+        rows.withColumn("digit", digit).join(shared.hint("merge"), "digit", "left")
         .select("document", "id", F.expr("if(n is null, null, text)").alias("text"),
                 F.monotonically_increasing_id().alias("row")), "equal-texts")
     done = [first.filter("text is null").select("document", F.col("id").alias("keep_id"),
@@ -49,11 +50,11 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     while not live.isEmpty():
         width *= WIDENING
         digit = _prefix(width)
-        groups = live.groupBy(digit.alias("digit")).agg(
-            F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("keep"))
+        groups = written(live.groupBy(digit.alias("digit")).agg(
+            F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("keep")), "equal-texts")
         ended = (F.col("group_size") == 1) | (F.char_length("text") <= width)
         split = written(
-            live.withColumn("digit", digit).join(groups, "digit")
+            live.withColumn("digit", digit).join(groups.hint("merge"), "digit")
             .select("document", "id", "row", "group_size", "keep",
                     F.when(~ended, F.col("text")).alias("text")), "equal-texts")
         done.append(split.filter("text is null").select(
