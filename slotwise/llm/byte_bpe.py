@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from slotwise.llm.frames import map_texts
+from slotwise.llm.frames import Memo, map_texts
 from slotwise.llm.merging import merge_pairs
 
 #: Character classes.  A word is letters, digits or other signs, each with one space before it
@@ -28,10 +28,12 @@ from slotwise.llm.merging import merge_pairs
 LETTER, DIGIT, SIGN, SHORT, LONG, BLANKS, SPACE, BLANK, END = range(9)
 #: What the automaton is in the middle of; ONE and TWO are the characters left of a contraction.
 FRESH, LETTERS, DIGITS, SIGNS, JOINED, WHITE, ONE, TWO = range(8)
-#: Words that a worker keeps encoded; it starts afresh beyond that.
-REMEMBERED = 1_000_000
-#: Characters that are split together, in rows of so many.
-TOGETHER, ROW = 4_000_000, 512
+#: Characters that are split together, in rows of so many, and tokens decoded together.
+TOGETHER, ROW = 1_000_000, 256
+DECODED = 200_000
+#: Bytes up to which looking through all pairs of a word is faster than keeping a heap of them.
+FEW = 60
+NO_RANK = 1 << 40
 
 
 def _automaton() -> tuple[np.ndarray, np.ndarray]:
@@ -107,9 +109,9 @@ def _scan(kinds: np.ndarray) -> np.ndarray:
     return begins.T.ravel()[:len(kinds)]
 
 
-class Codec(dict):
-    """Encoded words (identifiers as little-endian 32-bit integers), filled as they are asked
-    for, and the bytes of every token."""
+class Codec:
+    """Encodes and decodes; the encoded words (identifiers as little-endian 32-bit integers) are
+    remembered."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -120,15 +122,26 @@ class Codec(dict):
         self.lengths = np.array([len(x) for x in tokens], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(tokens), np.uint8)
-
-    def __missing__(self, word: str) -> bytes:
-        text = word.encode()
-        symbols = [text] if text in self.ranks else [text[i:i + 1] for i in range(len(text))]
-        merge_pairs(symbols, lambda a, b: self.ranks.get(a + b))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = made = np.array([self.ranks[x] for x in symbols if x], "<u4").tobytes()
-        return made
+        self.words = Memo(self.encode_word)
+
+    def encode_word(self, word: str) -> bytes:
+        text, ranks = word.encode(), self.ranks
+        if text in ranks:
+            return ranks[text].to_bytes(4, "little")
+        symbols = [text[i:i + 1] for i in range(len(text))]
+        if len(text) > FEW:
+            merge_pairs(symbols, lambda pair: ranks.get(pair[0] + pair[1]))
+        else:
+            found = [ranks.get(a + b, NO_RANK) for a, b in pairwise(symbols)]
+            while found and (lowest := min(found)) < NO_RANK:
+                i = found.index(lowest)
+                symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+                del found[i]
+                if i:
+                    found[i - 1] = ranks.get(symbols[i - 1] + symbols[i], NO_RANK)
+                if i < len(found):
+                    found[i] = ranks.get(symbols[i] + symbols[i + 1], NO_RANK)
+        return b"".join(ranks[x].to_bytes(4, "little") for x in symbols if x)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Identifiers of all texts in a row, and the number of identifiers of each text."""
@@ -139,15 +152,19 @@ class Codec(dict):
         last = np.searchsorted(starts, ends)
         for i in last.tolist():
             words[i] = ""
-        made = list(map(self.__getitem__, words))
+        made = list(map(self.words.__getitem__, words))
         counts = np.cumsum(np.fromiter(map(len, made), np.int64, len(made)) // 4)[last]
         return np.frombuffer(b"".join(made), "<u4").astype(np.int32), np.diff(counts, prepend=0)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all identifiers, one after another."""
-        lengths = self.lengths[ids]
-        shift = self.starts[ids] - (np.cumsum(lengths) - lengths)
-        return self.letters[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+        made = [np.empty(0, np.uint8)]
+        for i in range(0, len(ids), DECODED):
+            some = ids[i:i + DECODED]
+            lengths = self.lengths[some]
+            shift = self.starts[some] - (np.cumsum(lengths) - lengths)
+            made.append(self.letters[np.repeat(shift, lengths) + np.arange(lengths.sum())])
+        return np.concatenate(made)
 
 
 @lru_cache(maxsize=2)

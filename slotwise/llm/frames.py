@@ -15,6 +15,25 @@ from slotwise.session import new_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+class Memo[K, V](dict[K, V]):
+    """Results of ``make`` by argument.  Beyond ``size`` entries, those not asked for since it was
+    last full are forgotten, so a worker's memory stays bounded."""
+
+    def __init__(self, make: Callable[[K], V], size: int = 1_000_000):
+        super().__init__()
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: K) -> V:
+        made = self.older.get(key)
+        if made is None:
+            made = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = made
+        return made
+
+
 def written(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` as a Parquet table in the shared work folder.
 

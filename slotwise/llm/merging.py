@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 
-def merge_pairs[S: (str, bytes)](symbols: list[S], rank: Callable[[S, S], int | None]) -> int:
+def merge_pairs[S: (str, bytes)](symbols: list[S], rank: Callable[[tuple[S, S]], int | None]) -> int:
     """Merge the adjacent pair of lowest rank, leftmost first, until no pair has a rank.
 
     ``symbols`` is changed in place: a merged symbol stands where its first part stood and its
@@ -15,22 +16,24 @@ def merge_pairs[S: (str, bytes)](symbols: list[S], rank: Callable[[S, S], int |
     """
     n, merges = len(symbols), 0
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [(r, i) for i in range(n - 1) if (r := rank(symbols[i], symbols[i + 1])) is not None]
+    # An entry is the rank and, in the low 32 bits, the place of the pair.
+    heap = [r << 32 | i for i, r in enumerate(map(rank, pairwise(symbols))) if r is not None]
     heapify(heap)
     while heap:
-        lowest, i = heappop(heap)
-        j = after[i]
+        entry = heappop(heap)
+        i = entry & 0xFFFFFFFF
+        left, j = symbols[i], after[i]
         # An entry is stale when its pair has meanwhile been merged with a neighbour.
-        if not symbols[i] or j == n or rank(symbols[i], symbols[j]) != lowest:
+        if not left or j == n or rank((left, symbols[j])) != entry >> 32:
             continue
-        symbols[i] += symbols[j]
-        symbols[j] = symbols[j][:0]
+        symbols[i] = left = left + symbols[j]
+        symbols[j] = left[:0]
         k = after[i] = after[j]
         merges += 1
         if k < n:
             before[k] = i
-            if (r := rank(symbols[i], symbols[k])) is not None:
-                heappush(heap, (r, i))
-        if (h := before[i]) >= 0 and (r := rank(symbols[h], symbols[i])) is not None:
-            heappush(heap, (r, h))
+            if (r := rank((left, symbols[k]))) is not None:
+                heappush(heap, r << 32 | i)
+        if (h := before[i]) >= 0 and (r := rank((symbols[h], left))) is not None:
+            heappush(heap, r << 32 | h)
     return merges

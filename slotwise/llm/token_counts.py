@@ -13,13 +13,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from slotwise.llm.frames import map_texts
+from slotwise.llm.frames import Memo, map_texts
 from slotwise.llm.merging import merge_pairs
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Word counts that a worker keeps; it starts afresh beyond that.
-REMEMBERED = 1_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -30,8 +28,8 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class TokenCounter(dict):
-    """Number of tokens by word, filled as words are asked for."""
+class TokenCounter:
+    """Counts tokens; the counts of words are remembered."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -41,19 +39,16 @@ class TokenCounter(dict):
         self.letters = byte_letters()
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(special)) if special else None
+        self.words = Memo(self.count_word)
 
-    def __missing__(self, word: str) -> int:
+    def count_word(self, word: str) -> int:
         symbols = [self.letters[b] for b in word.encode()]
-        count = len(symbols) - merge_pairs(symbols, lambda a, b: self.ranks.get((a, b)))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = count
-        return count
+        return len(symbols) - merge_pairs(symbols, self.ranks.get)
 
     def count(self, text: str) -> int:
         """Tokens of a text; a special token's string inside it is one token."""
         parts = self.special.split(text) if self.special else [text]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, SPLIT.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self.words.__getitem__, SPLIT.findall(part))) for part in parts)
 
 
 @lru_cache(maxsize=2)

@@ -9,6 +9,7 @@ All numbers are little-endian; parts and documents are in ascending order of doc
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -20,33 +21,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-#: Chunks of text that a worker keeps encoded; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+from slotwise.llm.frames import Memo
+
 #: Stands for a null document id.
 NO_ID = np.iinfo(np.int64).min
 
 
 class Encoder:
-    """Encodes texts with a vocabulary that drops white space: what lies between two spaces is
-    encoded once and remembered."""
+    """Encodes texts with a vocabulary that drops white space: what lies between it is encoded
+    once and remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = array("H" if self.dtype.itemsize == 2 else "I").typecode
+        self.new: dict[bytes, bytes] = {}
+        self.known = Memo(lambda chunk: self.new.get(chunk) or self.encode_chunks([chunk])[0])
+
+    def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        made = self.tokenizer.encode_batch_fast([x.decode() for x in chunks], add_special_tokens=False)
+        return [array(self.code, x.ids).tobytes() for x in made]
 
-    def encode(self, text: str) -> bytes:
-        chunks = text.split(" ")
-        if new := list(set(chunks).difference(self.known)):
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-                new = list(set(chunks))
-            for chunk, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(made.ids, self.dtype).tobytes()
-        return b"".join(map(self.known.__getitem__, chunks))
+    def encode(self, text: bytes) -> bytes:
+        chunks = text.split()
+        unknown = [x for x in set(chunks).difference(self.known) if x not in self.known.older]
+        self.new.update(zip(unknown, self.encode_chunks(unknown), strict=True))
+        codes = b"".join(map(self.known.__getitem__, chunks))
+        self.new.clear()
+        return codes
 
 
 @lru_cache(maxsize=2)
@@ -75,8 +80,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         ends, ids, tokens = [], [], 0
         with out.open_output_stream(f"{at}/{name}.tokens") as file:
             for batch in rows:
-                for text in batch.column(1).to_pylist():
-                    made = codes.encode(text or "") + end
+                for text in batch.column(1).cast(pa.large_binary()).to_pylist():
+                    made = codes.encode(text or b"") + end
                     file.write(made)
                     tokens += len(made) // codes.dtype.itemsize
                     ends.append(tokens)

@@ -64,7 +64,7 @@ def test_token_counts_equal_library(docs):
 def test_merging_takes_the_lowest_rank_first():
     ranks = {("a", "b"): 1, ("b", "c"): 0, ("a", "bc"): 2, ("a", "a"): 3}
     symbols = list("abcaaa")
-    assert merge_pairs(symbols, lambda a, b: ranks.get((a, b))) == 3
+    assert merge_pairs(symbols, ranks.get) == 3
     assert [s for s in symbols if s] == ["abc", "aa", "a"]
 
 
