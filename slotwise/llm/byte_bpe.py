@@ -31,6 +31,8 @@ FRESH, LETTERS, DIGITS, SIGNS, JOINED, WHITE, ONE, TWO = range(8)
 #: Characters that are split together, in rows of so many, and tokens decoded together.
 TOGETHER, ROW = 1_000_000, 256
 DECODED = 200_000
+#: Encoded words that a worker keeps of late; twice as many fit in its memory.
+REMEMBERED = 400_000
 #: Bytes up to which looking through all pairs of a word is faster than keeping a heap of them.
 FEW = 60
 NO_RANK = 1 << 40
@@ -122,7 +124,7 @@ class Codec:
         self.lengths = np.array([len(x) for x in tokens], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(tokens), np.uint8)
-        self.words = Memo(self.encode_word)
+        self.words = Memo(self.encode_word, REMEMBERED)
 
     def encode_word(self, word: str) -> bytes:
         text, ranks = word.encode(), self.ranks

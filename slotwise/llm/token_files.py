@@ -47,7 +47,7 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         chunks = text.split()
-        unknown = [x for x in set(chunks).difference(self.known) if x not in self.known.older]
+        unknown = [x for x in set(chunks) if x not in self.known and x not in self.known.older]
         self.new.update(zip(unknown, self.encode_chunks(unknown), strict=True))
         codes = b"".join(map(self.known.__getitem__, chunks))
         self.new.clear()
