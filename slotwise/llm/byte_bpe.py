@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from slotwise.llm.frames import Memo, map_texts
+from slotwise.llm.frames import Memo, map_texts, slices
 from slotwise.llm.merging import merge_pairs
 
 #: Character classes.  A word is letters, digits or other signs, each with one space before it
@@ -28,8 +28,8 @@ from slotwise.llm.merging import merge_pairs
 LETTER, DIGIT, SIGN, SHORT, LONG, BLANKS, SPACE, BLANK, END = range(9)
 #: What the automaton is in the middle of; ONE and TWO are the characters left of a contraction.
 FRESH, LETTERS, DIGITS, SIGNS, JOINED, WHITE, ONE, TWO = range(8)
-#: Characters that are split together, in rows of so many, and tokens decoded together.
-TOGETHER, ROW = 1_000_000, 256
+#: Characters in a row of the matrix, and tokens decoded together.
+ROW = 256
 DECODED = 200_000
 #: Encoded words that a worker keeps of late; twice as many fit in its memory.
 REMEMBERED = 400_000
@@ -160,13 +160,9 @@ class Codec:
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all identifiers, one after another."""
-        made = [np.empty(0, np.uint8)]
-        for i in range(0, len(ids), DECODED):
-            some = ids[i:i + DECODED]
-            lengths = self.lengths[some]
-            shift = self.starts[some] - (np.cumsum(lengths) - lengths)
-            made.append(self.letters[np.repeat(shift, lengths) + np.arange(lengths.sum())])
-        return np.concatenate(made)
+        lengths = self.lengths[ids]
+        shift = self.starts[ids] - (np.cumsum(lengths) - lengths)
+        return self.letters[np.repeat(shift, lengths) + np.arange(lengths.sum())]
 
 
 @lru_cache(maxsize=2)
@@ -182,17 +178,8 @@ def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
     special tokens are ordinary text.
     """
     def of(texts: list[bytes]) -> list[pa.Array]:
-        book, ids, counts, group, size = codec(ranks), [], [], [], 0
-        for text in [*map(bytes.decode, texts), None]:
-            if text is None or size + len(text) > TOGETHER:
-                if group:
-                    for done, into in zip(book.encode(group), (ids, counts), strict=True):
-                        into.append(done)
-                group, size = [], 0
-            if text is not None:
-                group.append(text)
-                size += len(text) + 1
-        ids, counts = (np.concatenate([np.empty(0, kind), *x]) for x, kind in ((ids, np.int32), (counts, np.int64)))
+        book = codec(ranks)
+        ids, counts = book.encode([x.decode() for x in texts])
         bounds = np.append(0, np.cumsum(counts))
         lengths = book.lengths[ids]
         begins = np.append(0, np.cumsum(lengths))
@@ -209,7 +196,7 @@ def decode(encoded: DataFrame, ranks: str, ids_col: str = "ids", name: str = "de
 
     def batches(rows):
         book = codec(ranks)
-        for batch in rows:
+        for batch in (part for whole in rows for part in slices(whole, whole.column(at).value_lengths(), DECODED)):
             lists = batch.column(at)
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))

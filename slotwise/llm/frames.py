@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,9 @@ from slotwise.session import new_work_dir
 #: ASCII white space: everything else belongs to a word.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Bytes of text that an operator handles at once.
+TOGETHER = 2_000_000
+
 
 class Memo[K, V](dict[K, V]):
     """Results of ``make`` by argument.  Beyond ``size`` entries, those not asked for since it was
@@ -44,6 +50,14 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose sizes add up to about ``most``: a bound on memory that holds for
+    long documents, too."""
+    group = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
+    for a, b in pairwise([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]):
+        yield batch.slice(a, b - a)
+
+
 def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
               function: Callable[[list[bytes]], list[pa.Array]]) -> DataFrame:
     """One row per document: its id, then the columns that ``function`` makes of a batch
@@ -52,7 +66,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
                            *T._parse_datatype_string(schema).fields])
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in (part for whole in rows for part in slices(whole, pc.binary_length(whole.column(1)), TOGETHER)):
             texts = batch.column(1).cast(pa.large_binary()).to_pylist()
             made = function([x or b"" for x in texts])
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], fields.names)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-STRIDE = np.uint64(0x9E3779B97F4A7C15)
+STRIDE = 0x9E3779B97F4A7C15
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -18,24 +18,9 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-def uniform(keys: np.ndarray, draw: np.ndarray) -> np.ndarray:
+def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
     """Numbers in (0, 1), one for each key and number of the draw."""
-    return ((scramble(keys + draw.astype(np.uint64) * STRIDE) >> np.uint64(11)) + 0.5) / float(1 << 53)
-
-
-def log_gamma_variate(shape: np.ndarray, keys: np.ndarray, draw: np.ndarray) -> np.ndarray:
-    """Logarithms of gamma variates by Marsaglia and Tsang's rejection method."""
-    size = shape + 2 / 3  # shape + 1 - 1/3: small shapes are drawn one higher and scaled back
-    result = np.log(uniform(keys, draw)) / shape
-    left, attempt = np.arange(len(shape)), 1
-    while len(left):
-        k, d, n = keys[left], size[left], draw[left] + 3 * attempt
-        normal = np.sqrt(-2 * np.log(uniform(k, n))) * np.cos(2 * np.pi * uniform(k, n + 1))
-        cube = np.maximum(1 + normal / np.sqrt(9 * d), 1e-300) ** 3
-        good = np.log(uniform(k, n + 2)) < normal ** 2 / 2 + d * (1 - cube + np.log(cube))
-        result[left[good]] += np.log(d[good] * cube[good])
-        left, attempt = left[~good], attempt + 1
-    return result
+    return ((scramble(keys + np.uint64(draw * STRIDE % 2**64)) >> np.uint64(11)) + 0.5) / float(1 << 53)
 
 
 def draw_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, growth: np.ndarray,
@@ -43,22 +28,29 @@ def draw_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, gro
     """Number of tables at which the ``customers`` of each dish sit.
 
     They come in one after another.  With n of them at t tables, the next one joins a table with
-    weight n - discount * t and opens one with ``weight + growth * t``.  How many join before the
-    next table opens has a beta-geometric distribution and is drawn in one step, so a dish costs
-    as many steps as it gets tables, not customers.
+    weight n - discount * t and opens one with ``weight + growth * t``.  From the 32nd on they come
+    in parties that are small beside those seated, with one chance for the whole party; how many
+    tables it opens is then drawn from the normal approximation.  So even a dish with
+    millions of customers takes a few hundred steps.
     """
-    tables = np.minimum(customers, 1).astype(np.int64)
-    left = np.flatnonzero(customers > 1)
-    seated = np.ones(len(left))
-    with np.errstate(divide="ignore", over="ignore"):
-        while len(left):
-            k, t = keys[left], tables[left]
-            draw = t * 1000
-            opens = log_gamma_variate(weight[left] + growth[left] * t, k, draw)
-            joins = log_gamma_variate(seated - discount * t, k, draw + 500)
-            chance = 1 / (1 + np.exp(joins - opens))
-            seated = seated + np.floor(np.log(uniform(k, draw + 999)) / np.log1p(-chance)) + 1
-            tables[left[seated <= customers[left]]] += 1
-            more = seated < customers[left]
-            left, seated = left[more], seated[more]
-    return tables
+    order = np.argsort(-customers, kind="stable")
+    keys, customers, weight, growth = (x[order] for x in (keys, customers, weight, growth))
+    tables = np.minimum(customers, 1).astype(float)
+    seated, step = 1, 0
+    # Dishes are in order of their customers, so those with any left to seat come first.
+    while n := int(np.searchsorted(-customers, -seated)):
+        t, step = tables[:n], step + 3
+        party = np.minimum(1 + seated // 32, customers[:n] - seated)
+        opens = weight[:n] + growth[:n] * t
+        chance = opens / (opens + seated + (party - 1) / 2 - discount * t)  # halfway through
+        found = party * chance
+        if seated >= 32:
+            spread = found * (1 - chance)
+            wide = np.flatnonzero(spread > 4)
+            normal = np.sqrt(-2 * np.log(uniform(keys[wide], step + 1))) * np.cos(2 * np.pi * uniform(keys[wide], step + 2))
+            found[wide] += np.sqrt(spread[wide]) * normal
+        t += np.clip(np.floor(found + uniform(keys[:n], step)), 0, party)
+        seated += 1 + seated // 32
+    result = np.empty(len(tables), np.int64)
+    result[order] = tables
+    return result

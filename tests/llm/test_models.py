@@ -76,9 +76,10 @@ def test_codes_within_a_radius_are_all_found():
         assert index.within(index.codes[0], radius).tolist() == np.flatnonzero(away <= radius).tolist()
 
 
-def test_tables_follow_the_restaurant_process():
-    """Compare the mean number of tables with seating customers one at a time."""
-    n, customers, weight, growth, discount = 20000, 30, 0.7, 0.2, 0.5
+@pytest.mark.parametrize(("n", "customers", "weight", "close"), [(20000, 30, 0.7, 0.08), (2000, 1000, 0.7, 0.7), (2000, 1000, 50.0, 1.5)])
+def test_tables_follow_the_restaurant_process(n, customers, weight, close):
+    """Compare the number of tables with seating customers one at a time."""
+    growth, discount = 0.2, 0.5
     keys = np.random.default_rng(1).integers(0, 1 << 63, n).astype(np.uint64)
     drawn = draw_tables(keys, np.full(n, customers), np.full(n, weight), np.full(n, growth), discount)
     draw = random.Random(2)
@@ -89,8 +90,8 @@ def test_tables_follow_the_restaurant_process():
             new, old = weight + growth * t, seated - discount * t
             t += draw.random() < new / (new + old)
         tables.append(t)
-    assert drawn.mean() == pytest.approx(np.mean(tables), abs=0.08)
-    assert drawn.std() == pytest.approx(np.std(tables), abs=0.08)
+    assert drawn.mean() == pytest.approx(np.mean(tables), abs=close)
+    assert drawn.std() == pytest.approx(np.std(tables), abs=close)
     assert (drawn[::7] == draw_tables(keys[::7], np.full(len(keys[::7]), customers), np.full(n, weight)[::7], np.full(n, growth)[::7], discount)).all()
 
 
