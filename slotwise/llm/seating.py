@@ -23,6 +23,22 @@ def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
     return ((scramble(keys + np.uint64(draw * STRIDE % 2**64)) >> np.uint64(11)) + 0.5) / float(1 << 53)
 
 
+def binomial(drawn: np.ndarray, trials: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Binomial numbers of small spread, by inversion of uniform ones."""
+    rare = np.minimum(chance, 1 - chance)
+    mass = (1 - rare) ** trials
+    total, count = mass.copy(), np.zeros(len(drawn))
+    for i in range(int(trials.max(initial=0))):
+        above = drawn > total
+        if not above.any():
+            break
+        count += above
+        mass *= np.maximum(trials - i, 0) / (i + 1) * rare / (1 - rare)
+        total += mass
+    count = np.minimum(count, trials)
+    return np.where(chance > 0.5, trials - count, count)
+
+
 def draw_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, growth: np.ndarray,
                 discount: float) -> np.ndarray:
     """Number of tables at which the ``customers`` of each dish sit.
@@ -30,7 +46,7 @@ def draw_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, gro
     They come in one after another.  With n of them at t tables, the next one joins a table with
     weight n - discount * t and opens one with ``weight + growth * t``.  From the 32nd on they come
     in parties that are small beside those seated, with one chance for the whole party; how many
-    tables it opens is then drawn from the normal approximation.  So even a dish with
+    tables it opens is then binomial (by its normal approximation where the spread is wide).  So even a dish with
     millions of customers takes a few hundred steps.
     """
     order = np.argsort(-customers, kind="stable")
@@ -43,13 +59,17 @@ def draw_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, gro
         party = np.minimum(1 + seated // 32, customers[:n] - seated)
         opens = weight[:n] + growth[:n] * t
         chance = opens / (opens + seated + (party - 1) / 2 - discount * t)  # halfway through
-        found = party * chance
-        if seated >= 32:
-            spread = found * (1 - chance)
-            wide = np.flatnonzero(spread > 4)
-            normal = np.sqrt(-2 * np.log(uniform(keys[wide], step + 1))) * np.cos(2 * np.pi * uniform(keys[wide], step + 2))
-            found[wide] += np.sqrt(spread[wide]) * normal
-        t += np.clip(np.floor(found + uniform(keys[:n], step)), 0, party)
+        drawn = uniform(keys[:n], step)
+        if seated < 32:
+            t += drawn < chance
+        else:
+            mean = party * chance
+            spread = np.sqrt(mean * (1 - chance))
+            normal = np.sqrt(-2 * np.log(uniform(keys[:n], step + 1))) * np.cos(2 * np.pi * uniform(keys[:n], step + 2))
+            opened = np.clip(np.floor(mean + spread * normal + drawn), 0, party)
+            few = np.flatnonzero(spread < 2)
+            opened[few] = binomial(drawn[few], party[few], chance[few])
+            t += opened
         seated += 1 + seated // 32
     result = np.empty(len(tables), np.int64)
     result[order] = tables
