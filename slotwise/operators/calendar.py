@@ -58,10 +58,13 @@ def add_missing_slots(slots: DataFrame, grid: DataFrame) -> DataFrame:
 
     One full outer equi-join on the slot key, so the summary is computed and
     shuffled once.  Existing rows, including repeated and off-grid ones, pass
-    through with their values; null locations never match, so a null grid
-    location always yields its own empty row.  The caller fills the defaults."""
-    key = ["slot_start", "location_id"]
-    return slots.join(grid.select(*key), key, "full")
+    through with their values; a null location matches a null one, so filling twice
+    adds nothing.  The caller fills the defaults."""
+    wanted = grid.select(F.col("slot_start").alias("_slot"), F.col("location_id").alias("_location"))
+    same = (F.col("slot_start") == F.col("_slot")) & F.col("location_id").eqNullSafe(F.col("_location"))
+    return slots.join(wanted, same, "full").select(
+        F.coalesce("slot_start", "_slot").alias("slot_start"), F.coalesce("location_id", "_location").alias("location_id"),
+        *(c for c in slots.columns if c not in ("slot_start", "location_id")))
 
 
 def distinct_locations(channels: DataFrame) -> DataFrame:

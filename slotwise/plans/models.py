@@ -23,13 +23,15 @@ from slotwise.session import checkpoint_root
 
 def battery_depletion_forecast(readings: DataFrame, channels: DataFrame, reference: dt.date) -> DataFrame:
     """Least-squares line of battery level against time per sensor, and the day it
-    reaches zero (null when the level is not falling).
+    reaches zero (null when the level is not falling).  Readings whose device time is more
+    than 7 days before or 5 minutes after their arrival come from broken clocks and are left out.
 
     The fit needs only five sums per sensor, so it is one aggregation with partial
     sums before the shuffle.  Times are days since ``reference`` (keeps the sums
     well conditioned)."""
     keys = channels.where(F.col("channel_type") == BATTERY).select(*KEY)
-    r = readings.where(F.col("ts").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value")) \
+    r = readings.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("ts").between(
+        F.col("received_at") - F.expr("interval 7 days"), F.col("received_at") + F.expr("interval 5 minutes"))) \
         .join(keys, KEY, "left_semi")
     t = (F.unix_micros("ts") - F.unix_micros(instant(reference))) / F.lit(float(MICROS_PER_DAY))
     v = F.col("value")
@@ -43,7 +45,8 @@ def battery_depletion_forecast(readings: DataFrame, channels: DataFrame, referen
     intercept = (F.col("sv") - F.col("slope_per_day") * F.col("st")) / n
     fit = s.withColumn("slope_per_day", slope).withColumn("intercept", intercept)
     zero_t = -F.col("intercept") / F.col("slope_per_day")
-    zero_day = F.date_add(F.lit(reference), F.floor(zero_t).cast("int"))
+    # A slope within rounding error is flat; its zero lies beyond any calendar.
+    zero_day = F.when(F.abs(zero_t) < 1e6, F.date_add(F.lit(reference), F.floor(zero_t).try_cast("int")))
     return fit.select(
         "sensor_id", "readings", "last_ts", "slope_per_day",
         (F.col("intercept") + F.col("slope_per_day") * F.col("t_last")).alias("level_at_last"),
@@ -167,10 +170,10 @@ def audit_features(audits: DataFrame, readings: DataFrame, channels: DataFrame,
                     F.coalesce(F.col("presence_cnt").cast("double"), F.lit(0.0)).alias("f_presence_cnt"),
                     F.log1p(F.coalesce("temp_cnt", F.lit(0)).cast("double")).alias("f_temp_cnt"),
                     hour_of_day("slot_start").cast("double").alias("f_hour"),
-                    (F.dayofweek(day_of("slot_start")) >= 6).cast("double").alias("f_late_week"))
+                    F.dayofweek(day_of("slot_start")).isin(1, 7).cast("double").alias("f_weekend"))
 
 
-FEATURES = ["f_temp", "f_no_temp", "f_presence", "f_presence_cnt", "f_temp_cnt", "f_hour", "f_late_week"]
+FEATURES = ["f_temp", "f_no_temp", "f_presence", "f_presence_cnt", "f_temp_cnt", "f_hour", "f_weekend"]
 
 
 def occupancy_classifier(audits: DataFrame, readings: DataFrame, channels: DataFrame, holdout: float = 0.3,

@@ -8,6 +8,7 @@ timestamp text never depend on the machine's zone.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -79,6 +80,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="slotwise-")
         sc.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -17,10 +17,9 @@ def _write(path, text):
 
 # Made-up catalog and readings in the headerless exchange formats (CRLF and a
 # trailing space after the location, as exported catalogs often have).
-CATALOG = "S1,100,temperature,Room 0 \r\nS1,300,presence,Room 0 \r\nS2,300,presence,Room 2 \r\n"
-READINGS = ("S1,100,2020-07-05T00:01:00,65.0058\nS1,100,2020-07-05T00:02:00,61.0058\n"
-            "S1,300,2020-07-05T00:03:00,1\nS1,300,2020-07-05T00:04:00,not-a-number\n"
-            "S1,100,2020-07-05T00:20:00,50.0058\n")
+CATALOG = "K7,100,temperature,Kitchen \r\nK7,300,presence,Kitchen \r\nP3,300,presence,Pantry \r\n"
+READINGS = ("K7,100,2022-02-14T00:03:00,17.254\nK7,300,2022-02-14T00:06:00,1\nK7,100,2022-02-14T00:11:00,18.766\n"
+            "K7,300,2022-02-14T00:12:00,unreadable\nK7,100,2022-02-14T00:31:00,5.5\n")
 
 
 def test_slot_report_job_writes_sorted_headerless_csv(spark, scratch):
@@ -28,36 +27,36 @@ def test_slot_report_job_writes_sorted_headerless_csv(spark, scratch):
     _write(f"{scratch}/in/values.csv", READINGS)
     out = f"{scratch}/first"
     stage_one.run_slot_report(spark, f"{scratch}/in/values.csv", f"{scratch}/in/meta.csv", out,
-                              "2020-07-05", "2020-07-05", 15)
+                              "2022-02-14", "2022-02-14", 15)
     lines = []
     for part in sorted(glob.glob(f"{out}/part-*.csv")):
         with open(part, encoding="utf-8") as f:
             lines += f.read().splitlines()
     assert len(lines) == 2 * 96
-    assert lines[0] == "2020-07-05T00:00:00,Room 0,61.01,65.01,63.01,2,true,1"
-    assert lines[1] == "2020-07-05T00:00:00,Room 2,,,,0,false,0"
+    assert lines[0] == "2022-02-14T00:00:00,Kitchen,17.25,18.77,18.01,2,true,1"
+    assert lines[1] == "2022-02-14T00:00:00,Pantry,,,,0,false,0"
     keys = [(ln.split(",")[0], ln.split(",")[1]) for ln in lines]
     assert keys == sorted(keys)
     with pytest.raises(Exception):
         stage_one.run_slot_report(spark, f"{scratch}/in/values.csv", f"{scratch}/in/meta.csv", out,
-                                  "2020-07-05", "2020-07-05", 15)
+                                  "2022-02-14", "2022-02-14", 15)
 
 
 def test_rollup_json_job_reads_strictly_and_omits_non_positive(spark, scratch):
     _write(f"{scratch}/slots/a.csv",
-           "2020-07-05T00:00:00,Room 0,-1.5,0.0,2.25,3,true,5\n"
-           "2020-07-05T00:15:00,\"Room, east\",,,,0,false,0\n"
-           "2020-07-05T00:30:00,Room 0,1.0,4.0,2.75,2,false,0\n")
+           "2022-02-14T00:00:00,Kitchen,-1.5,0.0,2.25,3,true,5\n"
+           "2022-02-14T00:15:00,\"Room, east\",,,,0,false,0\n"
+           "2022-02-14T00:30:00,Kitchen,1.0,4.0,2.75,2,false,0\n")
     stage_two.run_hourly_rollup_json(spark, f"{scratch}/slots", f"{scratch}/json")
     rows = []
     for part in sorted(glob.glob(f"{scratch}/json/part-*.json")):
         with open(part, encoding="utf-8") as f:
             rows += [json.loads(x) for x in f if x.strip()]
     by_loc = {r["locationId"]: r for r in rows}
-    assert by_loc["Room 0"] == {"timeslotStart": "2020-07-05T00:00:00", "locationId": "Room 0", "tempMax": 4.0,
+    assert by_loc["Kitchen"] == {"timeslotStart": "2022-02-14T00:00:00", "locationId": "Kitchen", "tempMax": 4.0,
                                 "tempAvg": 2.5, "tempCnt": 5, "presence": True, "presenceCnt": 1}
     assert "tempMin" not in by_loc["Room, east"] and by_loc["Room, east"]["presence"] is False
-    _write(f"{scratch}/bad/a.csv", "2020-07-05T00:00:00,Room 0,1.0,2.0,1.5,three,true,1\n")
+    _write(f"{scratch}/bad/a.csv", "2022-02-14T00:00:00,Kitchen,1.0,2.0,1.5,three,true,1\n")
     with pytest.raises(Exception):
         stage_two.run_hourly_rollup_json(spark, f"{scratch}/bad", f"{scratch}/json-bad")
     _write(f"{scratch}/empty/a.csv", "")
@@ -113,7 +112,7 @@ def test_command_line_runs_both_stages(spark, scratch):
     from slotwise.__main__ import main
     _write(f"{scratch}/in/meta.csv", CATALOG)
     _write(f"{scratch}/in/values.csv", READINGS)
-    assert main(["slot-report", "--from", "2020-07-05", "--until", "2020-07-05", "--duration", "15",
+    assert main(["slot-report", "--from", "2022-02-14", "--until", "2022-02-14", "--duration", "15",
                  "--meta", f"{scratch}/in/meta.csv", "--values", f"{scratch}/in/values.csv",
                  "--out", f"{scratch}/first"]) == 0
     assert main(["hourly-json", "--in", f"{scratch}/first", "--out", f"{scratch}/second"]) == 0
@@ -122,9 +121,9 @@ def test_command_line_runs_both_stages(spark, scratch):
         with open(part, encoding="utf-8") as f:
             rows += [json.loads(x) for x in f if x.strip()]
     assert len(rows) == 2 * 24
-    first = [r for r in rows if r["timeslotStart"] == "2020-07-05T00:00:00" and r["locationId"] == "Room 0"][0]
-    # the 00:15 slot has no presence row, so only the 00:00 slot carries measures
-    assert first["tempCnt"] == 2 and first["presenceCnt"] == 1 and first["tempMin"] == 61.01
+    first = [r for r in rows if r["timeslotStart"] == "2022-02-14T00:00:00" and r["locationId"] == "Kitchen"][0]
+    # the 00:30 slot has no presence row, so only the 00:00 slot carries measures
+    assert first["tempCnt"] == 2 and first["presenceCnt"] == 1 and first["tempMin"] == 17.25
 
 
 def test_daily_json_documents_hold_the_masked_hourly_rows(spark, odd):

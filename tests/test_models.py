@@ -14,8 +14,9 @@ UTC = dt.timezone.utc
 def test_battery_forecast_recovers_a_linear_drain(spark):
     # Made up for the test: a battery losing 2 points a day from 80 on 2026-02-02.
     base = dt.datetime(2026, 2, 2, tzinfo=UTC)
-    rows = [("B", "200", base + dt.timedelta(hours=6 * i), 80.0 - 0.5 * i, base) for i in range(40)]
-    rows += [("F", "200", base + dt.timedelta(days=i), 90.0, base) for i in range(5)]
+    rows = [("B", "200", base + dt.timedelta(hours=6 * i), 80.0 - 0.5 * i, base + dt.timedelta(hours=6 * i)) for i in range(40)]
+    rows += [("F", "200", base + dt.timedelta(days=i), 71.3, base + dt.timedelta(days=i)) for i in range(9)]
+    rows.append(("B", "200", dt.datetime(1970, 1, 2, tzinfo=UTC), 3.0, base))  # a broken clock
     readings = spark.createDataFrame(rows, schemas.READINGS)
     channels = spark.createDataFrame([("B", "200", "battery", "R"), ("F", "200", "battery", "R")], schemas.CHANNELS)
     out = {r.sensor_id: r for r in models.battery_depletion_forecast(readings, channels, dt.date(2026, 2, 2)).collect()}

@@ -2,7 +2,6 @@
 calendars, one-sided slots, rollup averages and the JSON mask."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,47 +24,43 @@ def naive(*a):
 
 
 def small_catalog(spark):
-    # Made up for the test: two thermometer/presence sensors in Room 0, a silent
-    # presence-only sensor in Room 2.
-    rows = [("S1", "100", "temperature", "Room 0"), ("S1", "200", "battery", "Room 0"),
-            ("S1", "300", "presence", "Room 0"), ("S2", "100", "temperature", "Room 0"),
-            ("S2", "200", "battery", "Room 0"), ("S2", "300", "presence", "Room 0"),
-            ("S3", "300", "presence", "Room 2")]
+    # Made up for the test: a greenhouse with two thermometers, and a cellar that reports nothing.
+    rows = [("glass-1", "100", "temperature", "Greenhouse"), ("glass-1", "300", "presence", "Greenhouse"),
+            ("glass-1", "200", "battery", "Greenhouse"), ("porch-4", "100", "temperature", "Greenhouse"),
+            ("cellar-2", "300", "presence", "Cellar")]
     return spark.createDataFrame(rows, CHANNELS)
 
 
 def small_readings(spark):
-    rows = [("S1", "100", ts(2020, 7, 5, 0, 1), 65.0058), ("S1", "100", ts(2020, 7, 5, 0, 2), 65.0058),
-            ("S2", "100", ts(2020, 7, 5, 0, 3), 62.0058), ("S2", "100", ts(2020, 7, 5, 0, 4), 61.0058),
-            ("S1", "300", ts(2020, 7, 5, 0, 5), 0.0), ("S1", "300", ts(2020, 7, 5, 0, 6), 1.0),
-            ("S2", "300", ts(2020, 7, 5, 0, 7), 0.0), ("S2", "300", ts(2020, 7, 5, 0, 8), 1.0),
-            ("S1", "200", ts(2020, 7, 5, 0, 9), 88.0),
-            ("S1", "100", ts(2020, 7, 5, 0, 16), 50.0058), ("S1", "300", ts(2020, 7, 5, 0, 17), 0.0)]
+    at = {"100": [("glass-1", 31, 18.5), ("glass-1", 40, 19.25), ("porch-4", 44, 21.0), ("porch-4", 50, -3.125)],
+          "300": [("glass-1", 33, 1.0), ("glass-1", 35, 1.0), ("glass-1", 42, 0.0), ("glass-1", 55, 0.0)],
+          "200": [("glass-1", 36, 71.0)]}
+    rows = [(sensor, channel, ts(2023, 10, 12, 9, minute), value) for channel, all_ in at.items() for sensor, minute, value in all_]
     return spark.createDataFrame(rows, READINGS_CSV)
 
 
-DAY = Period(dt.date(2020, 7, 5), dt.date(2020, 7, 5), 15)
+DAY = Period(dt.date(2023, 10, 12), dt.date(2023, 10, 12), 15)
 
 
 def test_slot_measures_of_the_small_fixture(spark):
     rows = stage_one.sparse_slot_summary(small_readings(spark), small_catalog(spark), DAY) \
         .orderBy("slot_start").collect()
     assert [(r.temp_min, r.temp_max, r.temp_avg, r.temp_cnt, r.presence, r.presence_cnt) for r in rows] == [
-        (61.01, 65.01, 63.26, 4, True, 2), (50.01, 50.01, 50.01, 1, False, 0)]
+        (18.5, 21.0, 19.58, 3, True, 2), (-3.12, -3.12, -3.12, 1, False, 0)]
 
 
 def test_gap_filling_makes_the_day_dense(spark):
     report = stage_one.slot_report(small_readings(spark), small_catalog(spark), DAY)
     assert report.count() == 2 * 96
-    empty = report.where("location_id = 'Room 2'").collect()
+    empty = report.where("location_id = 'Cellar'").collect()
     assert all(r.temp_avg is None and r.presence is False and r.temp_cnt == 0 for r in empty)
 
 
 def test_gap_filling_is_idempotent(spark):
-    cat = small_catalog(spark)
+    cat = small_catalog(spark).union(spark.createDataFrame([("lost-9", "100", "temperature", None)], CHANNELS))
     once = stage_one.slot_report(small_readings(spark), cat, DAY)
     twice = stage_one.fill_gaps(once, cat, DAY)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
 
 
 def test_calendars(spark):
@@ -115,12 +110,12 @@ def test_presence_casts_and_one_sided_slots(spark):
 
 def test_closing_midnight_is_counted_once_when_half_open(spark):
     cat = small_catalog(spark)
-    rows = [("S1", "100", ts(2020, 7, 6), 20.0), ("S1", "300", ts(2020, 7, 6), 1.0),
-            ("S1", "100", ts(2020, 7, 6, 0, 0, 0, 1), 21.0)]
+    rows = [("glass-1", "100", ts(2023, 10, 13), 20.0), ("glass-1", "300", ts(2023, 10, 13), 1.0),
+            ("glass-1", "100", ts(2023, 10, 13, 0, 0, 0, 1), 21.0)]
     r = spark.createDataFrame(rows, READINGS_CSV)
     inclusive = stage_one.slot_report(r, cat, DAY)
     assert inclusive.count() == 2 * 96 + 1
-    off_grid = inclusive.where(F.col("slot_start") == F.lit(naive(2020, 7, 6))).collect()
+    off_grid = inclusive.where(F.col("slot_start") == F.lit(naive(2023, 10, 13))).collect()
     assert [(x.temp_cnt, x.temp_avg) for x in off_grid] == [(1, 20.0)]
     assert stage_one.slot_report(r, cat, DAY, include_end=False).count() == 2 * 96
 
@@ -155,11 +150,11 @@ def test_rounding_ties(spark):
 def _hour_fixture(spark):
     # Made up for the test: four slots of one hour per room with unequal counts and an empty slot.
     rows = []
-    avgs = {"Room 0": [None, 64.24, 63.90, 63.74], "Room 1": [None, 64.99, 64.93, 66.07]}
-    counts = {"Room 0": [0, 519, 540, 540], "Room 1": [0, 173, 180, 180]}
+    avgs = {"Library": [None, 19.0, 20.02, 22.01], "Gym": [None, 15.5, 16.1, 14.3]}
+    counts = {"Library": [0, 10, 30, 60], "Gym": [0, 4, 4, 4]}
     for room in avgs:
         for i, (a, c) in enumerate(zip(avgs[room], counts[room])):
-            rows.append((ts(2018, 3, 23, 12, 15 * i), room, a and a - 5, a and a + 5, a, c, c > 0, c))
+            rows.append((ts(2022, 6, 1, 8, 15 * i), room, a and a - 5, a and a + 5, a, c, c > 0, c))
     return spark.createDataFrame(rows, SLOT_SUMMARY)
 
 
@@ -167,21 +162,20 @@ def test_rollup_averages(spark):
     slots = _hour_fixture(spark)
     by = {m: {r.location_id: r for r in stage_two.hourly_rollup(slots, m).collect()}
           for m in ("mean", "pairwise", "weighted")}
-    assert by["mean"]["Room 0"].temp_avg == 63.96 and by["mean"]["Room 1"].temp_avg == 65.33
-    assert by["pairwise"]["Room 0"].temp_avg == 63.91 and by["pairwise"]["Room 1"].temp_avg == 65.51
-    assert by["weighted"]["Room 1"].temp_avg == 65.33
-    r0 = by["mean"]["Room 0"]
-    assert (r0.temp_cnt, r0.presence, r0.presence_cnt) == (1599, True, 3)
-    assert r0.hour_start == naive(2018, 3, 23, 12, 0)
-    w = (64.24 * 519 + 63.90 * 540 + 63.74 * 540) / (519 + 540 + 540)
-    assert by["weighted"]["Room 0"].temp_avg == math.floor(w * 100 + 0.5) / 100
+    assert by["mean"]["Library"].temp_avg == 20.34 and by["mean"]["Gym"].temp_avg == 15.3
+    assert by["pairwise"]["Library"].temp_avg == 20.76 and by["pairwise"]["Gym"].temp_avg == 15.05
+    assert by["weighted"]["Gym"].temp_avg == 15.3
+    r0 = by["mean"]["Library"]
+    assert (r0.temp_cnt, r0.presence, r0.presence_cnt) == (100, True, 3)
+    assert r0.hour_start == naive(2022, 6, 1, 8, 0)
+    assert by["weighted"]["Library"].temp_avg == 21.11
 
 
 def test_pairwise_average_is_a_time_ordered_fold(spark):
     slots = _hour_fixture(spark).repartition(7)
     got = {r.location_id: r.temp_avg for r in stage_two.hourly_rollup(slots, "pairwise").collect()}
     from decimal import ROUND_HALF_UP, Decimal
-    for room, values in {"Room 0": [64.24, 63.90, 63.74], "Room 1": [64.99, 64.93, 66.07]}.items():
+    for room, values in {"Library": [19.0, 20.02, 22.01], "Gym": [15.5, 16.1, 14.3]}.items():
         a = values[0]
         for v in values[1:]:
             a = float(Decimal(repr((a + v) / 2)).quantize(Decimal("0.01"), ROUND_HALF_UP))
@@ -287,14 +281,13 @@ def test_day_and_hour_logic_ignores_the_session_zone(spark, sf01):
 
 
 def test_widths_that_do_not_divide_a_day_align_to_the_first_midnight(spark):
-    period = Period(dt.date(2020, 7, 5), dt.date(2020, 7, 5), 7)
+    period = Period(dt.date(2023, 10, 12), dt.date(2023, 10, 12), 7)
     report = stage_one.slot_report(small_readings(spark), small_catalog(spark), period)
     rows = report.collect()
-    start = naive(2020, 7, 5)
+    start = naive(2023, 10, 12)
     assert all(((r.slot_start - start).total_seconds() / 60) % 7 == 0 for r in rows)
     assert len(rows) == 2 * 205
     measured = {r.slot_start: r for r in rows if r.temp_cnt > 0}
-    # [00:00, 00:07) holds the four temperatures of 00:01-00:04 and the presence values
-    # of 00:05 and 00:06 (0 and 1); those of 00:07 and 00:08 start the next slot
-    assert measured[start].temp_cnt == 4 and measured[start].presence_cnt == 1
-    assert measured[naive(2020, 7, 5, 0, 14)].temp_cnt == 1
+    # 09:27 is 81 times 7 minutes after midnight; the slot of 09:50 has no presence value.
+    assert {(t.hour, t.minute): (r.temp_cnt, r.presence_cnt) for t, r in measured.items()} == {
+        (9, 27): (1, 1), (9, 34): (1, 1), (9, 41): (1, 0)}
