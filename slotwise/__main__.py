@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     second = sub.add_parser("hourly-json", help="slot summary CSV parts to hourly JSON lines")
     second.add_argument("--in", dest="inp", required=True, help="slot summary CSV file or folder")
     second.add_argument("--out", required=True, help="output folder; must not exist")
+    second.add_argument("--daily-arrays", action="store_true", help="one JSON array per day instead of one object per line")
     back = sub.add_parser("backfill", help="resumable daily backfill of the slot summary (Parquet)")
     back.add_argument("--from", dest="start", required=True)
     back.add_argument("--until", required=True)
@@ -56,8 +57,11 @@ def main(argv=None) -> int:
         run_slot_report(spark, args.values, args.meta, args.out, args.start, args.until, args.duration,
                         input_format=args.format, include_end=not args.half_open)
     elif args.command == "hourly-json":
-        from slotwise.plans.stage_two import run_hourly_rollup_json
-        run_hourly_rollup_json(spark, args.inp, args.out)
+        from slotwise.plans.stage_two import run_hourly_json_by_day, run_hourly_rollup_json
+        if args.daily_arrays:
+            run_hourly_json_by_day(spark, args.inp, args.out, "csv")
+        else:
+            run_hourly_rollup_json(spark, args.inp, args.out)
     else:
         from slotwise.plans.incremental import backfill_slot_report
         period = Period(parse_date(args.start), parse_date(args.until), args.duration)

@@ -19,8 +19,15 @@ def strip_space(c) -> Column:
 
 
 def casefold(c) -> Column:
-    """Caseless form: upper then lower case maps e.g. 'ß' to 'ss' like Unicode case folding."""
-    return F.lower(F.upper(_col(c)))
+    """Caseless form: texts that Unicode case folding makes equal become equal.
+
+    Upper case expands letters such as 'ß' to 'SS' and joins both small sigmas.  The capital 'ẞ'
+    has no longer upper case and is made small first; the dotless 'ı' is not an 'i' and is kept
+    aside as a private-use character.  The sigma must be made small before the final lower-casing,
+    which would choose its form by position."""
+    aside = "\ue0ff"
+    upper = F.upper(F.translate(_col(c), "ẞı", "ß" + aside))
+    return F.lower(F.translate(upper, "Σ" + aside, "σı"))
 
 
 def normalize_spelling(c) -> Column:

@@ -44,9 +44,10 @@ def location_slot_grid(locations: DataFrame, start: dt.date, until: dt.date, min
     n_chunks = max(1, -(-n // chunk))
     locs = distinct_locations(locations.select(F.col(location_col).alias("location_id")))
     chunks = locs.select("location_id", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"))
-    # Spread (location, chunk) pairs before expanding them: an explicit partition
-    # count keeps adaptive execution from merging the small pre-expansion input.
-    chunks = chunks.repartition(min(n_chunks, 4096), "_chunk", "location_id")
+    # Spread (location, chunk) pairs before expanding them, as wide as any other shuffle: an
+    # explicit partition count keeps adaptive execution from merging the small pre-expansion input.
+    width = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(width, "_chunk", "location_id")
     first = F.col("_chunk") * chunk
     last = F.least(first + chunk, F.lit(n)) - 1
     slots = chunks.select("location_id", F.explode(F.sequence(first, last)).alias("_i"))

@@ -38,8 +38,3 @@ def filter_date_range(readings: DataFrame, start: dt.date, until: dt.date,
         last = until + dt.timedelta(days=1) if include_end else until
         out = out.where(F.col(DAY_PARTITION).between(F.lit(start), F.lit(last)))
     return out
-
-
-def filter_channel_type(df: DataFrame, channel_type: str) -> DataFrame:
-    """Exact, case-sensitive channel type match."""
-    return df.where(F.col("channel_type").eqNullSafe(channel_type))

@@ -96,11 +96,3 @@ def slot_measures(slotted: DataFrame, require_both: bool = True, key=SLOT_KEY) -
 def fill_defaults(slots: DataFrame) -> DataFrame:
     """Null presence becomes false and null counts 0; temperatures stay null."""
     return slots.fillna({"presence": False, "temp_cnt": 0, "presence_cnt": 0})
-
-
-def join_measures(temperatures: DataFrame, presences: DataFrame, how: str = "inner", key=SLOT_KEY) -> DataFrame:
-    """Join separately computed temperature and presence measures on the slot key.
-
-    ``slot_measures`` computes the same result in one aggregation; this form is
-    for measures that arrive separately (e.g. from two sources)."""
-    return temperatures.join(presences, list(key), how)

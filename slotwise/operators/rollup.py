@@ -43,45 +43,36 @@ def assign_buckets(slots: DataFrame, minutes: int = 60, origin: Column | None =
                  .withColumn(label, F.timestamp_micros(o + F.col("bucket") * width)))
 
 
-def occupancy_indicator(slots: DataFrame) -> DataFrame:
-    """Replace the presence count by 1 for an occupied slot and 0 otherwise."""
-    return slots.withColumn("presence_cnt", F.col("presence").cast("long"))
+def _halve(average: Column, value: Column, copies: Column) -> Column:
+    """Fold ``copies`` equal values into a running average, until it no longer moves.
 
+    Each step halves the distance to the value and rounds, so the average stands still after as
+    many steps as the distance has binary digits in cents, and a few more for the rounding."""
+    distance = F.abs(average / 2 - value / 2)
+    moving = F.when(distance < float("inf"), F.ceil(F.log2(distance * 200 + 1)) + 5).otherwise(2)
+    steps = F.array_repeat(value, F.least(copies, moving).cast("int"))
+    return F.aggregate(steps, average, lambda a, v: F.round((a + v) / 2, 2))
 
-# Folding the same value again cannot change the pairwise average any more after this
-# many steps: each step halves the distance to the value (plus at most 0.005 of
-# rounding), so even the widest finite gap of doubles closes within about 1034 steps.
-PAIRWISE_MAX_REPEATS = 1100
 
+def _pairwise_average(copies: str) -> Column:
+    """Halve each running pair in time order, rounding half-up at every step; each row
+    stands for ``copies`` identical slot rows.  A single value stays as it is."""
+    entry = F.struct("slot_start", "temp_avg", F.col(copies).alias("copies"))
+    entries = F.array_sort(F.collect_list(F.when(F.col("temp_avg").isNotNull(), entry)))
+    return F.aggregate(entries, F.lit(None).cast("double"), lambda a, e: _halve(
+        F.coalesce(a, e["temp_avg"]), e["temp_avg"], e["copies"] - a.isNull().cast("int")))
 
-def _pairwise_average(copies: str | None = None) -> Column:
-    """Halve each running pair in time order, rounding half-up at every step.
 
-    With ``copies``, each row stands for that many identical slot rows; at most
-    ``PAIRWISE_MAX_REPEATS`` of them are folded, which gives the same result."""
-    entry = F.struct("slot_start", "temp_avg")
-    if copies is not None:
-        entry = F.struct("slot_start", "temp_avg", F.least(F.col(copies), F.lit(PAIRWISE_MAX_REPEATS)).cast("int")
-                         .alias("reps"))
-    pairs = F.array_sort(F.collect_list(F.when(F.col("temp_avg").isNotNull(), entry)))
-    if copies is not None:
-        pairs = F.flatten(F.transform(pairs, lambda e: F.array_repeat(e, e["reps"])))
-    values = F.transform(pairs, lambda p: p["temp_avg"])
-    return F.when(F.size(values) > 0, F.aggregate(
-        F.slice(values, 2, F.greatest(F.size(values), F.lit(1))), values[0],
-        lambda acc, v: F.round((acc + v) / 2, 2)))
-
-
-def _weighted_average() -> Column:
-    """sum(avg * count) / sum(count) over slots with an average, half-up to 2 places."""
+def weighted_average(rounded=F.round) -> Column:
+    """sum(avg * count) / sum(count) over slots with an average, to 2 places (half-up by default)."""
     has_avg = F.col("temp_avg").isNotNull()
     weight = F.sum(F.when(has_avg, F.col("temp_cnt")))
     exact_num = F.try_sum(as_exact("temp_avg") * F.col("temp_cnt").cast("decimal(20,0)"))
     fits = F.count(F.when(has_avg, 1)) == F.count(as_exact("temp_avg"))
     dbl = F.sum(F.col("temp_avg") * F.col("temp_cnt"))
-    exact = F.round(F.try_divide(exact_num, weight), 2).cast("double")
+    exact = rounded(F.try_divide(exact_num, weight), 2).cast("double")
     return F.when(weight.isNull() | (weight == 0), F.lit(None).cast("double")) \
-        .when(fits & exact.isNotNull(), exact).otherwise(F.round(dbl / weight, 2))
+        .when(fits & exact.isNotNull(), exact).otherwise(rounded(dbl / weight, 2))
 
 
 def rollup_measures(method: str = "mean") -> list[Column]:
@@ -89,9 +80,7 @@ def rollup_measures(method: str = "mean") -> list[Column]:
     if method == "mean":
         avg = exact_mean_rounded("temp_avg", 2, half_even=False)
     elif method == "weighted":
-        avg = _weighted_average()
-    elif method == "pairwise":
-        avg = _pairwise_average()
+        avg = weighted_average()
     else:
         raise ValueError(f"unknown averaging method {method!r}")
     return [

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.numeric import exact_mean
+from slotwise.functions.text import strip_space
 from slotwise.functions.time import day_of, hour_of_day, slot_start_of
 from slotwise.operators import quantiles, series
 from slotwise.operators.filters import filter_date_range
@@ -16,7 +17,7 @@ from slotwise.operators.joins import attach_channels
 from slotwise.period import Period
 from slotwise.plans.stage_one import exact_mean_sql, exact_units_sql
 from slotwise.plans.stage_two import HOURLY_ROLLUP_SQL, hourly_rollup
-from slotwise.schemas import TEMPERATURE
+from slotwise.schemas import PRESENCE, TEMPERATURE
 
 
 def temperature_values(readings: DataFrame, channels: DataFrame, period: Period) -> DataFrame:
@@ -91,6 +92,21 @@ def week_over_week_temperature(readings: DataFrame, channels: DataFrame, period:
 
 # --- slot summary analytics -------------------------------------------------------------
 
+def peak_rooms_in_use(readings: DataFrame, channels: DataFrame, period: Period, minutes: int = 15) -> DataFrame:
+    """Per day, the greatest number of rooms in use in one slot, that slot (the earliest if
+    several) and the rooms that reported in it.  Spellings that differ by outer spaces are one room."""
+    cat = channels.where((F.col("channel_type") == PRESENCE) & F.col("location_id").isNotNull()) \
+        .withColumn("location_id", strip_space("location_id"))
+    r = filter_date_range(readings, period.start, period.until, include_end=False).where("value IS NOT NULL")
+    joined = attach_channels(r.select("sensor_id", "channel_id", "ts", "value"), cat)
+    rooms = joined.groupBy(slot_start_of("ts", minutes).alias("slot"), "location_id").agg((F.sum("value") != 0).alias("in_use"))
+    slots = rooms.groupBy("slot").agg(F.count_if("in_use").alias("used"), F.count(F.lit(1)).alias("reporting"))
+    peak = F.max(F.struct("used", -F.unix_micros("slot"), "slot", "reporting"))
+    return slots.groupBy(day_of("slot").alias("day")).agg(peak.alias("peak")).select(
+        "day", F.col("peak.used").alias("rooms_in_use"), F.col("peak.slot").alias("peak_slot"),
+        F.col("peak.reporting").alias("rooms_reporting"))
+
+
 def comfort_band_violations(slots: DataFrame, low: float = 19.0, high: float = 25.0) -> DataFrame:
     a = F.col("temp_avg")
     v = slots.where(F.col("presence") & a.isNotNull() & ((a < low) | (a > high)))
@@ -340,3 +356,17 @@ l AS (SELECT *, lag(occ) OVER (PARTITION BY location_id ORDER BY slot_start) AS
 SELECT slot_start, location_id, occ AS presence, previous_slot FROM l
 WHERE rn = 1 OR occ IS DISTINCT FROM prev_occ
 """
+
+# Most rooms in use in one slot of each day.
+PEAK_ROOMS_IN_USE_SQL = r"""
+WITH room AS (
+  SELECT to_timestamp(floor(epoch_us(r.ts) / 900000000) * 900) AS slot,
+         regexp_replace(c.location_id, '^\s+|\s+$', '', 'g') AS room, sum(r.value) <> 0 AS in_use
+  FROM readings r JOIN channels c ON r.sensor_id = c.sensor_id AND r.channel_id = c.channel_id
+  WHERE r.ts >= TIMESTAMPTZ '2026-02-02 00:00:00+00' AND r.ts < TIMESTAMPTZ '2026-03-02 00:00:00+00'
+    AND r.value IS NOT NULL AND c.channel_type = 'presence' AND c.location_id IS NOT NULL
+  GROUP BY 1, 2
+), slots AS (SELECT slot, count(*) FILTER (WHERE in_use) AS used, count(*) AS reporting FROM room GROUP BY 1)
+SELECT CAST(timezone('UTC', slot) AS DATE) AS day, used AS rooms_in_use, slot AS peak_slot, reporting AS rooms_reporting
+FROM slots QUALIFY row_number() OVER (PARTITION BY day ORDER BY used DESC, slot) = 1
+"""

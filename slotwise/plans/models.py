@@ -1,8 +1,8 @@
 """Forecasts, calibration, clustering and classification over telemetry.
 
 All fitting runs on Spark: closed-form least squares and smoothed frequencies are
-plain aggregations; the iterative sensor calibration alternates two aggregations
-over slot means and cuts the lineage with a reliable checkpoint every round;
+plain aggregations; the iterative sensor calibration runs a few aggregations over
+slot means a round and cuts the lineage with a reliable checkpoint each time;
 clustering and classification use Spark ML on one feature row per room or audit.
 """
 
@@ -54,14 +54,15 @@ def battery_depletion_forecast(readings: DataFrame, channels: DataFrame, referen
 
 
 def occupancy_forecast(slots: DataFrame, decay: float = 0.9, prior_weight: float = 2.0) -> DataFrame:
-    """Probability that a room is occupied in each hour of the day after its last day.
+    """Probability that each room is occupied in each hour of the day after the last one.
 
-    Each past slot votes for its hour of day with weight ``decay ** age_in_days``;
+    The last day is that of the newest slot of all rooms; a slot at midnight closes the day
+    before it.  Each past slot votes for its hour of day with weight ``decay ** age_in_days``;
     the room's overall occupancy rate enters as a prior with ``prior_weight``
     pseudo-slots, so sparse hours shrink toward the room's usual level."""
-    day = day_of("slot_start")
-    last = slots.groupBy("location_id").agg(F.max(day).alias("_last"))
-    s = slots.join(last, "location_id").withColumn("_age", F.datediff("_last", day).cast("double"))
+    last = slots.agg(F.max(day_of(F.timestamp_micros(F.unix_micros("slot_start") - 1)))).scalar()
+    s = slots.where("location_id IS NOT NULL").withColumn("_last", last)
+    s = s.withColumn("_age", F.greatest(F.datediff("_last", day_of("slot_start")), F.lit(0)).cast("double"))
     w = F.pow(F.lit(decay), F.col("_age"))
     occ = F.col("presence").cast("double")
     per_hour = s.groupBy("location_id", hour_of_day("slot_start").alias("hour_of_day")).agg(
@@ -106,51 +107,73 @@ def room_profile_clusters(slots: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     vec = VectorAssembler(inputCols=tcols + ocols, outputCol="raw").transform(filled.where(
         F.col("location_id").isNotNull()))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    rooms = scaled.count()
-    kk = max(1, min(k, rooms))
-    model = KMeans(k=kk, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    rounds = 500
+    model = KMeans(k=k, seed=seed, maxIter=rounds, featuresCol="features", predictionCol="cluster").fit(scaled)
+    if model.summary.numIter >= rounds:
+        raise RuntimeError(f"room clusters did not settle in {rounds} rounds")
     return model.transform(scaled).select("location_id", F.col("cluster").cast("int").alias("cluster"),
                                           "mean_temp", "occupancy_share")
 
 
 def sensor_offset_calibration(readings: DataFrame, channels: DataFrame, start: dt.date, until: dt.date,
-                              minutes: int = 15, max_rounds: int = 25, tolerance: float = 1e-4) -> DataFrame:
+                              minutes: int = 15, tolerance: float = 1e-8) -> DataFrame:
     """Constant offset per thermometer so that the sensors of a room agree.
 
-    Model: slot mean of sensor s in room r at slot t = level(r, t) + offset(s),
-    with the offsets of each room summing to zero.  Readings are first reduced to
-    one mean per (sensor, room, slot); then levels and offsets are re-estimated in
-    turn (two aggregations per round) until no offset moves by more than
-    ``tolerance``.  Only slots with at least two sensors inform the offsets."""
+    Model: slot mean of sensor s in room r at slot t = level(r, t) + offset(s), with the
+    offsets of each room's compared sensors summing to zero.  Readings are first reduced to one
+    mean per (sensor, room, slot); only slots with at least two sensors inform the offsets, and
+    a sensor without any gets 0.  The least-squares equations are solved for all rooms at once by
+    conjugate gradients, two aggregations a round, until no sensor's mean disagreement exceeds
+    ``tolerance`` degrees.  A room needs about as many rounds as it has sensors; if rounding
+    errors keep it from settling in three times as many, the job fails."""
+    room, sensor = ["location_id", "slot_start"], ["location_id", "sensor_id"]
     r = filter_date_range(readings, start, until, include_end=False) \
-        .select("sensor_id", "channel_id", "ts", "value").where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .select("sensor_id", "channel_id", "ts", "value").where(F.abs("value") < float("inf"))
     cat = channels.where((F.col("channel_type") == TEMPERATURE) & F.col("location_id").isNotNull())
     j = attach_channels(r, cat).withColumn("slot_start", slot_start_of("ts", minutes))
     checkpoint_root(readings.sparkSession)
-    means = j.groupBy("location_id", "sensor_id", "slot_start").agg(F.avg("value").alias("m"))
-    shared = means.groupBy("location_id", "slot_start").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
-    obs = means.join(shared.select("location_id", "slot_start"), ["location_id", "slot_start"]).checkpoint()
-    sensors = means.select("location_id", "sensor_id").distinct()
-    offsets = sensors.withColumn("offset", F.lit(0.0)).checkpoint()
+    means = j.groupBy(*sensor, "slot_start").agg(F.avg("value").alias("m")).checkpoint()
+    levels = means.groupBy(*room).agg(F.avg("m").alias("level"), F.count(F.lit(1)).alias("k")).where("k >= 2")
+    shared = means.join(levels, room).select(*sensor, "slot_start", "k", (F.col("m") - F.col("level")).alias("gap")) \
+        .checkpoint()
+    # weight: the diagonal of the equations; residual: what the offsets so far leave unexplained.
+    state = shared.groupBy(*sensor).agg(
+        F.count(F.lit(1)).alias("slots"), F.sum(1 - 1 / F.col("k")).alias("weight"), F.sum("gap").alias("residual")) \
+        .withColumn("offset", F.lit(0.0)).withColumn("step", F.col("residual") / F.col("weight")).checkpoint()
+    left = F.max(F.abs(F.col("residual") / F.col("weight")))
+    largest = state.groupBy("location_id").count().agg(F.max("count")).first()[0] or 0
     rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        level = obs.join(offsets, ["location_id", "sensor_id"]).groupBy("location_id", "slot_start").agg(
-            F.avg(F.col("m") - F.col("offset")).alias("level"))
-        raw = obs.join(level, ["location_id", "slot_start"]).groupBy("location_id", "sensor_id").agg(
-            F.avg(F.col("m") - F.col("level")).alias("raw"), F.count(F.lit(1)).alias("slots"))
-        centre = raw.groupBy("location_id").agg(F.avg("raw").alias("_c"))
-        new = sensors.join(raw, ["location_id", "sensor_id"], "left").join(centre, "location_id", "left").select(
-            "location_id", "sensor_id", F.coalesce(F.col("raw") - F.col("_c"), F.lit(0.0)).alias("offset"),
-            F.coalesce("slots", F.lit(0)).alias("slots")).checkpoint()
-        moved = new.join(offsets.select("location_id", "sensor_id", F.col("offset").alias("_old")),
-                         ["location_id", "sensor_id"]).agg(F.max(F.abs(F.col("offset") - F.col("_old")))).first()[0]
-        offsets = new
-        if moved is None or moved <= tolerance:
-            break
-    if "slots" not in offsets.columns:
-        offsets = offsets.withColumn("slots", F.lit(0))
-    return offsets.select("sensor_id", "location_id", "offset", F.col("slots").cast("long").alias("slots"),
-                          F.lit(rounds).alias("rounds"))
+    while (state.agg(left).first()[0] or 0.0) > tolerance:
+        rounds += 1
+        if rounds > 3 * largest + 10:
+            raise RuntimeError(f"sensor offsets did not settle in {rounds - 1} rounds")
+        state = _conjugate_round(state, shared, room, sensor).checkpoint()
+    centre = state.groupBy("location_id").agg(F.avg("offset").alias("centre"))
+    settled = state.join(centre, "location_id").select(*sensor, (F.col("offset") - F.col("centre")).alias("offset"), "slots")
+    return means.select(*sensor).distinct().join(settled, sensor, "left").select(
+        "sensor_id", "location_id", F.coalesce("offset", F.lit(0.0)).alias("offset"),
+        F.coalesce("slots", F.lit(0)).cast("long").alias("slots"), F.lit(rounds).alias("rounds"))
+
+
+def _conjugate_round(state: DataFrame, shared: DataFrame, room: list[str], sensor: list[str]) -> DataFrame:
+    """One step of the conjugate-gradient method, each room with its own step lengths."""
+    moved = shared.select(*sensor, "slot_start").join(state.select(*sensor, "step"), sensor)
+    mean = moved.groupBy(*room).agg(F.avg("step").alias("mean_step"))
+    effect = moved.join(mean, room).groupBy(*sensor).agg(F.sum(F.col("step") - F.col("mean_step")).alias("effect"))
+    s = state.join(effect, sensor)
+    c = F.col
+    sums = s.groupBy("location_id").agg(
+        F.sum(c("residual") * c("residual") / c("weight")).alias("rr"), F.sum(c("step") * c("effect")).alias("se"),
+        F.sum(c("residual") * c("effect") / c("weight")).alias("re"), F.sum(c("effect") * c("effect") / c("weight")).alias("ee"))
+    # A room that has settled has nothing left to divide by and stays as it is.
+    length = F.when((c("rr") > 1e-24) & (c("se") > 0), c("rr") / c("se")).otherwise(0.0)
+    sums = sums.withColumn("length", length).withColumn(
+        "turn", F.when(c("length") > 0, F.greatest(F.lit(0.0), 1 + (c("length") * c("length") * c("ee")
+                                                                 - 2 * c("length") * c("re")) / c("rr"))).otherwise(0.0))
+    residual = c("residual") - c("length") * c("effect")
+    return s.join(sums, "location_id").select(
+        *sensor, "slots", "weight", residual.alias("residual"), (c("offset") + c("length") * c("step")).alias("offset"),
+        (residual / c("weight") + c("turn") * c("step")).alias("step"))
 
 
 def audit_features(audits: DataFrame, readings: DataFrame, channels: DataFrame, minutes: int = 15) -> DataFrame:
@@ -195,7 +218,10 @@ def occupancy_classifier(audits: DataFrame, readings: DataFrame, channels: DataF
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(
         vec.where(F.col("split") == "train"))
     data = scaler.transform(vec).checkpoint()
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(data.where(F.col("split") == "train"))
+    rounds = 500
+    model = LogisticRegression(maxIter=rounds, regParam=0.01).fit(data.where(F.col("split") == "train"))
+    if model.summary.totalIterations >= rounds:
+        raise RuntimeError(f"the classifier did not settle in {rounds} rounds")
     scored = model.transform(data)
     return scored.select("audit_id", "location_id", "slot_start", "occupied",
                          vector_to_array(F.col("probability"))[1].alias("probability"),

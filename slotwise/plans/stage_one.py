@@ -7,7 +7,7 @@ The date filter compares the bare timestamp with literals, so it is pushed into
 the Parquet scan.  The catalog join is a broadcast hash join while the catalog
 is small and a sort-merge join beyond that.  The aggregation is partial before
 its single shuffle.  The calendar grid is generated on the executors and added
-with an anti join on the slot key, so existing rows (also off-grid ones) pass
+with a full join on the slot key, so existing rows (also off-grid ones) pass
 unchanged.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import strip_space
-from slotwise.functions.time import micros_since_epoch
+from slotwise.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, micros_since_epoch
 from slotwise.operators.calendar import add_missing_slots, location_slot_grid
 from slotwise.operators.filters import filter_date_range
 from slotwise.operators.joins import attach_channels
@@ -100,6 +100,35 @@ def slot_report(readings: DataFrame, channels: DataFrame, period: Period, includ
     return fill_gaps(sparse, channels, period, trim_locations)
 
 
+FIGURES = SLOT_COLUMNS[2:]
+
+
+def slot_corrections(readings: DataFrame, channels: DataFrame, period: Period, delay_minutes: int = 10) -> DataFrame:
+    """Slots whose published figures changed through readings that arrived after publication.
+
+    A day is published ``delay_minutes`` after its end, from what has arrived by then.  Each
+    reading counts towards its slot's current figures and, if it was in time, the published
+    ones; both come from one scan and one aggregation with partial sums before its shuffle."""
+    cat = channels.where(F.col("channel_type").isin(TEMPERATURE, PRESENCE))
+    timed = filter_date_range(readings, period.start, period.until, include_end=False)
+    published_at = (F.floor(F.unix_micros("ts") / MICROS_PER_DAY) + 1) * MICROS_PER_DAY + delay_minutes * MICROS_PER_MINUTE
+    in_time = F.coalesce(F.unix_micros("received_at") <= published_at, F.lit(False))
+    editions = F.when(in_time, F.array(F.lit("published"), F.lit("current"))).otherwise(F.array(F.lit("current")))
+    rows = attach_channels(timed.select("sensor_id", "channel_id", "ts", "value", editions.alias("editions")), cat)
+    slotted = assign_slots(rows, period.minutes, origin_micros=micros_since_epoch(period.start)) \
+        .withColumn("edition", F.explode("editions"))
+    figures = fill_defaults(slot_measures(slotted, key=["slot_start", "location_id", "edition"]))
+    both = figures.groupBy("slot_start", "location_id").agg(*[
+        F.max(F.when(F.col("edition") == edition, F.col(name))).alias(f"{edition}_{name}")
+        for edition in ("published", "current") for name in FIGURES])
+    both = both.fillna({f"{edition}_{name}": False if name == "presence" else 0 for edition in ("published", "current")
+                        for name in ("temp_cnt", "presence", "presence_cnt")})
+    same = F.lit(True)
+    for name in FIGURES:
+        same = same & F.col(f"published_{name}").eqNullSafe(F.col(f"current_{name}"))
+    return both.where(~same)
+
+
 def sort_slots(slots: DataFrame, time_col: str = "slot_start") -> DataFrame:
     """Global order by time, then location text."""
     return slots.orderBy(time_col, "location_id")
@@ -142,7 +171,7 @@ def exact_mean_sql(units_sum: str, count: str) -> str:
 
 
 def _sparse_sql(upper: str = "<=", require_both: bool = True, location: str = "c.location_id",
-                types: str = "('temperature', 'presence')") -> str:
+                types: str = "('temperature', 'presence')", minutes: int = 15, arrived: str = "") -> str:
     having = "nt > 0 AND np > 0" if require_both else "nt > 0 OR np > 0"
     pres = ("CASE WHEN psum IS NULL THEN NULL ELSE psum <> 0 END",
             "CASE WHEN isfinite(psum) THEN CAST(trunc(psum) AS BIGINT) END")
@@ -151,11 +180,12 @@ def _sparse_sql(upper: str = "<=", require_both: bool = True, location: str = "c
                 "CASE WHEN np = 0 THEN 0 WHEN isfinite(psum) THEN CAST(trunc(psum) AS BIGINT) END")
     return f"""
 WITH j AS (
-  SELECT to_timestamp(floor(epoch_us(r.ts) / 900000000) * 900) AS slot_start,
+  SELECT to_timestamp(1769990400 + floor((epoch_us(r.ts) / 1000000.0 - 1769990400) / {minutes * 60}) * {minutes * 60})
+           AS slot_start,  -- counted from 2026-02-02 00:00 UTC
          {location} AS location_id, c.channel_type, r.value
   FROM readings r JOIN channels c ON r.sensor_id = c.sensor_id AND r.channel_id = c.channel_id
   WHERE r.ts >= TIMESTAMPTZ '2026-02-02 00:00:00+00' AND r.ts {upper} TIMESTAMPTZ '2026-03-02 00:00:00+00'
-    AND c.channel_type IN {types} AND c.location_id IS NOT NULL
+    AND c.channel_type IN {types} AND c.location_id IS NOT NULL {arrived}
 ), g AS (
   SELECT slot_start, location_id,
          min(value) FILTER (WHERE channel_type = 'temperature') AS tmin,
@@ -175,11 +205,11 @@ FROM g WHERE {having}
 """
 
 
-def _grid_sql(start: str, slots: int, location: str = "location_id") -> str:
+def _grid_sql(start: str, slots: int, location: str = "location_id", minutes: int = 15) -> str:
     return f"""
   SELECT s.slot_start, l.location_id
   FROM (SELECT DISTINCT {location} AS location_id FROM channels) l,
-       (SELECT to_timestamp(epoch(TIMESTAMPTZ '{start} 00:00:00+00') + i * 900) AS slot_start
+       (SELECT to_timestamp(epoch(TIMESTAMPTZ '{start} 00:00:00+00') + i * {minutes * 60}) AS slot_start
         FROM range({slots}) t(i)) s
 """
 
@@ -204,6 +234,8 @@ SPARSE_SLOT_SUMMARY_SQL = _sparse_sql()
 ONE_SIDED_SLOT_SUMMARY_SQL = _sparse_sql(require_both=False)
 # The dense first stage: sparse rows with defaults plus empty grid rows.
 SLOT_REPORT_SQL = _dense_sql(SPARSE_SLOT_SUMMARY_SQL, _grid_sql("2026-02-02", 2688))
+# The dense first stage with 7-minute slots, which do not divide a day.
+SLOT_REPORT_MINUTES_SQL = _dense_sql(_sparse_sql(minutes=7), _grid_sql("2026-02-02", 5760, minutes=7))
 # The dense first stage with a half-open date range.
 SLOT_REPORT_HALF_OPEN_SQL = _dense_sql(_sparse_sql(upper="<"), _grid_sql("2026-02-02", 2688))
 # The dense first stage with catalog locations trimmed.
@@ -249,3 +281,23 @@ SELECT slot_start, location_id, CASE WHEN sum(value) IS NULL THEN NULL ELSE sum(
        CASE WHEN isfinite(sum(value)) THEN CAST(trunc(sum(value)) AS BIGINT) END AS presence_cnt
 FROM j GROUP BY slot_start, location_id
 """
+
+
+def _corrections_sql() -> str:
+    in_time = ("AND epoch_us(r.received_at) <= (floor(epoch_us(r.ts) / 86400000000) + 1) * 86400000000 + 600000000")
+    zero = {"temp_cnt": "0", "presence": "false", "presence_cnt": "0"}
+    value = {(e, n): f"coalesce({e}.{n}, {zero[n]})" if n in zero else f"{e}.{n}"
+             for e in ("published", "current") for n in FIGURES}
+    columns = ", ".join(f"{v} AS {e}_{n}" for (e, n), v in value.items())
+    changed = " OR ".join(f"{value['published', n]} IS DISTINCT FROM {value['current', n]}" for n in FIGURES)
+    return f"""
+WITH published AS ({_sparse_sql("<", arrived=in_time)}), current AS ({_sparse_sql("<")})
+SELECT current.slot_start, current.location_id, {columns}
+FROM current LEFT JOIN published
+  ON published.slot_start = current.slot_start AND published.location_id = current.location_id
+WHERE {changed}
+"""
+
+
+# Slots whose figures changed after each day's publication at 00:10.
+SLOT_CORRECTIONS_SQL = _corrections_sql()

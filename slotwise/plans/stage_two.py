@@ -8,6 +8,8 @@ occupied slots.  The JSON export blanks temperatures that are not above zero.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,17 @@ from slotwise.operators.rollup import assign_buckets, mask_non_positive, rollup_
 from slotwise.period import Period
 from slotwise.plans import stage_one
 from slotwise.schemas import HOURLY_COLUMNS, SLOT_COLUMNS
-from slotwise.sources.json import daily_json_documents
+from slotwise.sources.csv import read_slots_csv, write_slots_csv
+from slotwise.sources.json import daily_json_documents, write_daily_json, write_rollup_json
 
-REQUIRED_SLOT_FIELDS = ("slot_start", "location_id", "temp_cnt", "presence", "presence_cnt")
+REQUIRED_SLOT_FIELDS = ("slot_start", "temp_cnt", "presence", "presence_cnt")
 
 
 def require_fields(slots: DataFrame, fields=REQUIRED_SLOT_FIELDS) -> DataFrame:
-    """Fail the job when a required slot field is missing (strict input)."""
-    out = slots
-    for f in fields:
-        out = out.withColumn(f, F.when(F.col(f).isNull(), F.raise_error(
-            F.lit(f"slot summary row without {f}"))).otherwise(F.col(f)))
-    return out
+    """Fail the job when a required slot field is missing (strict input), used or not."""
+    missing = F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f)) for f in fields])
+    return slots.where(F.when(missing.isNull(), True).otherwise(
+        F.raise_error(F.concat(F.lit("slot summary row without "), missing))))
 
 
 def hourly_rollup(slots: DataFrame, method: str = "mean", minutes: int = 60, origin=None) -> DataFrame:
@@ -84,29 +85,37 @@ def hourly_report(readings: DataFrame, channels: DataFrame, period: Period, meth
     Slot values are already rounded as the slot CSV carries them.  The grid puts
     every catalog location at the first slot of the period, so the earliest slot
     is the period's first midnight; it is passed as the origin instead of being
-    recomputed from the slot report."""
-    slots = stage_one.slot_report(readings, channels, period)
-    return hourly_rollup(slots, method, origin=instant(period.start))
+    recomputed from the slot report.  Empty slots add nothing to an hour, so when hours
+    hold whole slots only the measured slots are rolled up and empty hours are added."""
+    origin = instant(period.start)
+    if 60 % period.minutes:
+        return hourly_rollup(stage_one.slot_report(readings, channels, period), method, origin=origin)
+    measured = hourly_rollup(stage_one.sparse_slot_summary(readings, channels, period), method, origin=origin)
+    hours = Period(period.start, period.until, 60)
+    return stage_one.fill_gaps(measured.withColumnRenamed("hour_start", "slot_start"), channels, hours) \
+        .withColumnRenamed("slot_start", "hour_start")
+
+
+def staged_hourly_export(spark: SparkSession, readings: DataFrame, channels: DataFrame, period: Period,
+                         work_path: str) -> DataFrame:
+    """Run both stages through their files: slot CSV under ``work_path``, then the daily JSON arrays.
+
+    Returns the exported hourly rows.  A missing or blank location is the empty text, as in the files."""
+    slot_path = os.path.join(work_path, "slots")
+    write_slots_csv(stage_one.slot_report(readings, channels, period), slot_path)
+    run_hourly_json_by_day(spark, slot_path, os.path.join(work_path, "hourly"), "csv")
+    return hourly_rollup_json(read_slots_csv(spark, slot_path))
 
 
 def run_hourly_json_by_day(spark: SparkSession, in_path: str, out_path: str, input_format: str = "parquet") -> None:
     """Batch job: hourly rollup written as one JSON array document per day, one file
     per day under ``day=YYYY-MM-DD/``."""
-    from slotwise.sources.csv import read_slots_csv
-    from slotwise.sources.json import write_daily_json
     slots = read_slots_csv(spark, in_path) if input_format == "csv" else spark.read.parquet(in_path)
     write_daily_json(hourly_json_by_day(slots.select(*SLOT_COLUMNS)), out_path)
 
 
-def sort_rollup(hourly: DataFrame) -> DataFrame:
-    """Global order by hour, then location text (typed, not by formatted text)."""
-    return stage_one.sort_slots(hourly, "hour_start")
-
-
 def run_hourly_rollup_json(spark: SparkSession, in_path: str, out_path: str, input_format: str = "csv") -> None:
     """Batch job: slot summary (strict CSV parts or Parquet) to hourly JSON lines."""
-    from slotwise.sources.csv import read_slots_csv
-    from slotwise.sources.json import write_rollup_json
     slots = read_slots_csv(spark, in_path) if input_format == "csv" else spark.read.parquet(in_path)
     write_rollup_json(hourly_rollup_json(slots.select(*SLOT_COLUMNS)), out_path)
 
@@ -144,15 +153,21 @@ HOURLY_ROLLUP_TRIMMED_SQL = _rollup_sql(
 HOURLY_ROLLUP_WEIGHTED_SQL = _rollup_sql("slot_summaries", 60, stage_one.exact_round_sql(
     "sum(" + stage_one.exact_units_sql("temp_avg") + " * temp_cnt)",
     "sum(temp_cnt) FILTER (WHERE temp_avg IS NOT NULL)", half_even=False))
-# Reference SQL for the exported hourly rollup: temperatures not above zero are null.
-HOURLY_ROLLUP_JSON_SQL = f"""
+
+
+def _exported_sql(hourly: str) -> str:
+    return f"""
 SELECT hour_start, location_id,
        CASE WHEN temp_min > 0 AND NOT isnan(temp_min) THEN temp_min END AS temp_min,
        CASE WHEN temp_max > 0 AND NOT isnan(temp_max) THEN temp_max END AS temp_max,
        CASE WHEN temp_avg > 0 AND NOT isnan(temp_avg) THEN temp_avg END AS temp_avg,
        temp_cnt, presence, presence_cnt
-FROM ({HOURLY_ROLLUP_SQL})
+FROM ({hourly})
 """
+
+
+# Reference SQL for the exported hourly rollup: temperatures not above zero are null.
+HOURLY_ROLLUP_JSON_SQL = _exported_sql(HOURLY_ROLLUP_SQL)
 # Reference SQL for the earliest slot of the ``slot_summaries`` view.
 EARLIEST_SLOT_SQL = "SELECT min(slot_start) AS origin FROM slot_summaries"
 # Reference SQL for hourly bucket labels of every slot row.
@@ -178,5 +193,9 @@ SELECT s.day, s.location_id, slot_temp_cnt, hourly_temp_cnt, occupied_slots, hou
        (slot_temp_cnt IS NOT DISTINCT FROM hourly_temp_cnt AND occupied_slots IS NOT DISTINCT FROM hourly_presence_cnt) AS ok
 FROM s LEFT JOIN hh ON s.day = hh.day AND s.location_id = hh.location_id
 """
+# Reference SQL for both stages run through slot files, in which locations are trimmed and never null.
+STAGED_HOURLY_EXPORT_SQL = _exported_sql(_rollup_sql(
+    "(SELECT * REPLACE (coalesce(trim(location_id), '') AS location_id) FROM (" + stage_one.SLOT_REPORT_SQL + "))",
+    60, _mean_sql()))
 # Reference SQL for both stages in one query over ``readings`` and ``channels``.
 HOURLY_REPORT_SQL = _rollup_sql("(" + stage_one.SLOT_REPORT_SQL + ")", 60, _mean_sql())

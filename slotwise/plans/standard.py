@@ -110,6 +110,23 @@ def slot_report_trimmed_locations(spark: SparkSession, tables_dir: str) -> DataF
     return stage_one.slot_report(r, c, REPORTING_PERIOD, trim_locations=True)
 
 
+def slot_report_minutes(spark: SparkSession, tables_dir: str, minutes: int = 7) -> DataFrame:
+    """The first stage with slots that do not divide a day and so run on across midnights."""
+    r, c = _rc(spark, tables_dir)
+    return stage_one.slot_report(r, c, Period(REPORTING_PERIOD.start, REPORTING_PERIOD.until, minutes))
+
+
+def slot_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slots whose figures changed after their day was published, old and new."""
+    return stage_one.slot_corrections(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+def slot_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The slot report's table with the earlier system's exported slots loaded into it."""
+    return incremental.slot_history_load(spark, slot_report_trimmed_locations(spark, tables_dir),
+                                         tables.slot_summaries(spark, tables_dir), new_work_dir(spark, "history"))
+
+
 # --- second stage ---------------------------------------------------------------------------
 
 def earliest_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +185,19 @@ def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_two.hourly_report(r, c, REPORTING_PERIOD)
 
 
+def staged_hourly_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stages as separate jobs that exchange slot files; returns the exported hourly rows."""
+    r, c = _rc(spark, tables_dir)
+    return stage_two.staged_hourly_export(spark, r, c, REPORTING_PERIOD, new_work_dir(spark, "staged"))
+
+
 # --- data quality ---------------------------------------------------------------------------
 
+def conformed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each measurement once, matched to its channel despite spelling; unusable ones with a reason."""
+    return loading.load_conformed_readings(*_rc(spark, tables_dir), new_work_dir(spark, "conformed"))
+
+
 def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reading keys unknown to the catalog, with volume and time span."""
     return diagnostics.orphan_readings(*_rc(spark, tables_dir))
@@ -299,6 +327,11 @@ def week_over_week_temperature(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.week_over_week_temperature(*_rc(spark, tables_dir), REPORTING_PERIOD)
 
 
+def peak_rooms_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most rooms in use at the same time on each day, and when."""
+    return analytics.peak_rooms_in_use(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
 def comfort_band_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occupied slots whose mean temperature lies outside 19-25 degrees."""
     return analytics.comfort_band_violations(tables.slot_summaries(spark, tables_dir))

@@ -1,7 +1,8 @@
 """Positional, headerless CSV: the exchange format between the two stages.
 
 Readings and catalog files are read leniently (a bad field becomes null); slot
-summary files are read strictly (a malformed required field fails the job).
+summary files are read strictly (a malformed field fails the job, whether or not
+its column is used; only the location and the temperatures may be empty).
 Slot summaries are written as eight fields -- slot start as
 ``yyyy-MM-ddTHH:mm:ss``, location, temperature min/max/mean, count, presence and
 presence count -- with nulls as empty fields and double quotes around fields
@@ -64,30 +65,29 @@ def write_slots_csv(slots: DataFrame, path: str, mode: str = "errorifexists", so
         .csv(path))
 
 
-def _strict(text: Column, parsed: Column, field: str, required: bool) -> Column:
-    blank = text.isNull() | (F.trim(text) == "")
-    fail = F.raise_error(F.concat(F.lit(f"malformed slot summary field {field}: "), F.coalesce(text, F.lit("<empty>"))))
-    if required:
-        return F.when(blank | parsed.isNull(), fail).otherwise(parsed)
-    return F.when(blank, F.lit(None)).when(parsed.isNull(), fail).otherwise(parsed)
-
-
 def parse_slot_fields(text_rows: DataFrame) -> DataFrame:
-    """Typed slot rows from eight text fields; blank temperatures are null and any
-    other malformed field raises an error that fails the job."""
-    c = F.col
-    bool_text = F.lower(F.trim(c("presence")))
-    presence = F.when(bool_text == "true", F.lit(True)).when(bool_text == "false", F.lit(False))
-    return text_rows.select(
-        _strict(c("slot_start"), parse_timestamp(c("slot_start")), "slot_start", True).alias("slot_start"),
-        _strict(c("location_id"), c("location_id"), "location_id", True).alias("location_id"),
-        *[_strict(c(n), F.trim(c(n)).try_cast("double"), n, False).alias(n)
-          for n in ("temp_min", "temp_max", "temp_avg")],
-        _strict(c("temp_cnt"), F.trim(c("temp_cnt")).try_cast("long"), "temp_cnt", True).alias("temp_cnt"),
-        _strict(c("presence"), presence, "presence", True).alias("presence"),
-        _strict(c("presence_cnt"), F.trim(c("presence_cnt")).try_cast("long"), "presence_cnt", True)
-        .alias("presence_cnt"),
-    )
+    """Typed slot rows from eight text fields.
+
+    Blank temperatures are null and a blank location is the empty text; anything else that
+    is blank or malformed fails the job.  One filter checks all eight fields of a row, so
+    a column that the job does not use is read and checked all the same."""
+    text = {name: F.trim(name) for name in schemas.SLOT_COLUMNS}
+    flag = F.lower(text["presence"])
+    typed = {
+        "slot_start": parse_timestamp(F.col("slot_start")),
+        "location_id": F.when(text["location_id"] != "", F.col("location_id")).otherwise(""),
+        **{name: text[name].try_cast("double") for name in ("temp_min", "temp_max", "temp_avg")},
+        "temp_cnt": text["temp_cnt"].try_cast("long"),
+        "presence": F.when(flag == "true", True).when(flag == "false", False),
+        "presence_cnt": text["presence_cnt"].try_cast("long"),
+    }
+    optional = ("temp_min", "temp_max", "temp_avg")
+    faults = [F.when(typed[name].isNull() & ((text[name] != "") if name in optional else F.lit(True)),
+                     F.concat(F.lit(f"malformed slot summary field {name}: "), F.coalesce(F.col(name), F.lit("<empty>"))))
+              for name in schemas.SLOT_COLUMNS]
+    fault = F.coalesce(*faults)
+    return text_rows.where(F.when(fault.isNull(), True).otherwise(F.raise_error(fault))).select(
+        *[column.alias(name) for name, column in typed.items()])
 
 
 _TEXT_SLOTS = T.StructType([T.StructField(n, T.StringType()) for n in schemas.SLOT_COLUMNS])
@@ -102,20 +102,3 @@ def read_slots_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST").option("enforceSchema", "true").csv(path))
     return parse_slot_fields(text)
-
-
-def parse_slot_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse in-memory slot CSV lines with the same strict rules as ``read_slots_csv``."""
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "nullValue")}
-    opts["mode"] = "FAILFAST"
-    fields = F.from_csv(F.col(line_col), _TEXT_SLOTS.simpleString(), opts)
-    count = _field_count(F.col(line_col))
-    checked = lines.select(F.when(count != 8, F.raise_error(F.concat(
-        F.lit("slot summary line without eight fields: "), F.col(line_col)))).otherwise(fields).alias("f"))
-    return parse_slot_fields(checked.select("f.*"))
-
-
-def _field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counted."""
-    unquoted = F.regexp_replace(line, '"[^"]*"', "")
-    return F.size(F.split(unquoted, ",", -1))

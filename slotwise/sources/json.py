@@ -31,6 +31,8 @@ def json_struct(time_col: str = "hour_start") -> Column:
     for name, col in JSON_FIELDS:
         src = time_col if col == "hour_start" else col
         c = format_timestamp(src) if col == "hour_start" else F.col(src)
+        if col == "location_id":
+            c = F.coalesce(c, F.lit(""))  # only temperatures are ever left out
         cols.append(c.alias(name))
     return F.struct(*cols)
 

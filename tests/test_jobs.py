@@ -59,6 +59,12 @@ def test_rollup_json_job_reads_strictly_and_omits_non_positive(spark, scratch):
     _write(f"{scratch}/bad/a.csv", "2022-02-14T00:00:00,Kitchen,1.0,2.0,1.5,three,true,1\n")
     with pytest.raises(Exception):
         stage_two.run_hourly_rollup_json(spark, f"{scratch}/bad", f"{scratch}/json-bad")
+    # A fault in a column the rollup does not use, and a field too few or too many.
+    for n, line in enumerate(["2022-02-14T00:00:00,Kitchen,1.0,2.0,1.5,3,true,abc", "2022-02-14T00:00:00,Kitchen,1.0,2.0,1.5,3,true",
+                              "2022-02-14T00:00:00,Kitchen,1.0,2.0,1.5,3,true,1,9"]):
+        _write(f"{scratch}/bad-{n}/a.csv", line + "\n")
+        with pytest.raises(Exception):
+            stage_two.run_hourly_rollup_json(spark, f"{scratch}/bad-{n}", f"{scratch}/json-bad-{n}")
     _write(f"{scratch}/empty/a.csv", "")
     stage_two.run_hourly_rollup_json(spark, f"{scratch}/empty", f"{scratch}/json-empty")
     assert not any(open(p).read().strip() for p in glob.glob(f"{scratch}/json-empty/part-*"))
@@ -164,3 +170,16 @@ def test_command_line_backfill_resumes_to_the_same_table(spark, sf001, scratch):
                                             period, f"{scratch}/bf")
     want = stage_one.slot_report(tables.readings(spark, sf001), tables.channels(spark, sf001), period)
     assert done.exceptAll(want).count() == 0 and want.exceptAll(done).count() == 0
+
+
+def test_stages_chain_with_a_channel_that_has_no_location(spark, scratch):
+    _write(f"{scratch}/in/meta.csv", CATALOG + "Q1,100,temperature,\r\n")
+    _write(f"{scratch}/in/values.csv", READINGS)
+    stage_one.run_slot_report(spark, f"{scratch}/in/values.csv", f"{scratch}/in/meta.csv", f"{scratch}/first",
+                              "2022-02-14", "2022-02-14", 15)
+    stage_two.run_hourly_json_by_day(spark, f"{scratch}/first", f"{scratch}/second", "csv")
+    (part,) = glob.glob(f"{scratch}/second/day=2022-02-14/part-*")
+    with open(part, encoding="utf-8") as f:
+        rows = json.load(f)
+    assert len(rows) == 3 * 24
+    assert [r["locationId"] for r in rows[:3]] == ["", "Kitchen", "Pantry"]

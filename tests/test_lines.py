@@ -8,6 +8,7 @@ import re
 import duckdb
 import pandas as pd
 
+from slotwise.functions.text import casefold
 from slotwise.plans import loading, stage_one
 from slotwise.plans.standard import REPORTING_PERIOD
 from slotwise.sources import tables
@@ -109,3 +110,20 @@ def test_ingest_writes_readings_and_quarantine(spark, odd, scratch):
     assert loaded + quarantined.count() == lines.count()
     assert sum(per_reason.values()) == quarantined.count()
     assert set(quarantined.columns) >= {"file_path", "line_no", "line", "reason"}
+
+
+def test_returns_and_quotes_inside_fields(spark):
+    # Made up for the test: odd line ends and quotes.
+    lines = ["\r\r", "\r", 'S1,a"b,c"d,2026-02-02T00:00:00,1', '"S,1",2,2026-02-02T00:00:00,1\r', '"S""1, x",2,2026-02-02T00:00:00,1']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_path string, line_no long, line string")
+    got = [(r.reason, r.sensor_id) for r in loading.line_verdicts(df).orderBy("line_no").collect()]
+    assert got == [("field_count", None), ("empty", None), ("field_count", None), (None, "S,1"), (None, 'S"1, x')]
+
+
+def test_case_folding_of_every_letter(spark):
+    letters = [chr(i) for i in range(0x20000) if not 0xD800 <= i < 0xE000 and chr(i).casefold() != chr(i)]
+    letters += ["Straße", "STRASSE", "ΟΔΟΣ", "οδος", "οδοσ", "ı", "i"]
+    df = spark.createDataFrame([(i, c, c.casefold()) for i, c in enumerate(letters)], "i long, raw string, folded string")
+    apart = df.where(casefold("raw") != casefold("folded")).select("raw").collect()
+    assert not apart, [hex(ord(r.raw[0])) for r in apart]
+    assert df.where("raw IN ('ı', 'i')").select(casefold("raw")).distinct().count() == 2

@@ -44,6 +44,22 @@ def test_calibration_recovers_known_offsets(spark):
         assert abs(got[s] - off) < 0.01, (s, got[s])
 
 
+def test_calibration_settles_in_a_chain_of_sensors(spark):
+    # Made up for the test: ten thermometers, each compared only with its neighbours.
+    base = dt.datetime(2026, 2, 3, tzinfo=UTC)
+    rows = []
+    for i in range(9):
+        for slot in range(4):
+            t = base + dt.timedelta(minutes=15 * (4 * i + slot))
+            rows += [(f"S{j}", "100", t, 20.0 + slot + j * j / 10, t) for j in (i, i + 1)]
+    readings = spark.createDataFrame(rows, schemas.READINGS)
+    channels = spark.createDataFrame([(f"S{j}", "100", "temperature", "R") for j in range(11)], schemas.CHANNELS)
+    rows = models.sensor_offset_calibration(readings, channels, dt.date(2026, 2, 2), dt.date(2026, 3, 1)).collect()
+    got = {r.sensor_id: r.offset for r in rows}
+    mean = sum(j * j / 10 for j in range(10)) / 10
+    assert all(abs(got[f"S{j}"] - (j * j / 10 - mean)) < 1e-6 for j in range(10)), got
+
+
 def test_clusters_separate_distinct_profiles(spark):
     base = dt.datetime(2026, 2, 3, tzinfo=UTC)
     rows = []
@@ -69,10 +85,18 @@ def test_forecast_probabilities(spark):
     assert out[9].forecast_day == dt.date(2026, 2, 10)
 
 
+def test_all_rooms_share_one_forecast_day(spark):
+    base = dt.datetime(2026, 2, 3, tzinfo=UTC)
+    rows = [(base + dt.timedelta(hours=i), "A", None, None, None, 0, True, 1) for i in range(49)]  # ends at midnight
+    rows += [(base + dt.timedelta(hours=i), "B", None, None, None, 0, True, 1) for i in range(30)]
+    out = models.occupancy_forecast(spark.createDataFrame(rows, schemas.SLOT_SUMMARY))
+    assert {r.forecast_day for r in out.select("forecast_day").distinct().collect()} == {dt.date(2026, 2, 5)}
+
+
 def test_classifier_beats_majority_on_held_out_audits(spark, sf01):
     scored = standard.occupancy_classifier(spark, sf01)
     test = scored.where(F.col("split") == "test")
     n = test.count()
     correct = test.where(F.col("predicted") == F.col("occupied")).count()
     majority = max(test.where("occupied").count(), test.where("NOT occupied").count())
-    assert n > 50 and correct >= majority
+    assert n > 50 and correct > majority
