@@ -8,6 +8,7 @@ a table of weights by offset and byte, and applying it means looking up and addi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +37,15 @@ class Network:
     output: np.ndarray
     bias: np.ndarray
 
-    def responses(self, windows: np.ndarray, where: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Strongest response of each filter in each window, and its position if asked for."""
+    def responses(self, windows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Strongest response of each filter in each window, and its position."""
         strongest, places = [], []
         for table in self.filters:
             size = windows.shape[1] - len(table) + 1
             total = table[0][windows[:, :size]]
             for i in range(1, len(table)):
                 total += table[i][windows[:, i:i + size]]
-            if where:
-                places.append(total.argmax(axis=1))
+            places.append(total.argmax(axis=1))
             strongest.append(total.max(axis=1))
         return np.maximum(np.concatenate(strongest, axis=1) + self.offsets, 0), places
 
@@ -54,12 +54,36 @@ class Network:
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
+    @cached_property
+    def pair_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights by pair of bytes: of each filter's first two bytes, and of those that follow.
+
+        The response of every filter is then one sum of two rows, whatever its width."""
+        first = np.concatenate([table[0][:, None] + table[1] for table in self.filters], axis=2)
+        none = np.zeros((1, FILTERS), np.float32)
+        rest = np.concatenate([(table[2] if len(table) > 2 else none)[:, None] + (table[3] if len(table) > 3 else none)
+                               + np.zeros((256, 256, 1), np.float32) for table in self.filters], axis=2)
+        return first.reshape(65536, -1), rest.reshape(65536, -1)
+
+    def quick_responses(self, windows: np.ndarray) -> np.ndarray:
+        """The strongest responses without their positions, looked up by pairs of bytes."""
+        first, rest = self.pair_tables
+        data = np.pad(windows, ((0, 0), (0, 1))).T.astype(np.intp)
+        pairs = data[:-1] * 256 + data[1:]
+        total = first.take(pairs[:-2], axis=0)
+        total += rest.take(pairs[2:], axis=0)
+        strongest = total[:-1].max(axis=0)
+        # The last places have room for the narrower filters only.
+        np.maximum(strongest[:, :2 * FILTERS], total[-1, :, :2 * FILTERS], out=strongest[:, :2 * FILTERS])
+        np.maximum(strongest[:, :FILTERS], first.take(pairs[-2], axis=0)[:, :FILTERS], out=strongest[:, :FILTERS])
+        return np.maximum(strongest + self.offsets, 0)
+
     def predict(self, texts: list[bytes]) -> np.ndarray:
         """Probability of each language for whole texts: the mean over their windows, by length."""
         counts = np.array([max(1, -(-len(x) // WINDOW)) for x in texts])
         data = b"".join(x.ljust(n * WINDOW, b"\0") for x, n in zip(texts, counts.tolist(), strict=True))
         windows = np.frombuffer(data, np.uint8).reshape(-1, WINDOW)
-        found = np.concatenate([self.probabilities(self.responses(windows[i:i + 64])[0])
+        found = np.concatenate([self.probabilities(self.quick_responses(windows[i:i + 64]))
                                 for i in range(0, len(windows), 64)])
         weights = np.full(len(windows), WINDOW, np.float32)
         last = np.cumsum(counts) - 1
@@ -87,7 +111,7 @@ def fit(passages: list[bytes], labels: list[str], epochs: int = 10, rate: float
     for _ in range(epochs):
         for some in np.array_split(random.permutation(len(windows)), max(1, len(windows) // 64)):
             x, step = windows[some], step + 1
-            hidden, places = net.responses(x, where=True)
+            hidden, places = net.responses(x)
             error = net.probabilities(hidden)
             error[np.arange(len(some)), truth[some]] -= 1
             error *= (share[truth[some]] / len(some))[:, None].astype(np.float32)

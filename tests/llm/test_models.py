@@ -30,6 +30,13 @@ def test_language_of_held_out_texts(spark, docs, no_docs):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_lookup_by_pairs_gives_the_same_responses():
+    network = language.fit([b"the cat", b"der Hund"] * 8, ["en", "de"] * 8, epochs=1)
+    windows = np.random.default_rng(1).integers(0, 256, (40, language.WINDOW)).astype(np.uint8)
+    network.offsets += 5  # so that no response is cut off at zero
+    assert np.allclose(network.quick_responses(windows), network.responses(windows)[0], atol=1e-5)
+
+
 def test_licences_are_found_in_place(spark, docs, no_docs):
     mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 100)
     texts = {1: "Some words here.\nReleased under the MIT License.\nMore words follow.", 2: "Nothing to see under the License of kings.",
