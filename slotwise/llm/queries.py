@@ -24,7 +24,7 @@ from slotwise.llm import (
     token_counts,
     token_files,
 )
-from slotwise.llm.frames import hash_remainder, map_texts
+from slotwise.llm.frames import hash_remainder
 from slotwise.session import new_work_dir
 from slotwise.sources.tables import read_table
 
