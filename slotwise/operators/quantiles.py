@@ -64,7 +64,12 @@ def exact_percentiles(values: DataFrame, group: list[str], value: str, quantiles
         .join(below, gq, "left").fillna(0, ["_below"])
     w1 = Window.partitionBy(*gq).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
     per_bucket = per_bucket.withColumn("cum_b", F.col("_below") + F.sum("bc").over(w1))
-    first_hit = per_bucket.where(F.col("cum_b") >= F.col("k")).groupBy(*gq).agg(F.min("b").alias("b"))
+    # The sketch's error bound puts the rank inside the bracket; a miss must not pass for an answer.
+    first_hit = per_bucket.groupBy(*gq).agg(
+        F.min(F.when(F.col("cum_b") >= F.col("k"), F.col("b"))).alias("b"),
+        (F.max("_below") >= F.max(F.greatest("k", F.lit(1)))).alias("passed"))
+    first_hit = first_hit.select(*gq, F.when(F.col("b").isNull() | F.col("passed"), F.raise_error(
+        F.lit("percentile outside its bracket: raise accuracy or margin")).cast("int")).otherwise(F.col("b")).alias("b"))
     target = first_hit.join(per_bucket.select(*gq, "b", (F.col("cum_b") - F.col("bc")).alias("before")), gq + ["b"])
     in_bucket = cand.join(target, gq + ["b"])
     w2 = Window.partitionBy(*gq).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)

@@ -142,10 +142,14 @@ def temperature_anomalies(slots: DataFrame, threshold: float = 3.0) -> DataFrame
 
 
 def hourly_location_rank(slots: DataFrame) -> DataFrame:
-    """Dense rank of locations by hourly mean temperature within each hour."""
-    h = hourly_rollup(slots).where(F.col("temp_avg").isNotNull())
+    """Dense rank of locations by hourly mean temperature within each hour.
+
+    Only an hour's distinct averages are ranked in one task; with two decimals there are few,
+    however many locations share them."""
+    h = hourly_rollup(slots).where(F.col("temp_avg").isNotNull()).select("hour_start", "location_id", "temp_avg")
     w = Window.partitionBy("hour_start").orderBy(F.col("temp_avg").desc())
-    return h.select("hour_start", "location_id", "temp_avg", F.dense_rank().over(w).alias("rank"))
+    ranks = h.select("hour_start", "temp_avg").distinct().withColumn("rank", F.dense_rank().over(w))
+    return h.join(ranks, ["hour_start", "temp_avg"]).select("hour_start", "location_id", "temp_avg", "rank")
 
 
 def rolling_temperature_mean(slots: DataFrame) -> DataFrame:

@@ -181,9 +181,10 @@ def sensor_reading_volume(readings: DataFrame, period: Period) -> DataFrame:
     r = filter_date_range(readings, period.start, period.until, include_end=False).withColumn("day", day_of("ts"))
     per = r.groupBy("sensor_id", "day").agg(F.count(F.lit(1)).alias("readings"),
                                             F.count_distinct("channel_id").alias("channels"))
-    # the day's total over the per-sensor rows of that day (one row per sensor)
-    day_total = F.sum("readings").over(Window.partitionBy("day"))
-    return per.select("sensor_id", "day", "readings", (F.col("readings") / day_total).alias("share"), "channels")
+    # One row per day, joined back: a window would bring all sensors of a day into one task.
+    totals = r.groupBy("day").agg(F.count(F.lit(1)).alias("day_total"))
+    return per.join(totals, "day").select("sensor_id", "day", "readings",
+                                          (F.col("readings") / F.col("day_total")).alias("share"), "channels")
 
 
 def slot_summary_validation(slots: DataFrame, minutes: int = 15) -> DataFrame:

@@ -111,7 +111,7 @@ def run_hourly_json_by_day(spark: SparkSession, in_path: str, out_path: str, inp
     """Batch job: hourly rollup written as one JSON array document per day, one file
     per day under ``day=YYYY-MM-DD/``."""
     slots = read_slots_csv(spark, in_path) if input_format == "csv" else spark.read.parquet(in_path)
-    write_daily_json(hourly_json_by_day(slots.select(*SLOT_COLUMNS)), out_path)
+    write_daily_json(mask_non_positive(hourly_rollup(slots.select(*SLOT_COLUMNS))), out_path)
 
 
 def run_hourly_rollup_json(spark: SparkSession, in_path: str, out_path: str, input_format: str = "csv") -> None:

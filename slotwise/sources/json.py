@@ -8,7 +8,7 @@ and ``presenceCnt``.  Timestamps are ``yyyy-MM-ddTHH:mm:ss`` text and absent
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.time import day_of, format_timestamp
@@ -56,6 +56,13 @@ def daily_json_documents(rows: DataFrame, time_col: str = "hour_start") -> DataF
                                         {"ignoreNullFields": "true"}).alias("json"))
 
 
-def write_daily_json(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write each day's document to its own file, under ``day=YYYY-MM-DD/``."""
-    documents.repartition("day").write.mode(mode).partitionBy("day").text(path)
+def write_daily_json(rows: DataFrame, path: str, mode: str = "errorifexists", time_col: str = "hour_start") -> None:
+    """Write each UTC day's rows as one JSON array to a file of its own, under ``day=YYYY-MM-DD/``.
+
+    The file has one line per object, so its writer never holds a whole day."""
+    in_order = Window.partitionBy("day").orderBy(time_col, "location_id")
+    opening = F.when(F.row_number().over(in_order) == 1, "[").otherwise("")
+    closing = F.when(F.lead(F.lit(1)).over(in_order).isNull(), "]").otherwise(",")
+    lines = rows.withColumn("day", day_of(time_col)).select(
+        "day", F.concat(opening, F.to_json(json_struct(time_col), {"ignoreNullFields": "true"}), closing).alias("line"))
+    lines.write.mode(mode).partitionBy("day").text(path)
