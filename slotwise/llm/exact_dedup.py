@@ -52,7 +52,7 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         digit = _prefix(width)
         groups = written(live.groupBy(digit.alias("digit")).agg(
             F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("keep")), "equal-texts")
-        ended = (F.col("group_size") == 1) | (F.char_length("text") <= width)
+        ended = (F.col("group_size") == 1) | (F.char_length("text") < width)
         split = written(
             live.withColumn("digit", digit).join(groups.hint("merge"), "digit")
             .select("document", "id", "row", "group_size", "keep",

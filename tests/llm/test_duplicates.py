@@ -28,6 +28,15 @@ def test_equal_texts_form_groups(spark, docs):
     assert sorted(r.document.doc_id for r in rows if r.kept) == sorted(max(g) for g in groups.values())
 
 
+@pytest.mark.parametrize("length", [64, 1024, 16384])
+def test_a_text_differs_from_longer_ones_that_begin_with_it(spark, length):
+    short = "s" * length
+    rows = exact_dedup.equal_text_groups(spark.createDataFrame(
+        [(1, short), (2, short + "x"), (3, short + "y"), (4, short.upper() + "X")], "doc_id long, text string")).collect()
+    assert {r.document.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows} == {
+        1: (1, 1, True), 2: (4, 2, False), 3: (3, 1, True), 4: (4, 2, True)}
+
+
 def test_equal_texts_without_rows_or_ids(spark, no_docs):
     assert exact_dedup.equal_text_groups(no_docs).count() == 0
     rows = exact_dedup.equal_text_groups(spark.createDataFrame([(None, "a"), (None, "A"), (3, "a")], "doc_id long, text string")).collect()
