@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -40,48 +40,96 @@ PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + string.punctuation.enc
 
 class Scanner:
     def __init__(self, templates: list[tuple[str, str]], similarity: float):
-        texts = [(name, _words(text.encode())) for name, text in templates]
+        texts = sorted(((name, [w for w in _words(text.encode()) if w not in (SENTENCE, LINE)]) for name, text in templates),
+                       key=lambda x: len(x[1]))
         self.similarity = similarity
-        self.words = {w: i + 1 for i, w in enumerate(sorted({w for _, x in texts for w in x} - {SENTENCE, LINE}))}
+        #: Even the smallest passage that can match has this share of a template's pairs, all in common.
+        self.least = similarity / (2 - similarity)
+        self.words = {w: i + 1 for i, w in enumerate(sorted({w for _, x in texts for w in x}))}
         self.words |= {SENTENCE: -1, LINE: -2}
         self.span = len(self.words) + 1
-        self.templates = []
-        for name, words in texts:
-            pairs = self._pairs(np.array([n for w in words if (n := self.words[w]) > 0]))
-            self.templates.append((name, len(pairs), Counter(pairs.tolist())))
-        self.known = np.zeros(self.span ** 2, bool)
-        self.known[[pair for *_, pairs in self.templates for pair in pairs]] = True
+        numbers = [np.array([self.words[w] for w in words]) for _, words in texts]
+        pairs = [np.unique(self._pairs(x), return_counts=True) for x in numbers]
+        self.known = np.unique(np.concatenate([x for x, _ in pairs]))
+        self.names = [name for name, _ in texts]
+        self.sizes = np.array([len(x) - 1 for x in numbers])
+        self.starts = np.cumsum([0, *(len(x) for x, _ in pairs)])
+        self.pairs = np.searchsorted(self.known, np.concatenate([x for x, _ in pairs]))
+        self.counts = np.concatenate([x for _, x in pairs])
 
     def _pairs(self, numbers: np.ndarray) -> np.ndarray:
         return numbers[:-1] * self.span + numbers[1:]
 
     def scan(self, text: bytes) -> list[dict]:
-        """Matches of sentences, lines, paragraphs and the whole text, each passage's best first."""
+        """The passages most similar to templates, best first.
+
+        Of passages in the same place, which share more than half of the longer one, only the best counts."""
         numbers = np.fromiter(map(self.words.get, _words(text), repeat(0)), np.int64)
         marks = np.flatnonzero(numbers < 0)
-        kinds, ends = numbers[marks], marks - np.arange(len(marks))
+        ends = marks - np.arange(len(marks))
         numbers = numbers[numbers >= 0]
         if len(numbers) < 2:
             return []
         pairs = self._pairs(numbers)
-        hits = np.append(0, np.cumsum(self.known[pairs]))
-        lines = ends[kinds == -2]
-        blank = lines[1:][np.diff(lines) == 0]
-        spans = np.concatenate([np.stack([b[:-1], b[1:]]) for x in (ends, lines, blank, [])
-                                for b in [np.array([0, *x, len(numbers)], np.int64)]], axis=1)
-        # Even the smallest template that size allows needs so many pairs in common.
-        sizes = spans[1] - spans[0] - 1
-        spans = spans[:, sizes > 0]
-        sizes = spans[1] - spans[0] - 1
-        least = self.similarity / (2 - self.similarity)
-        likely = hits[spans[1] - 1] - hits[spans[0]] >= least * sizes
-        found = []
-        for a, b in np.unique(spans[:, likely], axis=1).T.tolist():
-            size, own = b - a - 1, Counter(pairs[a:b - 1].tolist())
-            found += [{"license": name, "similarity": dice, "first_word": a, "words": b - a}
-                      for name, n, template in self.templates if least * size <= n <= size / least
-                      and (dice := 2 * (own & template).total() / (size + n)) >= self.similarity]
-        return sorted(found, key=lambda x: (-x["similarity"], x["first_word"], x["license"], x["words"]))
+        at = np.minimum(np.searchsorted(self.known, pairs), len(self.known) - 1)
+        places = np.flatnonzero(self.known[at] == pairs)
+        own = at[places]
+        # Templates of which the whole text has too little need no search.
+        fits = int(np.searchsorted(self.sizes, min(len(pairs), len(places)) / self.least, "right"))
+        if not fits:
+            return []
+        flat = slice(0, self.starts[fits])
+        common = np.minimum(np.bincount(own, minlength=len(self.known))[self.pairs[flat]], self.counts[flat])
+        enough = np.add.reduceat(common, self.starts[:fits]) >= self.least * self.sizes[:fits] - 1e-9
+        bounds = np.unique([0, *ends.tolist(), len(numbers)])
+        found = [{"license": self.names[k], "similarity": dice, "first_word": a, "words": b - a}
+                 for k in np.flatnonzero(enough).tolist() for dice, a, b in self._passages(k, numbers, places, own, bounds)]
+        found.sort(key=lambda x: (-x["similarity"], x["first_word"], x["license"], x["words"]))
+        a, n = (np.array([x[name] for x in found], np.int64) for name in ("first_word", "words"))
+        best, left = [], np.ones(len(found), bool)
+        for i in range(len(found)):
+            if left[i]:
+                best.append(found[i])
+                shared = np.minimum(a + n, a[i] + n[i]) - np.maximum(a, a[i])
+                left &= 2 * shared <= np.maximum(n, n[i])
+        return best
+
+    def _passages(self, k: int, numbers: np.ndarray, places: np.ndarray, own: np.ndarray,
+                  bounds: np.ndarray) -> Iterator[tuple[float, int, int]]:
+        """Passages similar to template ``k`` that do not overlap, each the best of those around it.
+
+        A pair counts in a passage unless the passage already had it as often as the template.  So
+        for each pair the place of its last occurrence but so many tells from which starts it counts."""
+        size, flat = int(self.sizes[k]), slice(self.starts[k], self.starts[k + 1])
+        times = np.zeros(len(self.known), np.int64)
+        times[self.pairs[flat]] = self.counts[flat]
+        inside = times[own] > 0
+        places, own = places[inside], own[inside]
+        order = np.argsort(own, kind="stable")
+        earlier = np.arange(len(own)) - times[own[order]]
+        repeated = (earlier >= 0) & (own[order[earlier]] == own[order])
+        before = np.full(len(own), -1)
+        before[order[repeated]] = places[order[earlier[repeated]]]
+        shortest, longest = int(np.ceil(self.least * size - 1e-9)), int(size / self.least + 1e-9)
+        low, high = np.searchsorted(places, bounds), np.searchsorted(places, bounds + longest)
+        first, last = np.searchsorted(bounds, bounds + 1 + shortest), np.searchsorted(bounds, bounds + 1 + longest, "right")
+        spans = []
+        for i in np.flatnonzero((high - low >= shortest) & (last > first)).tolist():
+            a, b = bounds[i], bounds[first[i]:last[i]]
+            some = slice(low[i], high[i])
+            dice = 2 * np.searchsorted(places[some][before[some] < a], b - 1) / (size + b - a - 1)
+            close = dice >= self.similarity
+            if close.any():
+                spans.append(np.stack([dice[close], np.full(close.sum(), a), b[close]]))
+        if not spans:
+            return
+        dice, a, b = np.concatenate(spans, axis=1)
+        order = np.lexsort((b - a, a, -dice))
+        dice, a, b = dice[order], a[order], b[order]
+        while len(dice):
+            yield float(dice[0]), int(a[0]), int(b[0])
+            apart = (b <= a[0]) | (a >= b[0])
+            dice, a, b = dice[apart], a[apart], b[apart]
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -93,10 +141,11 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ``matches``) of every row: licence statements in its text, most similar first.
 
-    Texts are compared in lower case (A-Z) without ASCII punctuation.  Sentences, lines,
-    paragraphs and the whole text are each compared with the templates of a size from which the
-    similarity can be reached.  A match has the licence, the similarity, and the place of the
-    passage in words.  Null and empty texts have no matches.
+    Texts are compared in lower case (A-Z) without ASCII punctuation.  Every passage that begins
+    and ends with a sentence or a line is compared with the templates of a size from which the
+    similarity can be reached, so statements may run over lines and sentences.  A match has the
+    licence, the similarity, and the place of the passage in words.  Null and empty texts have no
+    matches.
     """
     scanner = Scanner(templates or TEMPLATES, similarity)
     kind = pa.list_(pa.struct({"license": pa.string(), "similarity": pa.float64(), "first_word": pa.int64(), "words": pa.int64()}))

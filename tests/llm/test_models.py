@@ -49,6 +49,12 @@ def test_licences_are_found_in_place(spark, docs, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_statements_that_run_over_lines():
+    text = "Some words come first. This work is licensed under a Creative Commons\nAttribution 4.0 International License. Others\nfollow it here."
+    found = licenses.Scanner(licenses.TEMPLATES, licenses.SIMILARITY).scan(text.encode())
+    assert (found[0]["license"], found[0]["similarity"], found[0]["first_word"]) == ("CC-BY-4.0", 1, 4)
+
+
 def test_nearest_neighbours_recall(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(20, 32))
