@@ -18,8 +18,11 @@ from slotwise.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter.
 
-    The network learns from the labelled documents among ``docs``; without any, nothing is known."""
-    return docs.filter(language.language_of(language.train(docs), docs["text"]) != language.UNDETERMINED)
+    The network learns from the labelled documents among ``docs``; without any, a letter is enough."""
+    network = language.train(docs)
+    if network is None:
+        return docs.filter(language.has_letter(docs["text"]))
+    return docs.filter(language.language_of(network, docs["text"]) != language.UNDETERMINED)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

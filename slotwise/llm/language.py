@@ -176,3 +176,12 @@ def language_of(network: Network | None, text: Column) -> Column:
         return pa.array(_classify(network, [x or b"" for x in texts.cast(pa.large_binary()).to_pylist()])[0], pa.string())
 
     return predict(text)
+
+
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; null has none."""
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([LETTER.search(x or "") is not None for x in texts.to_pylist()], pa.bool_())
+
+    return found(text)

@@ -2,6 +2,7 @@ import os
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise.llm import queries
 
@@ -21,6 +22,12 @@ def test_stages_filter_and_the_last_encodes(spark, docs):
     assert all(r.ids for r in docs.collect())
 
 
+def test_documents_without_language_labels_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "").collect()
+    assert {r.doc_id for r in kept} == {r.doc_id for r in docs.collect()} - {2, 3, 4, 20, 21}
+
+
 def test_stages_take_empty_tables(spark, no_docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "").count() == 0
