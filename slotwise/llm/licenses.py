@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import cache
 from itertools import repeat
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +14,68 @@ from pyspark.sql import DataFrame
 
 from slotwise.llm.frames import map_texts
 
+#: Names of the GNU licences by version.
+GNU = [("GPL", "General Public License", ("1", "2", "3")), ("LGPL", "Library General Public License", ("2",)),
+       ("LGPL", "Lesser General Public License", ("2.1", "3")), ("AGPL", "Affero General Public License", ("3",))]
+#: Names of the Creative Commons licences, and what their versions are called.
+COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+           "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+           "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+EDITIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 #: Standard statements by SPDX identifier; a licence may have several.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. This software is distributed without any warranty."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"CC-{short}-{version}", text) for short, name in COMMONS.items() for version, edition in EDITIONS.items() for text in (
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {edition} License.")),
+    *((f"{short}-{version if '.' in version else version + '.0'}", text) for short, name, versions in GNU for version in versions for text in (
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} version {version} as published by the Free Software Foundation.")),
 ]
+#: Words that tell versions and variants apart.  A notice, a template of at most so many words, is only
+#: found where the passage has the same ones, if it has any; longer texts mention other licences and number their sections.
+VARIANTS = frozenset(b"1 2 3 4 5 v1 v2 v3 affero lesser library nc sa nd noncommercial commercial sharealike alike "
+                     b"noderivatives noderivs derivatives derivative".split())
+NOTICE = 120
 #: Dice similarity from which a passage counts as a statement of the licence.
 SIMILARITY = 0.8
 #: Words that stand for the ends of sentences and of lines.
 SENTENCE, LINE = b"\x01", b"\x02"
 PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + string.punctuation.encode(),
                         string.ascii_lowercase.encode() + b" " * len(string.punctuation))
+#: What the Affero licence says where the GPL has its section 13.
+REMOTE_USE = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge, through some standard or customary means of facilitating copying of software.
+"""
+#: The clause that the original BSD licence has before its last one.
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization.
+4. Neither the name"""
+
+
+@cache
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences by SPDX identifier.  AGPL-3.0 and BSD-4-Clause are put together from their
+    relatives, close enough to be told apart from them."""
+    texts = {path.stem: path.read_text() for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
+    before, rest = texts["GPL-3.0"].split("13. Use with the GNU Affero General Public License.")
+    rest = rest[rest.index("14. Revised Versions"):]
+    for name in ("GNU General Public License", "GNU GENERAL PUBLIC LICENSE", "GNU\nGeneral Public License"):
+        before, rest = (x.replace(name, "GNU Affero General Public License") for x in (before, rest))
+    texts["AGPL-3.0"] = before + REMOTE_USE + rest
+    texts["BSD-4-Clause"] = texts["BSD-3-Clause"].replace("3. Neither the name", ADVERTISING)
+    return list(texts.items())
 
 
 class Scanner:
@@ -45,13 +85,15 @@ class Scanner:
         self.similarity = similarity
         #: Even the smallest passage that can match has this share of a template's pairs, all in common.
         self.least = similarity / (2 - similarity)
-        self.words = {w: i + 1 for i, w in enumerate(sorted({w for _, x in texts for w in x}))}
+        self.words = {w: i + 1 for i, w in enumerate(sorted({w for _, x in texts for w in x} | VARIANTS))}
+        self.variants = np.array(sorted(self.words[w] for w in VARIANTS))
         self.words |= {SENTENCE: -1, LINE: -2}
         self.span = len(self.words) + 1
         numbers = [np.array([self.words[w] for w in words]) for _, words in texts]
         pairs = [np.unique(self._pairs(x), return_counts=True) for x in numbers]
         self.known = np.unique(np.concatenate([x for x, _ in pairs]))
         self.names = [name for name, _ in texts]
+        self.marks = [len(x) <= NOTICE and self._marks(x) for x in numbers]
         self.sizes = np.array([len(x) - 1 for x in numbers])
         self.starts = np.cumsum([0, *(len(x) for x, _ in pairs)])
         self.pairs = np.searchsorted(self.known, np.concatenate([x for x, _ in pairs]))
@@ -60,6 +102,9 @@ class Scanner:
     def _pairs(self, numbers: np.ndarray) -> np.ndarray:
         return numbers[:-1] * self.span + numbers[1:]
 
+    def _marks(self, numbers: np.ndarray) -> frozenset[int]:
+        return frozenset(numbers[np.isin(numbers, self.variants)].tolist())
+
     def scan(self, text: bytes) -> list[dict]:
         """The passages most similar to templates, best first.
 
@@ -124,6 +169,9 @@ class Scanner:
         if not spans:
             return
         dice, a, b = np.concatenate(spans, axis=1)
+        if self.marks[k]:
+            same = [self._marks(numbers[x:y]) == self.marks[k] for x, y in zip(a.astype(int).tolist(), b.astype(int).tolist(), strict=True)]
+            dice, a, b = dice[same], a[same], b[same]
         order = np.lexsort((b - a, a, -dice))
         dice, a, b = dice[order], a[order], b[order]
         while len(dice):
@@ -147,7 +195,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     licence, the similarity, and the place of the passage in words.  Null and empty texts have no
     matches.
     """
-    scanner = Scanner(templates or TEMPLATES, similarity)
+    scanner = Scanner(templates or TEMPLATES + full_texts(), similarity)
     kind = pa.list_(pa.struct({"license": pa.string(), "similarity": pa.float64(), "first_word": pa.int64(), "words": pa.int64()}))
     return map_texts(docs, id_col, text_col,
                      "matches array<struct<license string, similarity double, first_word long, words long>>",

@@ -55,6 +55,28 @@ def test_statements_that_run_over_lines():
     assert (found[0]["license"], found[0]["similarity"], found[0]["first_word"]) == ("CC-BY-4.0", 1, 4)
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+     "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL-2.0"),
+    ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published "
+     "by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    ("Licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("Licensed under the GNU General Public License, version 4.", None),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("Some words come first. This work is licensed under a Creative Commons\nAttribution 4.0 International License. Others\nfollow it here.", "CC-BY-4.0")])
+def test_versions_variants_and_wrapped_statements(text, expected):
+    found = licenses.Scanner(licenses.TEMPLATES + licenses.full_texts(), licenses.SIMILARITY).scan(text.encode())
+    assert [x["license"] for x in found] == ([expected] if expected else [])
+
+
+def test_whole_licences_are_told_apart():
+    scanner = licenses.Scanner(licenses.TEMPLATES + licenses.full_texts(), licenses.SIMILARITY)
+    for name, text in licenses.full_texts():
+        found = scanner.scan(f"Some words come first.\n\n{text}\n\nOthers follow.".encode())
+        assert name in {x["license"] for x in found if x["words"] > 0.9 * len(text.split())}, name
+        assert found[0]["license"] == name
+
+
 def test_nearest_neighbours_recall(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(20, 32))
