@@ -31,10 +31,15 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    dropped = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Ids may repeat or be null, so a document is known by its id and its text, which the stage
+    before left only once.  Null ids come last."""
+    key = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"),
+                   F.sha2(F.coalesce(docs["text"], F.lit("")), 256).alias("digest"))
+    groups = simhash.near_duplicate_groups(docs.select(key.alias("key"), "text"), id_col="key")
+    dropped = groups.filter("key <> component_id").select("key")
+    return docs.join(dropped, key == dropped["key"], "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

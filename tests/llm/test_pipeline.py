@@ -28,6 +28,14 @@ def test_documents_without_language_labels_stay(spark, docs):
     assert {r.doc_id for r in kept} == {r.doc_id for r in docs.collect()} - {2, 3, 4, 20, 21}
 
 
+def test_one_of_each_group_of_near_duplicates_stays_whatever_the_ids(spark):
+    rows = [(1, "one two three four"), (7, "one  two three four"), (7, "a text that has no copy"), (9, "nine ten eleven"),
+            (9, "nine  ten eleven"), (None, "no id here"), (None, "no  id here"), (None, "five six seven"), (3, "five  six seven")]
+    kept = corpus_pipeline.distinct_content(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in kept) == [
+        (0, "no id here"), (1, "one two three four"), (3, "five six seven"), (7, "a text that has no copy"), (9, "nine ten eleven")]
+
+
 def test_stages_take_empty_tables(spark, no_docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "").count() == 0
