@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm import (
+    alignment,
     byte_bpe,
+    centroids,
     exact_dedup,
     language,
     licenses,
     mixing,
     nearest,
     pitman_yor,
+    repeated_lines,
     simhash,
     token_counts,
     token_files,
@@ -110,3 +113,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and its group of near-duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 40 clusters, and how tight these are."""
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because others share them, and a digest of what stays."""
+    return repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document, and how common the links are."""
+    aligned = alignment.align(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.link_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
