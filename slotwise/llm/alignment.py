@@ -9,54 +9,85 @@ in a few steps, however long the groups are.
 
 from __future__ import annotations
 
+import base64
 import re
+from array import array
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
-from slotwise.llm.byte_bpe import codec
-from slotwise.llm.frames import Memo, map_texts, written
+from slotwise.llm.frames import map_texts, written
 
 #: Stands for a space in pieces.
 MARK = "▁"
-#: Encoded words that a worker keeps of late; twice as many fit in its memory.
-REMEMBERED = 400_000
+#: Splits texts into words for the byte-level vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Encoded words that a worker keeps of late.
+REMEMBERED = 200_000
 #: What may follow a token in the text of a group.
 AFTER = (",", "|", ";", "")
 
 
+class ByteTokens:
+    """A byte-level vocabulary and the lengths of its tokens."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.encoding = Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Identifiers of all texts in a row, and the number of identifiers of each text."""
+        made = [self.encoding.encode_to_numpy(x) for x in texts]
+        return np.concatenate(made).astype(np.int32), np.array(list(map(len, made)))
+
+
 class Pieces:
     """A SentencePiece model and the bytes that its pieces stand for."""
 
     def __init__(self, path: str):
         self.model = SentencePieceProcessor(model_file=path)
         names = self.model.id_to_piece(list(range(self.model.get_piece_size())))
-        self.letters = [bytes([int(x[3:5], 16)]) if self.model.is_byte(i) else x.replace(MARK, " ").encode()
-                        for i, x in enumerate(names)]
-        self.lengths = np.array([len(x) for x in self.letters], np.int64)
+        letters = [bytes([int(x[3:5], 16)]) if self.model.is_byte(i) else x.replace(MARK, " ").encode() for i, x in enumerate(names)]
+        self.lengths = np.array(list(map(len, letters)), np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer(b"".join(letters), np.uint8)
         # If spaces only ever begin a piece, words can't influence one another.
-        self.by_word = not any(MARK in x.lstrip(MARK) for x in names)
-        self.words = Memo(self._encode_word, REMEMBERED)
-
-    def _encode_word(self, word: str) -> tuple[bytes, bytes]:
-        # The model adds the space before a text, but not to an empty one.
-        ids = self.model.encode(word[1:]) or [self.model.piece_to_id(MARK)]
-        return np.array(ids, "<i4").tobytes(), b"".join([self.letters[i] for i in ids])
+        self.word = re.compile("(?s:.+)" if any(MARK in x.lstrip(MARK) for x in names) else " +[^ ]*")
+        # The model adds no space to an empty text.
+        self.space = [self.model.piece_to_id(MARK)]
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As for ``ByteTokens``.  Texts come with the space before them that the model adds itself."""
+        split = list(map(self.word.findall, texts))
+        words = list(chain.from_iterable(split))
+        new = [x for x in set(words) if x not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, list(set(words))
+        for word, ids in zip(new, self.model.encode([x[1:] for x in new], num_threads=1), strict=True):
+            self.known[word] = array("i", ids or self.space).tobytes()
+        made = list(map(self.known.__getitem__, words))
+        counts = np.append(0, np.cumsum(np.fromiter(map(len, made), np.int64, len(made)) // 4))
+        return np.frombuffer(b"".join(made), np.int32), np.diff(counts[np.append(0, np.cumsum(list(map(len, split))))])
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        shift = self.starts[ids] - (np.cumsum(lengths) - lengths)
+        return self.letters[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
 
-    def encode(self, spaced: str) -> tuple[np.ndarray, bytes]:
-        """Identifiers of a text, given with a space before it, and the bytes they stand for."""
-        found = [self.words[x] for x in (re.findall(" +[^ ]*", spaced) if self.by_word else [spaced])]
-        return np.frombuffer(b"".join([x for x, _ in found]), "<i4"), b"".join([x for _, x in found])
 
-
-@lru_cache(maxsize=2)
-def pieces(path: str) -> Pieces:
-    return Pieces(path)
+@lru_cache(maxsize=1)
+def tokenizers(ranks: str, model: str) -> tuple[ByteTokens, Pieces]:
+    return ByteTokens(ranks), Pieces(model)
 
 
 @lru_cache(maxsize=1)
@@ -89,18 +120,19 @@ def align(docs: DataFrame, ranks: str, model: str, id_col: str = "doc_id", text_
     byte, as when the model replaces characters.  (a tokens always do.)
     """
     def of(texts: list[bytes]) -> list[pa.Array]:
-        book, other = codec(ranks), pieces(model)
-        spaced = [" " + x.decode() for x in texts]
-        made = [other.encode(x) if len(x) > 1 else (np.zeros(0, np.int32), b"") for x in spaced]
-        whole = np.array([len(x) > 1 and x.encode() == letters for x, (_, letters) in zip(spaced, made, strict=True)], bool)
-        used = np.flatnonzero(whole)
-        n_a, n_b, n_groups, n_links = counts = np.zeros((4, len(texts)), np.int64)
+        book, other = tokenizers(ranks, model)
+        used = np.array([i for i, x in enumerate(texts) if x], np.int64)
+        b, counts = other.encode([" " + texts[i].decode() for i in used])
+        letters, ends = other.decode(b), np.append(0, np.cumsum(counts))
+        bounds = np.append(0, np.cumsum(other.lengths[b]))[ends]
+        same = np.array([letters[i + 1:j] == texts[at] and letters[i] == 0x20 for at, i, j in zip(used, bounds, bounds[1:])], bool)
+        b, used = b[np.repeat(same, counts)], used[same]
+        n_a, n_b, n_groups, n_links = totals = np.zeros((4, len(texts)), np.int64)
+        n_b[used] = counts[same]
         if not len(used):
             empty = pa.array([[]] * len(texts), pa.list_(pa.struct({"a": pa.int32(), "b": pa.int32(), "times": pa.int32()})))
-            return [*map(pa.array, counts), pa.array([""] * len(texts)), empty]
-        a, n_a[used] = book.encode([spaced[i] for i in used])
-        b = np.concatenate([made[i][0] for i in used])
-        n_b[used] = [len(made[i][0]) for i in used]
+            return [*map(pa.array, totals), pa.array([""] * len(texts)), empty]
+        a, n_a[used] = book.encode([" " + texts[i].decode() for i in used])
         a_ends, b_ends = np.cumsum(book.lengths[a]), np.cumsum(other.lengths[b])
         last_a, last_b = group_ends(a_ends, b_ends)
         closing = last_b == np.arange(len(b))
@@ -120,7 +152,8 @@ def align(docs: DataFrame, ranks: str, model: str, id_col: str = "doc_id", text_
         groups = ["".join(names[i:j]) for i, j in pairwise([0, *ends.tolist()])]
 
         # Between two neighbouring ends lies one link.
-        cuts = np.union1d(a_ends, b_ends)
+        cuts = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        cuts = cuts[np.diff(cuts, append=-1) != 0]
         to_a, to_b = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
         n_links += np.bincount(of_b[to_b], minlength=len(texts))
         wide = len(other.lengths)
@@ -129,7 +162,7 @@ def align(docs: DataFrame, ranks: str, model: str, id_col: str = "doc_id", text_
         bounds = np.searchsorted(found, np.arange(len(texts) + 1) * pairs)
         links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (found % pairs // wide, found % wide, times)],
                                            ["a", "b", "times"])
-        return [*map(pa.array, counts), pa.array(groups), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), links)]
+        return [*map(pa.array, totals), pa.array(groups), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), links)]
 
     return map_texts(docs, id_col, text_col, "n_a long, n_b long, n_groups long, n_links long, groups string, "
                      "links array<struct<a: int, b: int, times: int>>", of)
