@@ -22,6 +22,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_finite(c) -> Column:
+    """Whether a value is a number: neither null nor NaN nor infinite."""
+    value = _col(c)
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
+
+
 def as_exact(c) -> Column:
     """The value as an exact decimal, or null where it does not fit."""
     return _col(c).try_cast(EXACT_DECIMAL)

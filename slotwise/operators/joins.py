@@ -10,6 +10,9 @@ sort-merge join beyond it, where adaptive skew handling splits hot sensors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slotwise.functions.text import strip_space
 
 KEY = ["sensor_id", "channel_id"]
 
@@ -24,6 +27,14 @@ def attach_channels(readings: DataFrame, channels: DataFrame,
     return readings.join(channels.select(*KEY, *columns), KEY, "inner")
 
 
+def room_channels(channels: DataFrame, *channel_types: str) -> DataFrame:
+    """Catalogued channels of the given types, each once per room.
+
+    A room is a location without the white space around it; channels without location have none."""
+    own = channels.where(F.col("channel_type").isin(*channel_types) & F.col("location_id").isNotNull())
+    return own.select(*KEY, "channel_type", strip_space("location_id").alias("location_id")).distinct()
+
+
 def catalog_keys(channels: DataFrame) -> DataFrame:
     """Distinct catalogued (sensor_id, channel_id) keys."""
     return channels.select(*KEY).distinct()

@@ -8,12 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.numeric import exact_mean
+from slotwise.functions.numeric import exact_mean, is_finite
 from slotwise.functions.text import strip_space
-from slotwise.functions.time import day_of, hour_of_day, slot_start_of
+from slotwise.functions.time import MICROS_PER_MINUTE, day_of, hour_of_day, slot_start_of
 from slotwise.operators import quantiles, series
 from slotwise.operators.filters import filter_date_range
-from slotwise.operators.joins import attach_channels
+from slotwise.operators.joins import attach_channels, room_channels
 from slotwise.period import Period
 from slotwise.plans.stage_one import exact_mean_sql, exact_units_sql
 from slotwise.plans.stage_two import HOURLY_ROLLUP_SQL, hourly_rollup
@@ -90,6 +90,42 @@ def week_over_week_temperature(readings: DataFrame, channels: DataFrame, period:
         "location_id", "day", "mean_temp", "prev_mean", (F.col("mean_temp") - F.col("prev_mean")).alias("change"))
 
 
+def audit_last_readings(audits: DataFrame, readings: DataFrame, channels: DataFrame, minutes: int = 15) -> DataFrame:
+    """Each audit with the latest temperature and presence of its room before the audited slot's end.
+
+    Readings are first reduced to the latest of each room and slot, so looking back from an audit
+    passes over slots, not readings, however far back the last one lies.  Of several values at
+    the latest instant the greatest counts.  An audited slot that is not on the slot grid also
+    looks into the slot in which it ends."""
+    width = minutes * MICROS_PER_MINUTE
+    kinds = {TEMPERATURE: "temperature", PRESENCE: "presence"}
+    r = readings.where(F.col("ts").isNotNull() & is_finite("value")).select("sensor_id", "channel_id", "ts", "value")
+    r = attach_channels(r, room_channels(channels, *kinds)).withColumn("slot", F.floor(F.unix_micros("ts") / width))
+    latest = [F.max(F.when(F.col("channel_type") == kind, F.struct("ts", "value"))).alias(name) for kind, name in kinds.items()]
+    end = F.unix_micros("slot_start") + width
+    asked = audits.select("audit_id", "location_id", "slot_start", "occupied", strip_space("location_id").alias("room"),
+                          end.alias("end"), F.floor(end / width).alias("slot"))
+
+    # Slots before each audit's end; equal questions are answered once.
+    known = r.groupBy(F.col("location_id").alias("room"), "slot").agg(*latest)
+    questions = asked.select("room", "slot").distinct()
+    before = Window.partitionBy("room").orderBy("slot", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    both = known.select("room", (F.col("slot") + 1).alias("slot"), F.lit(False).alias("asks"), *kinds.values()).unionByName(
+        questions.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+    answers = both.select("room", "slot", "asks", *[F.last(name, ignorenulls=True).over(before).alias(name) for name in kinds.values()])
+    result = asked.join(answers.where("asks").drop("asks"), ["room", "slot"], "left")
+
+    # The rest of a slot that an audit ends in the middle of.
+    inside = asked.where(F.col("end") % width != 0).select("audit_id", "room", "slot", "end")
+    rest = inside.join(r.withColumnRenamed("location_id", "room"), ["room", "slot"]).where(F.unix_micros("ts") < F.col("end")) \
+        .groupBy("audit_id").agg(*[x.alias(f"later_{name}") for x, name in zip(latest, kinds.values(), strict=True)])
+    found = {name: F.coalesce(f"later_{name}", name) for name in kinds.values()}
+    return result.join(rest, "audit_id", "left").select(
+        "audit_id", "location_id", "slot_start", "occupied",
+        found["temperature"]["value"].alias("temperature"), found["temperature"]["ts"].alias("temperature_ts"),
+        found["presence"]["value"].alias("presence_value"), found["presence"]["ts"].alias("presence_ts"))
+
+
 # --- slot summary analytics -------------------------------------------------------------
 
 def peak_rooms_in_use(readings: DataFrame, channels: DataFrame, period: Period, minutes: int = 15) -> DataFrame:
@@ -374,3 +410,15 @@ WITH room AS (
 SELECT CAST(timezone('UTC', slot) AS DATE) AS day, used AS rooms_in_use, slot AS peak_slot, reporting AS rooms_reporting
 FROM slots QUALIFY row_number() OVER (PARTITION BY day ORDER BY used DESC, slot) = 1
 """
+
+AUDIT_LAST_READINGS_SQL = r"""
+WITH c AS (SELECT DISTINCT sensor_id, channel_id, channel_type, regexp_replace(location_id, '^\s+|\s+$', '', 'g') AS room
+           FROM channels WHERE channel_type IN ('temperature', 'presence') AND location_id IS NOT NULL),
+r AS (SELECT room, channel_type, ts, max(value) AS value FROM readings JOIN c USING (sensor_id, channel_id)
+      WHERE ts IS NOT NULL AND isfinite(value) GROUP BY ALL),
+t AS (SELECT * FROM r WHERE channel_type = 'temperature'), p AS (SELECT * FROM r WHERE channel_type = 'presence'),
+a AS (SELECT *, regexp_replace(location_id, '^\s+|\s+$', '', 'g') AS room, slot_start + INTERVAL 15 MINUTE AS until FROM occupancy_audits)
+SELECT audit_id, location_id, slot_start, occupied, t.value AS temperature, t.ts AS temperature_ts,
+       p.value AS presence_value, p.ts AS presence_ts
+FROM a ASOF LEFT JOIN t ON a.room = t.room AND a.until > t.ts ASOF LEFT JOIN p ON a.room = p.room AND a.until > p.ts
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import casefold, normalize_spelling, strip_space
 from slotwise.functions.time import (
-    MICROS_PER_MINUTE, day_of, micros_of, slot_end_of, slot_start_of, truncate_to_hour,
+    MICROS_PER_DAY, MICROS_PER_MINUTE, day_of, micros_of, micros_since_epoch, slot_end_of, slot_start_of, truncate_to_hour,
 )
 from slotwise.operators.filters import filter_date_range, period_bounds
 from slotwise.operators.joins import KEY, attach_channels, catalog_keys
@@ -487,3 +487,62 @@ def sensor_clock_drift(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.percentile_approx(delay, 0.5, accuracy).alias("median_delay_seconds"),
         (F.count_if(F.col("ts") > F.col("received_at")) / F.count(F.lit(1))).alias("ahead_share"),
         F.max(F.when(F.col("ts") > F.col("received_at"), -delay)).alias("max_ahead_seconds"))
+
+
+def simultaneous_silences(readings: DataFrame, channels: DataFrame, period: Period, silence_minutes: int = 120) -> DataFrame:
+    """Per day, the most sensors that were silent at one instant, when first, and for how long.
+
+    A catalogued sensor with readings in the period is silent between two of them, or between one
+    and the period's bounds, if these are more than ``silence_minutes`` (at least 60) apart.  The
+    first instant of a silence belongs to it, the last does not.  Every start and end changes the
+    number of silent sensors.  Changes are added up by minute first and then within each minute,
+    so no task orders all of them."""
+    if silence_minutes < 60:
+        raise ValueError("silences shorter than an hour need finer buckets")
+    begin, end = micros_since_epoch(period.start), micros_since_epoch(period.end)
+    r = filter_date_range(readings, period.start, period.until, include_end=False)
+    r = r.join(channels.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    # A long silence never lies inside one hour, so the first and last reading of an hour suffice.
+    hours = r.groupBy("sensor_id", truncate_to_hour("ts").alias("hour")).agg(
+        F.min(F.unix_micros("ts")).alias("first"), F.max(F.unix_micros("ts")).alias("last"))
+    w = Window.partitionBy("sensor_id").orderBy("hour")
+    stretches = F.array(F.struct(F.lag("last", 1, begin).over(w).alias("a"), F.col("first").alias("b")),
+                        F.struct(F.col("last").alias("a"), F.when(F.lead("last").over(w).isNull(), end).alias("b")))
+    silences = hours.select(stretches.alias("stretches")).select(F.inline("stretches")).where(F.col("b") - F.col("a") > silence_minutes * MICROS_PER_MINUTE)
+    changes = silences.select(F.inline(F.array(
+        F.struct(F.col("a").alias("at"), F.lit(1).alias("by")), F.struct(F.col("b").alias("at"), F.lit(-1).alias("by")))))
+    midnights = readings.sparkSession.range(period.days).select((F.col("id") * MICROS_PER_DAY + begin).alias("at"), F.lit(0).alias("by"))
+    changes = changes.where(F.col("at") < end).union(midnights).groupBy("at").agg(F.sum("by").alias("by")) \
+        .where((F.col("by") != 0) | (F.col("at") % MICROS_PER_DAY == 0)).withColumn("minute", F.floor(F.col("at") / MICROS_PER_MINUTE))
+
+    # One row per minute of the period at most.
+    minutes = changes.groupBy("minute").agg(F.sum("by").alias("by"), F.min("at").alias("at"))
+    order = Window.partitionBy(F.lit(0)).orderBy("minute")
+    minutes = minutes.select("minute", (F.sum("by").over(order) - F.col("by")).alias("before"), F.lead("at", 1, end).over(order).alias("next"))
+    inside = Window.partitionBy("minute").orderBy("at")
+    counts = changes.join(minutes, "minute").select(
+        "at", (F.col("before") + F.sum("by").over(inside)).alias("silent"), F.coalesce(F.lead("at").over(inside), "next").alias("until"))
+    peak = F.max(F.struct("silent", (-F.col("at")).alias("early"), "at", "until"))
+    return counts.groupBy(day_of(F.timestamp_micros("at")).alias("day")).agg(peak.alias("peak")).select(
+        "day", F.col("peak.silent").alias("silent_sensors"), F.timestamp_micros("peak.at").alias("peak_start"),
+        ((F.col("peak.until") - F.col("peak.at")) / MICROS_PER_MINUTE).alias("peak_minutes"))
+
+
+# The greatest number of silences over any instant of each day; it only rises where a silence starts.
+SIMULTANEOUS_SILENCES_SQL = """
+WITH r AS (
+  SELECT DISTINCT sensor_id, epoch_us(ts) AS t FROM readings
+  WHERE ts >= TIMESTAMPTZ '2026-02-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-02 00:00:00+00'
+    AND sensor_id IN (SELECT sensor_id FROM channels)
+), bounds AS (SELECT epoch_us(TIMESTAMPTZ '2026-02-02 00:00:00+00') AS lo, epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00') AS hi),
+points AS (SELECT * FROM r UNION SELECT sensor_id, lo FROM r, bounds UNION SELECT sensor_id, hi FROM r, bounds),
+silences AS (SELECT t AS a, lead(t) OVER (PARTITION BY sensor_id ORDER BY t) AS b FROM points QUALIFY b - a > 7200000000),
+days AS (SELECT lo + i * 86400000000 AS midnight FROM bounds, range(28) AS x(i)),
+instants AS (SELECT a AS t FROM silences UNION SELECT b FROM silences UNION SELECT midnight FROM days),
+counts AS (SELECT t, (SELECT count(*) FROM silences WHERE a <= t AND t < b) AS n FROM instants, bounds WHERE t < hi),
+kept AS (SELECT *, lag(n) OVER (ORDER BY t) AS was FROM counts QUALIFY was IS DISTINCT FROM n OR t % 86400000000 = 0),
+runs AS (SELECT t, n, coalesce(lead(t) OVER (ORDER BY t), hi) AS until FROM kept, bounds)
+SELECT CAST(timezone('UTC', to_timestamp(t / 1000000)) AS DATE) AS day, n AS silent_sensors, make_timestamptz(t) AS peak_start,
+       (until - t) / 60000000 AS peak_minutes
+FROM runs QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, t) = 1
+"""

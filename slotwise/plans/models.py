@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.time import MICROS_PER_DAY, day_of, hour_of_day, instant, slot_start_of
+from slotwise.functions.numeric import is_finite
+from slotwise.functions.time import MICROS_PER_DAY, day_of, hour_of_day, instant, slot_start_of, truncate_to_hour
 from slotwise.operators.filters import filter_date_range
-from slotwise.operators.joins import KEY, attach_channels
+from slotwise.operators.joins import KEY, attach_channels, room_channels
 from slotwise.operators.measures import assign_slots, slot_measures
+from slotwise.period import Period
 from slotwise.schemas import BATTERY, PRESENCE, TEMPERATURE
 from slotwise.session import checkpoint_root
 
@@ -226,3 +230,83 @@ def occupancy_classifier(audits: DataFrame, readings: DataFrame, channels: DataF
     return scored.select("audit_id", "location_id", "slot_start", "occupied",
                          vector_to_array(F.col("probability"))[1].alias("probability"),
                          (F.col("prediction") > 0.5).alias("predicted"), "split")
+
+
+def next_day_temperature_forecast(readings: DataFrame, channels: DataFrame, start: dt.date, day: dt.date,
+                                  least_days: int = 7, level_decay: float = 0.5, shape_decay: float = 0.9) -> DataFrame:
+    """Expected mean temperature of each room and hour of ``day``, from the readings of earlier days
+    since ``start``, beside the measured one.
+
+    The forecast is the room's recent level plus what the hour usually differs from its day's mean.
+    Both are means over earlier days whose weights fall with age, the level's quickly and the daily
+    course's slowly.  Rooms with temperatures on fewer than ``least_days`` earlier days get none."""
+    r = filter_date_range(readings, start, day, include_end=False).where(is_finite("value"))
+    r = attach_channels(r.select("sensor_id", "channel_id", "ts", "value"), room_channels(channels, TEMPERATURE))
+    hours = r.groupBy("location_id", truncate_to_hour("ts").alias("hour_start")).agg(F.avg("value").alias("mean")) \
+        .withColumn("day", day_of("hour_start"))
+    daily = Window.partitionBy("location_id", "day")
+    past = hours.where(F.col("day") < F.lit(day)).select(
+        "location_id", "day", "mean", hour_of_day("hour_start").alias("hour"), F.datediff(F.lit(day), "day").alias("age"),
+        (F.col("mean") - F.avg("mean").over(daily)).alias("off"))
+
+    def weighted(value: str, decay: float, prior: float = 0.0):
+        weight = F.pow(F.lit(decay), F.col("age"))
+        return F.sum(weight * F.col(value)) / (F.sum(weight) + prior)
+
+    rooms = past.groupBy("location_id").agg(F.count_distinct("day").alias("days"), weighted("mean", level_decay).alias("level")) \
+        .where(F.col("days") >= least_days)
+    shape = past.groupBy("location_id", "hour").agg(weighted("off", shape_decay, 0.5).alias("shape"))
+    actual = hours.where(F.col("day") == F.lit(day)).select("location_id", "hour_start", F.col("mean").alias("actual"))
+    grid = rooms.select("location_id", "level", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")) \
+        .withColumn("hour_start", F.timestamp_add("HOUR", "hour", instant(day)))
+    return grid.join(shape, ["location_id", "hour"], "left").join(actual, ["location_id", "hour_start"], "left").select(
+        "location_id", "hour_start", (F.col("level") + F.coalesce("shape", F.lit(0.0))).alias("forecast"), "actual")
+
+
+def steady_stretches(values: np.ndarray, least: int, penalty: float) -> list[int]:
+    """Where to cut a series so that squared distances from each stretch's mean, plus ``penalty`` per
+    stretch, add up to the least possible; stretches have at least ``least`` values.  Returns the
+    end of each stretch."""
+    n = len(values)
+    centred = values - values.mean()
+    sums, squares = (np.append(0.0, np.cumsum(x)) for x in (centred, centred * centred))
+    cost, begin = np.full(n + 1, np.inf), np.zeros(n + 1, int)
+    cost[0] = 0
+    for end in range(least, n + 1):
+        starts = np.arange(end - least + 1)
+        inside = squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
+        total = cost[starts] + inside + penalty
+        begin[end] = total.argmin()
+        cost[end] = total[begin[end]]
+    ends = []
+    while n:
+        ends.append(n)
+        n = int(begin[n])
+    return ends[::-1]
+
+
+def thermometer_level_shifts(readings: DataFrame, channels: DataFrame, period: Period, least_days: int = 3,
+                             penalty: float = 3.0) -> DataFrame:
+    """Stretches of steady level in each thermometer's daily means, and the shift from one to the next.
+
+    Readings are reduced to one mean per day before a thermometer's series is put together, so a
+    series has at most as many values as the period has days.  Thermometers with fewer than
+    ``least_days`` days have no stretch."""
+    r = filter_date_range(readings, period.start, period.until, include_end=False).where(is_finite("value"))
+    r = r.join(channels.where(F.col("channel_type") == TEMPERATURE).select(*KEY), KEY, "left_semi")
+    daily = r.groupBy(*KEY, day_of("ts").alias("day")).agg(F.avg("value").alias("mean"))
+    series = daily.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("day", "mean"))).alias("days")) \
+        .where(F.size("days") >= least_days)
+
+    @F.arrow_udf("array<int>")
+    def ends(series: pa.Array) -> pa.Array:
+        return pa.array([steady_stretches(np.array(x), least_days, penalty) for x in series.to_pylist()], pa.list_(pa.int32()))
+
+    cut = series.withColumn("ends", ends("days.mean")).select(*KEY, "days", F.posexplode("ends").alias("i", "end"), "ends")
+    begin = F.when(F.col("i") == 0, 0).otherwise(F.get("ends", F.col("i") - 1))
+    stretch = cut.select(*KEY, F.slice("days", begin + 1, F.col("end") - begin).alias("own"))
+    level = F.aggregate("own.mean", F.lit(0.0), lambda total, x: total + x) / F.size("own")
+    rows = stretch.select(*KEY, F.get("own.day", F.lit(0)).alias("from_day"), F.element_at("own.day", -1).alias("to_day"),
+                          F.size("own").cast("long").alias("days"), level.alias("level"))
+    before = Window.partitionBy(*KEY).orderBy("from_day")
+    return rows.withColumn("shift", F.col("level") - F.lag("level").over(before))

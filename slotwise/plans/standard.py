@@ -27,6 +27,8 @@ from slotwise.sources import tables
 
 # The reporting period of the telemetry folder: 2026-02-02 to 2026-03-01, 15-minute slots.
 REPORTING_PERIOD = Period(dt.date(2026, 2, 2), dt.date(2026, 3, 1), 15)
+# Days from this one on keep their slots; earlier ones are condensed to hours.
+KEEP_SLOTS_FROM = dt.date(2026, 2, 23)
 # The week of earlier exported slot summaries that gap filling completes.
 SUMMARY_WEEK = Period(dt.date(2026, 1, 26), dt.date(2026, 2, 1), 15)
 
@@ -127,6 +129,12 @@ def slot_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          tables.slot_summaries(spark, tables_dir), new_work_dir(spark, "history"))
 
 
+def slot_history_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The slot report's table after its older days were condensed to hourly rows."""
+    return incremental.slot_history_retention(spark, slot_report(spark, tables_dir), KEEP_SLOTS_FROM,
+                                              new_work_dir(spark, "retention"))
+
+
 # --- second stage ---------------------------------------------------------------------------
 
 def earliest_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,3 +472,25 @@ def occupancy_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic model of audited occupancy, with held-out predictions."""
     r, c = _rc(spark, tables_dir)
     return models.occupancy_classifier(tables.occupancy_audits(spark, tables_dir), r, c)
+
+
+def next_day_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected temperature of every room for each hour of the period's last day, beside the measured one."""
+    return models.next_day_temperature_forecast(*_rc(spark, tables_dir), REPORTING_PERIOD.start, REPORTING_PERIOD.until)
+
+
+def thermometer_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of steady level per thermometer and the shift from one to the next."""
+    return models.thermometer_level_shifts(*_rc(spark, tables_dir), REPORTING_PERIOD)
+
+
+# --- audits and silences -------------------------------------------------------------------------
+
+def audit_last_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each audit with the latest temperature and presence its room had measured by then."""
+    return analytics.audit_last_readings(tables.occupancy_audits(spark, tables_dir), *_rc(spark, tables_dir))
+
+
+def simultaneous_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most sensors silent at the same time on each day, since when and for how long."""
+    return diagnostics.simultaneous_silences(*_rc(spark, tables_dir), REPORTING_PERIOD)
