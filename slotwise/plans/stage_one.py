@@ -28,6 +28,7 @@ from slotwise.operators.measures import (
 )
 from slotwise.period import Period
 from slotwise.schemas import PRESENCE, SLOT_COLUMNS, TEMPERATURE
+from slotwise.session import checkpoint_root
 
 
 def _catalog(channels: DataFrame, trim_locations: bool) -> DataFrame:
@@ -136,9 +137,12 @@ def sort_slots(slots: DataFrame, time_col: str = "slot_start") -> DataFrame:
 
 def run_slot_report(spark: SparkSession, readings_path: str, channels_path: str, out_path: str,
                     start: str | dt.date, until: str | dt.date, minutes: int = 15,
-                    input_format: str = "csv", include_end: bool = True) -> None:
+                    input_format: str = "csv", include_end: bool = True) -> DataFrame:
     """Batch job: read readings and catalog (positional CSV or Parquet), write the
-    sorted slot report as headerless CSV parts.  Fails if ``out_path`` exists."""
+    sorted slot report as headerless CSV parts.  Fails if ``out_path`` exists.
+
+    Returns the report's rows, stored once for the file and for whoever uses them next, with
+    locations spelled as in the catalog; the file has them trimmed."""
     from slotwise.period import parse_date
     from slotwise.sources.csv import read_channels_csv, read_readings_csv, write_slots_csv
     if input_format == "csv":
@@ -146,7 +150,10 @@ def run_slot_report(spark: SparkSession, readings_path: str, channels_path: str,
     else:
         readings, channels = spark.read.parquet(readings_path), spark.read.parquet(channels_path)
     period = Period(parse_date(start), parse_date(until), minutes)
-    write_slots_csv(slot_report(readings, channels, period, include_end), out_path)
+    checkpoint_root(spark)
+    report = slot_report(readings, channels, period, include_end).checkpoint()
+    write_slots_csv(report, out_path)
+    return report
 
 
 

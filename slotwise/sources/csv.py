@@ -6,7 +6,10 @@ its column is used; only the location and the temperatures may be empty).
 Slot summaries are written as eight fields -- slot start as
 ``yyyy-MM-ddTHH:mm:ss``, location, temperature min/max/mean, count, presence and
 presence count -- with nulls as empty fields and double quotes around fields
-that hold a comma or a quote (quotes doubled inside).
+that hold a comma, a quote or a line break (quotes doubled inside).
+
+A quoted field may run over several lines, so only a file's beginning is sure to be the beginning of a
+row, and each file is read by one task.  Writers therefore bound the rows of a file.
 """
 
 from __future__ import annotations
@@ -28,17 +31,44 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 
+#: Options of whole files, for reading and writing: fields keep the white space and line breaks in
+#: them, and times may have a fraction of a second.
+FILE_OPTIONS = {
+    **CSV_OPTIONS,
+    "timestampFormat": TIMESTAMP_FORMAT + "[.SSSSSS]",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+#: Rows of a written file: about 300 MB of slots, a few seconds' work for the task that reads them.
+ROWS_PER_FILE = 4_000_000
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the lines of CSV files end, by their first row (its quotes are even in number)."""
+    row = ""
+    for line in spark.read.option("lineSep", "\n").text(path).take(100):
+        row += line.value
+        if row.count('"') % 2 == 0:
+            return "\r\n" if row.endswith("\r") else "\n"
+    return "\n"
+
+
+def _read_lenient(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return (spark.read.schema(schema).options(**FILE_OPTIONS).option("lineSep", _line_end(spark, path))
+            .option("mode", "PERMISSIVE").csv(path))
+
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless ``sensor,channel,time,value`` files; bad fields become null."""
-    return spark.read.schema(schemas.READINGS_CSV).options(**CSV_OPTIONS).option("mode", "PERMISSIVE").csv(path)
+    """Headerless ``sensor,channel,time,value`` files; bad and empty fields become null."""
+    return _read_lenient(spark, path, schemas.READINGS_CSV)
 
 
 def read_channels_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless ``sensor,channel,type,location`` catalog files, not trimmed."""
-    return (spark.read.schema(schemas.CHANNELS).options(**CSV_OPTIONS)
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "PERMISSIVE").csv(path))
+    return _read_lenient(spark, path, schemas.CHANNELS)
 
 
 def _slot_text_fields(slots: DataFrame) -> list[Column]:
@@ -60,9 +90,8 @@ def write_slots_csv(slots: DataFrame, path: str, mode: str = "errorifexists", so
     The default save mode fails when the output folder exists, so a run never
     mixes its parts with an earlier run's."""
     out = slots.orderBy("slot_start", "location_id") if sort else slots
-    (out.select(*_slot_text_fields(out)).write.mode(mode).options(**CSV_OPTIONS)
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .csv(path))
+    (out.select(*_slot_text_fields(out)).write.mode(mode).options(**FILE_OPTIONS)
+        .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
 
 
 def parse_slot_fields(text_rows: DataFrame) -> DataFrame:
@@ -98,7 +127,6 @@ def read_slots_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A row with the wrong number of fields fails the read; empty input gives an
     empty result."""
-    text = (spark.read.schema(_TEXT_SLOTS).options(**CSV_OPTIONS).option("nullValue", None)
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    text = (spark.read.schema(_TEXT_SLOTS).options(**FILE_OPTIONS).option("lineSep", _line_end(spark, path)).option("nullValue", None)
             .option("mode", "FAILFAST").option("enforceSchema", "true").csv(path))
     return parse_slot_fields(text)

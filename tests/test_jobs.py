@@ -183,3 +183,22 @@ def test_stages_chain_with_a_channel_that_has_no_location(spark, scratch):
         rows = json.load(f)
     assert len(rows) == 3 * 24
     assert [r["locationId"] for r in rows[:3]] == ["", "Kitchen", "Pantry"]
+
+
+def test_fields_with_line_breaks_pass_through_files(spark, scratch):
+    """Made-up names with line breaks, quotes and white space in and around them."""
+    import datetime as dt
+
+    from slotwise import schemas
+    from slotwise.plans import exchange
+    from slotwise.sources.csv import FILE_OPTIONS, read_channels_csv, read_readings_csv
+    names = ["Room\n7", "Room\r8", "Room\r\n9", 'a "b", c', " Room 1 ", "\\", "Room 2\r"]
+    start = dt.datetime(2026, 2, 2, 3, 4, 5, 60, tzinfo=dt.timezone.utc)
+    channels = spark.createDataFrame([(x, "1", "temperature", x) for x in names], schemas.CHANNELS)
+    readings = spark.createDataFrame([(x, "1", start, 0.1 + i) for i, x in enumerate([*names, None])], schemas.READINGS_CSV)
+    for rows, read in ((channels, read_channels_csv), (readings, read_readings_csv)):
+        rows.coalesce(1).write.options(**FILE_OPTIONS).csv(f"{scratch}/{read.__name__}")
+        assert sorted(map(repr, read(spark, f"{scratch}/{read.__name__}").collect())) == sorted(map(repr, rows.collect()))
+    slots = spark.createDataFrame([(start.replace(microsecond=0), x, 1.0, 2.0, 1.5, 3, True, 1) for x in names], schemas.SLOT_SUMMARY)
+    back = exchange.csv_roundtrip(spark, slots.coalesce(1), f"{scratch}/slots")
+    assert sorted(r.location_id for r in back.collect()) == sorted(x.strip() for x in names)
