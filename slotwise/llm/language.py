@@ -142,8 +142,10 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     room = F.greatest(F.char_length(text_col) - WINDOW, F.lit(0)) + 1
     passages = F.array(*(F.substring(F.col(text_col), (F.pmod(F.hash(id_col, F.lit(i)), room) + 1).cast("int"), F.lit(WINDOW))
                          for i in range(PASSAGES)))
-    sample = (usable.filter(order <= highest).select(F.col(lang_col).alias("lang"), F.array_distinct(passages).alias("passages"))
-              .collect())
+    # Null and repeated ids share a hash; the limit holds all the same.
+    sample = (usable.filter(order <= highest).select(
+        order.alias("place"), F.xxhash64(text_col).alias("next"), F.col(lang_col).alias("lang"), F.array_distinct(passages).alias("passages"))
+        .orderBy("place", "next").limit(documents).collect())
     pairs = sorted((text.encode(), row.lang) for row in sample for text in row.passages if LETTER.search(text))
     return fit([x for x, _ in pairs], [x for _, x in pairs]) if pairs else None
 
@@ -170,10 +172,11 @@ def identify(docs: DataFrame, network: Network | None, id_col: str = "doc_id", t
 
 
 def language_of(network: Network | None, text: Column) -> Column:
-    """The same prediction as a column, for filters that need no join."""
-    @F.arrow_udf("string")
+    """The same prediction as a column (a struct of both), for filters that need no join."""
+    @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.array(_classify(network, [x or b"" for x in texts.cast(pa.large_binary()).to_pylist()])[0], pa.string())
+        names, scores = _classify(network, [x or b"" for x in texts.cast(pa.large_binary()).to_pylist()])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     return predict(text)
 

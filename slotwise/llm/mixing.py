@@ -1,10 +1,10 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Each source sends its documents, in shuffled order and again from the start when it runs
-out, through one queue.  A document's virtual finish time is the number of words its source
-has sent up to and including it, divided by the source's target.  Taking documents in order
-of finish time serves all sources in proportion to their targets at every moment, so the mix
-can be cut at any total.
+out, through one queue.  A document's virtual time is the number of words its source has sent
+up to its middle, divided by the source's target.  Taking documents in order of virtual time
+serves all sources in proportion to their targets at every moment, so the mix can be cut at
+any total.
 """
 
 from __future__ import annotations
@@ -43,41 +43,36 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
                          F.least(F.col("most").cast("double"), level * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", max_repeats: int = 3) -> DataFrame:
-    """(id, ``size``, ``source_size``, ``target``, ``copies``, ``taken``) of every row.
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                max_repeats: int = 3, carry: list[str] | None = None) -> DataFrame:
+    """(id, ``size``, ``source_size``, ``target``, ``copies``, ``taken``, ``times``) of every row; the
+    columns named by ``carry``, if any, stand in the struct ``document`` instead of the id.
 
-    ``size`` counts words (null text: 0); ``copies`` says how often the mix holds the document,
-    at most ``max_repeats`` times, and ``taken`` how many words that makes.  The mix holds as
-    many words as the table, short by less than the one document that no longer fits.  Order
-    within a source follows a hash of the id, so reruns agree.  Sources without words have
-    target 0 and are left out of the mix.
+    ``size`` counts words (null text: 0).  ``copies`` says how often the mix holds the row, at most
+    ``max_repeats`` times, and ``taken`` how many words that makes.  ``times`` are the virtual times of
+    the copies: sorted by them, the mix serves all sources in proportion.  Targets add up to the table's
+    words and are met at time 1, where the mix ends.  A document counts by its middle, so no source
+    misses its target by more than half its largest document.
+
+    Order within a source follows a hash of id and text, so reruns agree; null and repeated ids do no
+    harm.  Sources without words have target 0 and are left out of the mix.
     """
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     sizes = written(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.monotonically_increasing_id().alias("row")), "source-sizes")
-    targets = source_targets(sizes, max_repeats)
-    # Even spread of the ids over [0, 1).
-    place = (F.shiftrightunsigned(F.xxhash64(F.col("id").cast("string")), 11) / float(1 << 53))
-    rows = sizes.withColumn("place", place).join(
-        targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    rows = rows.withColumn("bucket", _bucket(F.col("place"), F.col("source_rows")))
-    rows = running_total(rows, ["source"], ["place", "id", "size", "row"], "size", "sent")
-    passes = F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))
-    queue = rows.select("id", "row", "size", "source_size", "target", passes.alias("pass"), "sent", "source_rows")
-    queue = written(queue.select(
-        "*", ((F.col("sent") + F.col("pass") * F.col("source_size")) / F.nullif("target", F.lit(0.0))).alias("finish")),
-        "source-queue")
-    budget, documents = sizes.agg(F.sum("size"), F.count("*")).first()
-    # Sources finish together at time 1, so equal steps of time hold about equally many words.
-    queue = queue.withColumn("bucket", _bucket(F.col("finish"), F.lit(documents)))
-    queue = running_total(queue, [], ["finish", "id", "pass", "row"], "size", "served")
-    taken = F.count_if((F.col("served") <= F.lit(budget)) & F.col("finish").isNotNull())
-    return (queue.groupBy("row").agg(
-                F.first("id").alias(id_col), F.first("size").alias("size"), F.first("source_size").alias("source_size"),
-                F.first("target").alias("target"), taken.alias("copies"))
-            .drop("row").withColumn("taken", F.col("copies") * F.col("size")))
+        F.struct(*[docs[name] for name in carry or [id_col]]).alias("document"), F.col(source_col).alias("source"), size.alias("size"),
+        F.xxhash64(F.col(id_col).cast("string"), text_col).alias("order")), "source-sizes")
+    targets = written(source_targets(sizes, max_repeats).withColumnRenamed("source", "name"), "source-targets")
+    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    # Even spread over [0, 1).
+    place = F.shiftrightunsigned("order", 11) / float(1 << 53)
+    rows = running_total(rows.withColumn("bucket", _bucket(place, F.col("source_rows"))), ["source"], ["order"], "size", "sent")
+    middle = F.col("sent") - F.col("size") / 2
+    times = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)),
+                        lambda again: (middle + again * F.col("source_size")) / F.nullif("target", F.lit(0.0)))
+    copies = F.size("times").cast("long")
+    return rows.withColumn("times", F.filter(times, lambda time: time <= 1)).select(
+        "document" if carry else F.col(f"document.{id_col}").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
+        (copies * F.col("size")).alias("taken"), "times")
 
 
 def running_total(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
@@ -89,8 +84,8 @@ def running_total(rows: DataFrame, keys: list[str], order: list[str], value: str
     """
     sums = rows.groupBy(*keys, "bucket").agg(F.sum(value).alias("sum"))
     earlier = W.partitionBy(*(keys or [F.lit(0)])).orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
-    sums = sums.select(*(F.col(k).alias(f"{k}_of") for k in keys), F.col("bucket").alias("bucket_of"),
-                       F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("base"))
+    sums = written(sums.select(*(F.col(k).alias(f"{k}_of") for k in keys), F.col("bucket").alias("bucket_of"),
+                               F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("base")), "bucket-sums")
     same = F.col("bucket").eqNullSafe(F.col("bucket_of"))
     for k in keys:
         same &= F.col(k).eqNullSafe(F.col(f"{k}_of"))

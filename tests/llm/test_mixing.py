@@ -39,9 +39,14 @@ def test_sources_reach_their_targets(spark, monkeypatch, sizes):
         mine = [r for r in rows if r.source == source]
         assert {r.source_size for r in mine} == {sum(own)}
         assert mine[0].target == pytest.approx(expected[source])
-        assert abs(sum(r.taken for r in mine) - expected[source]) <= 2 * max(own)
+        assert abs(sum(r.taken for r in mine) - expected[source]) <= max(own) / 2 + 1e-6
     assert all(r.taken == r.copies * r.size <= 3 * r.size for r in rows)
-    assert sum(r.taken for r in rows) <= sum(map(sum, sizes.values()))
+    # All copies in order of their times serve every source in proportion, up to half a document.
+    queue = sorted(((time, r.source, r.size) for r in rows for time in r.times), key=lambda x: x[0])
+    sent = dict.fromkeys(sizes, 0)
+    for time, source, size in queue:
+        assert abs(sent[source] + size / 2 - time * expected[source]) < 1e-6
+        sent[source] += size
     again = {r.doc_id: r.taken for r in mixing.mix_sources(docs.repartition(5)).collect()}
     assert again == {r.doc_id: r.taken for r in rows}
 
