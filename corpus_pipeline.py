@@ -15,18 +15,28 @@ from slotwise.llm.queries import vocabulary
 from slotwise.sources.tables import read_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter.
+#: Probability that a document's language must have: more than all others together.
+LEAST_SCORE = 0.5
 
-    The network learns from the labelled documents among ``docs``; without any, a letter is enough."""
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, languages: list[str] | None = None,
+                   least: float = LEAST_SCORE) -> DataFrame:
+    """Keep documents of which the network says with a probability of at least ``least`` that they are in one of
+    ``languages`` (default: any that it knows).
+
+    Null texts and texts without a letter go.  The network learns from the labelled documents among
+    ``docs``; without any, a letter is enough.  Ids play no part but to choose which documents teach."""
     network = language.train(docs)
     if network is None:
         return docs.filter(language.has_letter(docs["text"]))
-    return docs.filter(language.language_of(network, docs["text"]) != language.UNDETERMINED)
+    known = docs.withColumn("_known", language.language_of(network, docs["text"]))
+    return known.filter((F.col("_known.score") >= least) & F.col("_known.lang_pred").isin(languages or network.languages)).drop("_known")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts: the one with the largest id, null ids being smallest.
+
+    Rows that are equal in every column count as copies, too; null texts equal empty ones."""
     return exact_dedup.equal_text_groups(docs, carry=docs.columns).filter("kept").select("document.*")
 
 
@@ -43,15 +53,17 @@ def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their target shares."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    document = F.struct(*(docs[name] for name in docs.columns))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]))
-            .select(F.explode(F.array_repeat(document, copies["copies"].cast("int"))).alias("document")).select("document.*"))
+    """Repeat or leave out documents so that sources have their target shares, and put them in the order in
+    which these shares hold from beginning to end.
+
+    Every row is mixed on its own, whether or not its id is null or repeated.  Null is a source like
+    any other; a source without words has no share."""
+    mixed = mixing.mix_sources(docs, carry=docs.columns).select("document", F.explode("times").alias("time"))
+    return mixed.repartitionByRange("time").sortWithinPartitions("time").select("document.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts: (``doc_id``, ``ids``, ``offsets``)."""
+    """Encode the texts, row by row: (``doc_id``, ``ids``, ``offsets``); null and empty texts have no tokens."""
     return byte_bpe.encode(docs, vocabulary("byte_bpe_50k.tiktoken"))
 
 
