@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import string
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from itertools import repeat
@@ -36,6 +38,10 @@ TEMPLATES = [
     ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
     ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. This software is distributed without any warranty."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((name, f"This project is licensed under the {title} - see the LICENSE file for details.") for name, title in (
+        ("MIT", "MIT License"), ("Apache-2.0", "Apache License 2.0"), ("ISC", "ISC License"), ("Unlicense", "Unlicense"),
+        ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("MPL-2.0", "Mozilla Public License 2.0"),
+        ("GPL-2.0", "GNU General Public License v2.0"), ("GPL-3.0", "GNU General Public License v3.0"))),
     *((f"CC-{short}-{version}", text) for short, name in COMMONS.items() for version, edition in EDITIONS.items() for text in (
         f"Licensed under CC {short} {version}.",
         f"This work is licensed under a Creative Commons {name} {version} {edition} License.")),
@@ -44,11 +50,10 @@ TEMPLATES = [
         f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
         f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} version {version} as published by the Free Software Foundation.")),
 ]
-#: Words that tell versions and variants apart.  A notice, a template of at most so many words, is only
-#: found where the passage has the same ones, if it has any; longer texts mention other licences and number their sections.
+#: Words that tell licences, versions and variants apart.  A notice is only found where the passage has the same
+#: ones, if it has any; whole licences are exempt, as they mention others and number their sections.
 VARIANTS = frozenset(b"1 2 3 4 5 v1 v2 v3 affero lesser library nc sa nd noncommercial commercial sharealike alike "
-                     b"noderivatives noderivs derivatives derivative".split())
-NOTICE = 120
+                     b"noderivatives noderivs derivatives derivative mit isc apache mozilla unlicense bsd".split())
 #: Dice similarity from which a passage counts as a statement of the licence.
 SIMILARITY = 0.8
 #: Words that stand for the ends of sentences and of lines.
@@ -79,9 +84,11 @@ def full_texts() -> list[tuple[str, str]]:
 
 
 class Scanner:
-    def __init__(self, templates: list[tuple[str, str]], similarity: float):
-        texts = sorted(((name, [w for w in _words(text.encode()) if w not in (SENTENCE, LINE)]) for name, text in templates),
+    def __init__(self, notices: list[tuple[str, str]], whole: list[tuple[str, str]], similarity: float):
+        given = [*((*x, True) for x in notices), *((*x, False) for x in whole)]
+        given = sorted(((name, [w for w in _words(text.encode()) if w not in (SENTENCE, LINE)], notice) for name, text, notice in given),
                        key=lambda x: len(x[1]))
+        texts = [x[:2] for x in given]
         self.similarity = similarity
         #: Even the smallest passage that can match has this share of a template's pairs, all in common.
         self.least = similarity / (2 - similarity)
@@ -93,7 +100,7 @@ class Scanner:
         pairs = [np.unique(self._pairs(x), return_counts=True) for x in numbers]
         self.known = np.unique(np.concatenate([x for x, _ in pairs]))
         self.names = [name for name, _ in texts]
-        self.marks = [len(x) <= NOTICE and self._marks(x) for x in numbers]
+        self.marks = [notice and self._marks(x) for x, (_, _, notice) in zip(numbers, given, strict=True)]
         self.sizes = np.array([len(x) - 1 for x in numbers])
         self.starts = np.cumsum([0, *(len(x) for x, _ in pairs)])
         self.pairs = np.searchsorted(self.known, np.concatenate([x for x, _ in pairs]))
@@ -130,13 +137,16 @@ class Scanner:
         found = [{"license": self.names[k], "similarity": dice, "first_word": a, "words": b - a}
                  for k in np.flatnonzero(enough).tolist() for dice, a, b in self._passages(k, numbers, places, own, bounds)]
         found.sort(key=lambda x: (-x["similarity"], x["first_word"], x["license"], x["words"]))
-        a, n = (np.array([x[name] for x in found], np.int64) for name in ("first_word", "words"))
-        best, left = [], np.ones(len(found), bool)
-        for i in range(len(found)):
-            if left[i]:
-                best.append(found[i])
-                shared = np.minimum(a + n, a[i] + n[i]) - np.maximum(a, a[i])
-                left &= 2 * shared <= np.maximum(n, n[i])
+        # Passages in the same place are less than twice as long as one another, so only those of about the
+        # same size that begin nearby need a look, and few of these are ever kept.
+        best, kept = [], defaultdict(list)
+        for match in found:
+            a, n = match["first_word"], match["words"]
+            near = ((b, m) for k in range(n.bit_length() - 1, n.bit_length() + 2) for cell in range((a >> k) - 1, (a + n >> k) + 1)
+                    for b, m in kept.get((k, cell), ()))
+            if all(2 * (min(a + n, b + m) - max(a, b)) <= max(n, m) for b, m in near):
+                best.append(match)
+                kept[n.bit_length(), a >> n.bit_length()].append((a, n))
         return best
 
     def _passages(self, k: int, numbers: np.ndarray, places: np.ndarray, own: np.ndarray,
@@ -173,11 +183,13 @@ class Scanner:
             same = [self._marks(numbers[x:y]) == self.marks[k] for x, y in zip(a.astype(int).tolist(), b.astype(int).tolist(), strict=True)]
             dice, a, b = dice[same], a[same], b[same]
         order = np.lexsort((b - a, a, -dice))
-        dice, a, b = dice[order], a[order], b[order]
-        while len(dice):
-            yield float(dice[0]), int(a[0]), int(b[0])
-            apart = (b <= a[0]) | (a >= b[0])
-            dice, a, b = dice[apart], a[apart], b[apart]
+        # Bounds of the passages taken so far, in order; they don't overlap.
+        taken: list[int] = []
+        for share, begin, end in zip(dice[order].tolist(), a[order].astype(int).tolist(), b[order].astype(int).tolist(), strict=True):
+            i = bisect_right(taken, begin)
+            if i % 2 == 0 and (i == len(taken) or taken[i] >= end):
+                taken[i:i] = [begin, end]
+                yield share, begin, end
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -185,17 +197,20 @@ def _words(text: bytes) -> list[bytes]:
     return marked.translate(PLAIN).split()
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, similarity: float = SIMILARITY,
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = TEMPLATES,
+                  whole: list[tuple[str, str]] | None = None, similarity: float = SIMILARITY,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ``matches``) of every row: licence statements in its text, most similar first.
 
     Texts are compared in lower case (A-Z) without ASCII punctuation.  Every passage that begins
     and ends with a sentence or a line is compared with the templates of a size from which the
-    similarity can be reached, so statements may run over lines and sentences.  A match has the
+    similarity can be reached, so statements may run over lines and sentences.  Templates are short ``notices``,
+    which must agree in the words that tell licences apart, and ``whole`` licences (default: those of
+    ``full_texts``), each a list of (name, text).  A match has the
     licence, the similarity, and the place of the passage in words.  Null and empty texts have no
     matches.
     """
-    scanner = Scanner(templates or TEMPLATES + full_texts(), similarity)
+    scanner = Scanner(notices, full_texts() if whole is None else whole, similarity)
     kind = pa.list_(pa.struct({"license": pa.string(), "similarity": pa.float64(), "first_word": pa.int64(), "words": pa.int64()}))
     return map_texts(docs, id_col, text_col,
                      "matches array<struct<license string, similarity double, first_word long, words long>>",

@@ -80,32 +80,35 @@ def _links(prints: DataFrame, distance: int) -> DataFrame:
     """Edges (a, b) that connect distinct fingerprints exactly as all pairs within the
     distance would.
 
-    Only fingerprints that share a table entry with another can have a partner.  Each of
-    them then names every value within half the distance; two fingerprints name a common
+    A pair within the distance shares an entry of some table and differs only in bits that the
+    table leaves out.  So every fingerprint whose entry is shared names the values that differ
+    from it in up to half the distance of those bits; two fingerprints of an entry name a common
     value exactly when they lie within the distance (an odd distance first reaches one bit
-    further from one side).  As few fingerprints can name a value, no group grows with the
-    data, and linking its members to the smallest needs no pairs.
+    further from one side).  As few fingerprints can name a value, a common entry forms no large
+    group, and linking a value's members to the smallest needs no pairs.
     """
     masks = covering_masks(distance)
     entries = prints.select("fingerprint", F.posexplode(F.array(*(_masked(m) for m in masks))).alias("table", "entry"))
     shared = entries.groupBy("table", "entry").agg(F.count("*").alias("n")).filter("n > 1")
-    paired = entries.join(shared, ["table", "entry"], "left_semi").select("fingerprint").distinct()
-    near, far = (paired.select("fingerprint", F.explode(_ball(r)).alias("value"))
+    paired = entries.join(shared, ["table", "entry"], "left_semi")
+    near, far = (paired.select("fingerprint", "table", F.explode(_around(masks, r)).alias("value"))
                  for r in (distance // 2, distance - distance // 2))
     if distance % 2 == 0:
-        low = near.groupBy("value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).filter("n > 1")
-        return near.join(low, "value").select(F.col("fingerprint").alias("a"), "b")
-    return near.join(far.withColumnRenamed("fingerprint", "b"), "value").select(F.col("fingerprint").alias("a"), "b")
+        low = near.groupBy("table", "value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).filter("n > 1")
+        return near.join(low, ["table", "value"]).select(F.col("fingerprint").alias("a"), "b")
+    return near.join(far.withColumnRenamed("fingerprint", "b"), ["table", "value"]).select(F.col("fingerprint").alias("a"), "b")
 
 
 def _masked(mask: int) -> Column:
     return F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
 
 
-def _ball(radius: int) -> Column:
-    """Every value that differs from the fingerprint in at most ``radius`` bits."""
-    values = {0}
-    for _ in range(radius):
-        values |= {x ^ (1 << i) for x in values for i in range(BITS)}
-    signed = np.array(sorted(values), np.uint64).astype(np.int64).tolist()
-    return F.transform(F.lit(signed), lambda x: F.col("fingerprint").bitwiseXOR(x))
+def _around(masks: list[int], radius: int) -> Column:
+    """Every value that differs from the fingerprint in at most ``radius`` of the bits that its table leaves out."""
+    changes = []
+    for mask in masks:
+        values = {0}
+        for _ in range(radius):
+            values |= {x ^ (1 << i) for x in values for i in range(BITS) if not mask >> i & 1}
+        changes.append(F.lit(np.array(sorted(values), np.uint64).astype(np.int64).tolist()))
+    return F.transform(F.get(F.array(*changes), F.col("table")), lambda x: F.col("fingerprint").bitwiseXOR(x))

@@ -51,7 +51,7 @@ def test_licences_are_found_in_place(spark, docs, no_docs):
 
 def test_statements_that_run_over_lines():
     text = "Some words come first. This work is licensed under a Creative Commons\nAttribution 4.0 International License. Others\nfollow it here."
-    found = licenses.Scanner(licenses.TEMPLATES, licenses.SIMILARITY).scan(text.encode())
+    found = licenses.Scanner(licenses.TEMPLATES, [], licenses.SIMILARITY).scan(text.encode())
     assert (found[0]["license"], found[0]["similarity"], found[0]["first_word"]) == ("CC-BY-4.0", 1, 4)
 
 
@@ -65,12 +65,12 @@ def test_statements_that_run_over_lines():
     ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
     ("Some words come first. This work is licensed under a Creative Commons\nAttribution 4.0 International License. Others\nfollow it here.", "CC-BY-4.0")])
 def test_versions_variants_and_wrapped_statements(text, expected):
-    found = licenses.Scanner(licenses.TEMPLATES + licenses.full_texts(), licenses.SIMILARITY).scan(text.encode())
+    found = licenses.Scanner(licenses.TEMPLATES, licenses.full_texts(), licenses.SIMILARITY).scan(text.encode())
     assert [x["license"] for x in found] == ([expected] if expected else [])
 
 
 def test_whole_licences_are_told_apart():
-    scanner = licenses.Scanner(licenses.TEMPLATES + licenses.full_texts(), licenses.SIMILARITY)
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.full_texts(), licenses.SIMILARITY)
     for name, text in licenses.full_texts():
         found = scanner.scan(f"Some words come first.\n\n{text}\n\nOthers follow.".encode())
         assert name in {x["license"] for x in found if x["words"] > 0.9 * len(text.split())}, name
