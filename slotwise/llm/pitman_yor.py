@@ -38,9 +38,6 @@ BLOCK_BYTES = 16_000_000
 #: Sweeps whose probabilities are averaged.
 SWEEPS = 2
 STRENGTH = 1.0
-#: Bytes of a hash that messages carry.  Tasks hold a bounded number of words, among which six
-#: bytes keep all apart but for a chance of well under one in a hundred.
-KEY_BYTES = 6
 ZSTD = pa.Codec("zstd", 1)
 MESSAGE = "block string, part int, size int, body binary, totals array<double>"
 EMPTY = pa.schema([("block", pa.string()), ("part", pa.int32()), ("size", pa.int32()), ("body", pa.binary()),
@@ -109,17 +106,15 @@ def _discount(once: float, twice: float) -> float:
     return min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5
 
 
-def _pack(*columns: np.ndarray, width: int | None = None) -> bytes:
+def _pack(*columns: np.ndarray) -> bytes:
     """Columns of equal length, byte plane by byte plane, so that the many zeros compress."""
-    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1)[:, :width].T.tobytes() for c in columns]
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns]
     return ZSTD.compress(b"".join(planes), asbytes=True)
 
 
-def _unpack(body: bytes, size: int, dtype: str, columns: int = 1, width: int | None = None) -> np.ndarray:
-    item = np.dtype(dtype).itemsize
-    planes = np.frombuffer(ZSTD.decompress(body, size * columns * (width or item), asbytes=True), np.uint8)
-    whole = np.zeros((columns, size, item), np.uint8)
-    whole[:, :, :width] = planes.reshape(columns, -1, size).transpose(0, 2, 1)
+def _unpack(body: bytes, size: int, dtype: str, columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(ZSTD.decompress(body, size * columns * np.dtype(dtype).itemsize, asbytes=True), np.uint8)
+    whole = np.ascontiguousarray(planes.reshape(columns, -1, size).transpose(0, 2, 1))
     return whole.view(dtype)[:, :, 0]
 
 
@@ -146,7 +141,7 @@ def _messages(block: str, hashes: np.ndarray, parts: int, *columns: np.ndarray)
     cuts = np.searchsorted(task, np.arange(parts + 1))
     for part in np.flatnonzero(np.diff(cuts)).tolist():
         some = slice(cuts[part], cuts[part + 1])
-        keys = _pack(hashes[some], width=KEY_BYTES)
+        keys = _pack(hashes[some])
         yield {"block": block, "part": part, "size": len(hashes[some]),
                "body": pickle.dumps((keys, _pack(*(c[some].astype("<u4") for c in columns))))}
 
@@ -155,7 +150,7 @@ def _asked(group: pa.Table, columns: int) -> tuple[list[dict], np.ndarray, np.nd
     """All messages to one task, in an order that a repeated task finds again."""
     rows = sorted(group.to_pylist(), key=lambda x: x["block"])
     bodies = [(*pickle.loads(x["body"]), x["size"]) for x in rows]
-    return (rows, np.concatenate([_unpack(k, n, "<u8", width=KEY_BYTES)[0] for k, _, n in bodies]),
+    return (rows, np.concatenate([_unpack(k, n, "<u8")[0] for k, _, n in bodies]),
             np.concatenate([_unpack(c, n, "<u4", columns) for _, c, n in bodies], axis=1))
 
 
