@@ -57,15 +57,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Order within a source follows a hash of id and text, so reruns agree; null and repeated ids do no
     harm.  Sources without words have target 0 and are left out of the mix.
     """
-    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = written(docs.select(
-        F.struct(*[docs[name] for name in carry or [id_col]]).alias("document"), F.col(source_col).alias("source"), size.alias("size"),
-        F.xxhash64(F.col(id_col).cast("string"), text_col).alias("order")), "source-sizes")
+    def measured(names: list[str]) -> DataFrame:
+        size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+        return docs.select(F.struct(*[docs[name] for name in names]).alias("document"), F.col(source_col).alias("source"),
+                           size.alias("size"), F.xxhash64(F.col(id_col).cast("string"), text_col).alias("order"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        place = F.shiftrightunsigned("order", 11) / float(1 << 53)  # evenly spread over [0, 1)
+        return (rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+                .withColumn("bucket", _bucket(place, F.col("source_rows"))))
+
+    sizes = written(measured([id_col]), "source-sizes")
     targets = written(source_targets(sizes, max_repeats).withColumnRenamed("source", "name"), "source-targets")
-    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    # Even spread over [0, 1).
-    place = F.shiftrightunsigned("order", 11) / float(1 << 53)
-    rows = running_total(rows.withColumn("bucket", _bucket(place, F.col("source_rows"))), ["source"], ["order"], "size", "sent")
+    # Measuring carried columns anew takes less than storing them once more.
+    rows = running_total(placed(measured(carry) if carry else sizes), ["source"], ["order"], "size", "sent", placed(sizes))
     middle = F.col("sent") - F.col("size") / 2
     times = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)),
                         lambda again: (middle + again * F.col("source_size")) / F.nullif("target", F.lit(0.0)))
@@ -75,14 +80,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (copies * F.col("size")).alias("taken"), "times")
 
 
-def running_total(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+def running_total(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                  narrow: DataFrame | None = None) -> DataFrame:
     """``rows`` with the sum of ``value`` up to and including each row, within ``keys``, in order
     of ``bucket`` and then ``order``.
 
     Bucket sums are added up first, and each bucket then continues from the sum before it, so
-    a key with most of the rows is spread over as many tasks as it has buckets.
+    a key with most of the rows is spread over as many tasks as it has buckets.  ``narrow`` may
+    hold the same rows with fewer columns, to take the bucket sums from.
     """
-    sums = rows.groupBy(*keys, "bucket").agg(F.sum(value).alias("sum"))
+    sums = (rows if narrow is None else narrow).groupBy(*keys, "bucket").agg(F.sum(value).alias("sum"))
     earlier = W.partitionBy(*(keys or [F.lit(0)])).orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
     sums = written(sums.select(*(F.col(k).alias(f"{k}_of") for k in keys), F.col("bucket").alias("bucket_of"),
                                F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("base")), "bucket-sums")
