@@ -15,8 +15,9 @@ from slotwise.llm.queries import vocabulary
 from slotwise.sources.tables import read_table
 
 
-#: Probability that a document's language must have: more than all others together.
-LEAST_SCORE = 0.5
+#: Probability that a document's language must have.  Clean texts that mix languages or are very short can
+#: stay well below one half; less than this is hardly better than a guess among a few languages.
+LEAST_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str, languages: list[str] | None = None,
@@ -53,13 +54,11 @@ def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their target shares, and put them in the order in
-    which these shares hold from beginning to end.
+    """Repeat or leave out documents so that sources have their target shares.
 
     Every row is mixed on its own, whether or not its id is null or repeated.  Null is a source like
     any other; a source without words has no share."""
-    mixed = mixing.mix_sources(docs, carry=docs.columns).select("document", F.explode("times").alias("time"))
-    return mixed.repartitionByRange("time").sortWithinPartitions("time").select("document.*")
+    return mixing.mix_sources(docs, carry=docs.columns).select("document", F.explode("times")).select("document.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
