@@ -22,8 +22,10 @@ its values into a single task.  Group keys must not be null.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,35 +44,33 @@ def exact_percentiles(values: DataFrame, group: list[str], value: str, quantiles
     v = values.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
     approx = v.groupBy(*group).agg(F.count(F.lit(1)).alias("n"),
                                    F.percentile_approx("_v", probes, accuracy).alias("_probe"))
-    brackets = approx.select(*group, "n", F.array(*[
-        F.struct(F.lit(i).alias("qi"), F.col("_probe")[2 * i].alias("lo"), F.col("_probe")[2 * i + 1].alias("hi"),
-                 _rank_target(q, F.col("n")).alias("k"))
-        for i, q in enumerate(quantiles)]).alias("_b"))
-    joined = v.join(brackets, group)
-    tagged = joined.select(*group, "n", F.explode(F.filter(F.transform("_b", lambda b: F.when(
-        F.col("_v") <= b["hi"], F.struct(b["qi"].alias("qi"), b["k"].alias("k"), b["lo"].alias("lo"),
-                                         b["hi"].alias("hi"), (F.col("_v") < b["lo"]).alias("below"),
-                                         F.when(F.col("_v") >= b["lo"], F.col("_v")).alias("v")))),
-        lambda e: e.isNotNull())).alias("e")).select(*group, "n", "e.*")
-    counted = tagged.groupBy(*group, "n", "qi", "k", "lo", "hi", "below", "v").agg(F.count(F.lit(1)).alias("c"))
+    brackets = approx.select(*group, "n", *(F.col("_probe")[i].alias(f"_p{i}") for i in range(len(probes))))
+    bounds = [(F.col(f"_p{2 * i}"), F.col(f"_p{2 * i + 1}")) for i in range(len(quantiles))]
+    # Outside all brackets it only matters which of them a value has reached, one bit each.
+    reached = reduce(Column.bitwiseOR, (F.when(F.col("_v") >= lo, F.lit(1 << i)).otherwise(0) for i, (lo, _) in enumerate(bounds)))
+    inside = reduce(or_, ((F.col("_v") >= lo) & (F.col("_v") <= hi) for lo, hi in bounds))
+    counted = v.join(brackets, group).groupBy(*brackets.columns, reached.alias("reached"), F.when(inside, F.col("_v")).alias("v")) \
+        .agg(F.count(F.lit(1)).alias("c"))
+
+    def bucket(i, lo, hi):
+        """Bucket of the value in bracket ``i``: -1 for smaller values, null for greater ones."""
+        width = hi - lo
+        frac = F.when(width > 0, (F.col("v") - lo) / width).otherwise(F.lit(0.0))
+        within = F.when(F.isnan("v") | (frac >= 1), F.lit(buckets - 1)).otherwise(
+            F.least(F.greatest(F.floor(frac * buckets), F.lit(0)), F.lit(buckets - 1)))
+        return F.when(F.col("reached").bitwiseAND(F.lit(1 << i)) == 0, F.lit(-1)).when(F.col("v") <= hi, within).cast("int")
+
+    cand = counted.select(*group, "n", "v", "c", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("qi"), F.greatest(_rank_target(q, F.col("n")), F.lit(1)).alias("k"), bucket(i, *bounds[i]).alias("b"))
+        for i, q in enumerate(quantiles)])).alias("e")).select(*group, "n", "v", "c", "e.*").where(F.col("b").isNotNull())
     gq = group + ["qi"]
-    below = counted.where(F.col("below")).select(*gq, F.col("c").alias("_below"))
-    width = F.col("hi") - F.col("lo")
-    frac = F.when(width > 0, (F.col("v") - F.col("lo")) / width).otherwise(F.lit(0.0))
-    bucket = F.when(F.isnan("v") | (frac >= 1), F.lit(buckets - 1)).otherwise(
-        F.least(F.greatest(F.floor(frac * buckets), F.lit(0)), F.lit(buckets - 1))).cast("int")
-    cand = counted.where(~F.col("below")).withColumn("b", bucket)
-    per_bucket = cand.groupBy(*gq, "n", "k", "b").agg(F.sum("c").alias("bc")) \
-        .join(below, gq, "left").fillna(0, ["_below"])
+    per_bucket = cand.groupBy(*gq, "k", "b").agg(F.sum("c").alias("bc"))
     w1 = Window.partitionBy(*gq).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = per_bucket.withColumn("cum_b", F.col("_below") + F.sum("bc").over(w1))
+    first_hit = per_bucket.withColumn("cum_b", F.sum("bc").over(w1)).groupBy(*gq).agg(F.min(F.when(
+        F.col("cum_b") >= F.col("k"), F.struct("b", (F.col("cum_b") - F.col("bc")).alias("before")))).alias("hit"))
     # The sketch's error bound puts the rank inside the bracket; a miss must not pass for an answer.
-    first_hit = per_bucket.groupBy(*gq).agg(
-        F.min(F.when(F.col("cum_b") >= F.col("k"), F.col("b"))).alias("b"),
-        (F.max("_below") >= F.max(F.greatest("k", F.lit(1)))).alias("passed"))
-    first_hit = first_hit.select(*gq, F.when(F.col("b").isNull() | F.col("passed"), F.raise_error(
-        F.lit("percentile outside its bracket: raise accuracy or margin")).cast("int")).otherwise(F.col("b")).alias("b"))
-    target = first_hit.join(per_bucket.select(*gq, "b", (F.col("cum_b") - F.col("bc")).alias("before")), gq + ["b"])
+    target = first_hit.select(*gq, "hit.before", F.when(F.col("hit").isNull() | (F.col("hit.b") < 0), F.raise_error(
+        F.lit("percentile outside its bracket: raise accuracy or margin")).cast("int")).otherwise(F.col("hit.b")).alias("b"))
     in_bucket = cand.join(target, gq + ["b"])
     w2 = Window.partitionBy(*gq).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     hit = in_bucket.withColumn("cum", F.col("before") + F.sum("c").over(w2)).where(F.col("cum") >= F.col("k"))

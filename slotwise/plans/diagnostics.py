@@ -179,10 +179,11 @@ def location_inventory(channels: DataFrame) -> DataFrame:
 def sensor_reading_volume(readings: DataFrame, period: Period) -> DataFrame:
     """Readings per sensor and day, their share of the day and distinct channels."""
     r = filter_date_range(readings, period.start, period.until, include_end=False).withColumn("day", day_of("ts"))
-    per = r.groupBy("sensor_id", "day").agg(F.count(F.lit(1)).alias("readings"),
-                                            F.count_distinct("channel_id").alias("channels"))
+    # Both sides of the join start from the same counts, so the readings are read and shuffled once.
+    counts = r.groupBy("sensor_id", "day", "channel_id").agg(F.count(F.lit(1)).alias("copies"))
+    per = counts.groupBy("sensor_id", "day").agg(F.sum("copies").alias("readings"), F.count("channel_id").alias("channels"))
     # One row per day, joined back: a window would bring all sensors of a day into one task.
-    totals = r.groupBy("day").agg(F.count(F.lit(1)).alias("day_total"))
+    totals = counts.groupBy("day").agg(F.sum("copies").alias("day_total"))
     return per.join(totals, "day").select("sensor_id", "day", "readings",
                                           (F.col("readings") / F.col("day_total")).alias("share"), "channels")
 
