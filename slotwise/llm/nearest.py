@@ -19,6 +19,8 @@ PIECE = 16
 #: Vectors from which the rotation is learnt, at most, and vectors in one index.
 SAMPLE = 10_000
 ROWS_PER_INDEX = 10_000
+#: Queries that one task puts to an index, about.
+QUERIES_PER_TASK = 5_000
 #: Standard deviations of a code distance that the search radius allows for.
 MARGIN = 2.0
 
@@ -111,7 +113,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     """(``query_id``, ``rank``, ``vec_id``, ``score``): for each row where ``is_query`` holds, the k
     nearest of all other rows found, by cosine; ties go to the smaller id.
 
-    Every row is indexed, in blocks of a fixed size that each answer all queries.  Vectors that
+    Every row is indexed, in blocks of a fixed size.  Each block answers all queries, a bounded number of
+    them in a task.  Vectors that
     are null or zero, hold null or non-finite components, or differ from the commonest length take
     no part, nor do null ids.  Rows that repeat a query's id are the query itself.
     """
@@ -120,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     usable = vectors.select(F.col(id_col).cast("long").alias("id"), v.cast("array<double>").alias("vector"),
                             F.coalesce(is_query, F.lit(False)).alias("asks")).filter(
         F.col("id").isNotNull() & finite & F.exists(v, lambda x: x != 0))
-    length, rows = usable.agg(F.mode(F.size("vector"), True), F.count("*")).first()
+    length, rows, queries = usable.agg(F.mode(F.size("vector"), True), F.count("*"), F.count_if("asks")).first()
     schema = "query_id long, vec_id long, score double"
     if not rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -128,7 +131,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     order = F.xxhash64("id")
     sample = np.array([r.vector for r in usable.select("vector", order.alias("place"), "id").orderBy("place", "id").limit(SAMPLE).collect()])
     rotation = learn_rotation(sample / np.sqrt((sample * sample).sum(axis=1, keepdims=True)))
-    blocks = -(-rows // ROWS_PER_INDEX)
+    blocks, shares = -(-rows // ROWS_PER_INDEX), -(-queries // QUERIES_PER_TASK)
 
     def answer(asked: pa.Table, indexed: pa.Table) -> pa.Table:
         if not len(asked) or not len(indexed):
@@ -140,8 +143,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
         return pa.table({"query_id": np.repeat(own, [len(x) for x, _ in found]),
                          "vec_id": np.concatenate([x for x, _ in found]), "score": np.concatenate([x for _, x in found])})
 
-    asked = usable.filter("asks").select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    indexed = usable.select("id", "vector", F.pmod(order, F.lit(blocks)).cast("int").alias("block"))
-    found = asked.groupBy("block").cogroup(indexed.groupBy("block")).applyInArrow(answer, schema)
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
+
+    def one_of(n: int, seed: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(n, 1))).cast("int")
+
+    asked = usable.filter("asks").select("id", "vector", one_of(shares, 1).alias("share"), each(blocks).alias("block"))
+    indexed = usable.select("id", "vector", each(shares).alias("share"), one_of(blocks, 2).alias("block"))
+    found = asked.groupBy("block", "share").cogroup(indexed.groupBy("block", "share")).applyInArrow(answer, schema)
     nearest = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.select("query_id", F.row_number().over(nearest).alias("rank"), "vec_id", "score").filter(F.col("rank") <= k))

@@ -62,14 +62,16 @@ class Totals:
 
 
 def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text",
-                sweeps: int = SWEEPS) -> DataFrame:
+                sweeps: int = SWEEPS, parties: bool = True) -> DataFrame:
     """(id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``) of every row.
 
     The model learns from the rows where ``learns`` holds.  Tokens are words, A-Z in lower case,
     and one end for each text; null is an empty text.  ``score`` is the log10 probability of the
     text and ``base_score`` that under single word counts plus one; perplexity is
     10 ** (-score / n_tokens).  ``docs`` should be a stored table, which a repeated task reads in
-    the same order.  Without learning rows all probabilities are 1.
+    the same order.  Without learning rows all probabilities are 1.  With ``parties``, many customers
+    of one dish are seated in small parties (see ``seating.draw_tables``); without, each is drawn
+    singly, which takes as many steps as the commonest word has occurrences.
     """
     spark = docs.sparkSession
     store = new_work_dir(spark, "language-model")
@@ -82,8 +84,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     totals = Totals(pair_discount=_discount(once, twice), discount=_discount(once, twice))
     answers, history = pairs, []
     for sweep in range(sweeps + 1):
-        asked = _by_block(answers).applyInArrow(_seat_blocks(store, parts, sweep, totals), MESSAGE)
-        answers = written(asked.groupBy("part").applyInArrow(_seat_parent(sweep, totals), MESSAGE), "language-model")
+        asked = _by_block(answers).applyInArrow(_seat_blocks(store, parts, sweep, totals, parties), MESSAGE)
+        answers = written(asked.groupBy("part").applyInArrow(_seat_parent(sweep, totals, parties), MESSAGE), "language-model")
         words, tokens, customers, tables, once, twice = _sums(answers, 6)
         totals = Totals(words, tokens, customers, tables, _discount(once, twice), totals.pair_discount)
         history.append(totals)
@@ -219,7 +221,7 @@ def _count_pairs(group: pa.Table) -> pa.Table:
     return _answers(rows, [totals[places], reports], [float((totals == n).sum()) for n in (1, 2)])
 
 
-def _seat_blocks(store: str, parts: int, sweep: int, totals: Totals):
+def _seat_blocks(store: str, parts: int, sweep: int, totals: Totals, parties: bool):
     """Seat the customers of all context restaurants and report tables and counts by word."""
     def seat(key: tuple, group: pa.Table) -> pa.Table:
         name = key[0].as_py()
@@ -234,7 +236,7 @@ def _seat_blocks(store: str, parts: int, sweep: int, totals: Totals):
             tables = words[1][context]
             chance = totals.parent(words[2], words[3])[word]
             tables = draw_tables(keys + np.uint64(sweep), counts, (STRENGTH + totals.pair_discount * np.maximum(tables - 1, 0)) * chance,
-                                 totals.pair_discount * chance, totals.pair_discount)
+                                 totals.pair_discount * chance, totals.pair_discount, parties)
             _save(store, f"{name}-seats-{sweep}", tables=tables.astype("<u4"))
         else:
             counts, reports = _answered(group, 2)
@@ -248,14 +250,15 @@ def _seat_blocks(store: str, parts: int, sweep: int, totals: Totals):
     return seat
 
 
-def _seat_parent(sweep: int, totals: Totals):
+def _seat_parent(sweep: int, totals: Totals, parties: bool):
     """Add up words, their restaurants' tables and their customers in the parent, and seat these."""
     def seat(group: pa.Table) -> pa.Table:
         rows, keys, told = _asked(group, 3)
         words, places = np.unique(keys, return_inverse=True)
         counts, tables, customers = (np.bincount(places, x).astype(np.int64) for x in told)
         chance = np.full(len(words), 1 / (totals.words + 1) if totals.words else 1.0)
-        own = draw_tables(words + np.uint64(sweep), customers, (STRENGTH + totals.discount * totals.tables) * chance, totals.discount * chance, totals.discount)
+        own = draw_tables(words + np.uint64(sweep), customers, (STRENGTH + totals.discount * totals.tables) * chance,
+                          totals.discount * chance, totals.discount, parties)
         sums = [(counts > 0).sum(), counts.sum(), customers.sum(), own.sum(), (customers == 1).sum(), (customers == 2).sum()]
         return _answers(rows, [x[places] for x in (counts, tables, customers, own)], [float(x) for x in sums])
 

@@ -5,10 +5,9 @@ Vocabulary files are read from the folder that the environment variable TOKENIZE
 
 from __future__ import annotations
 
-import hashlib
 import os
+import string
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,11 +72,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and which document of the group stays."""
-    @F.arrow_udf("string")
-    def digest(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256((x or "").encode().lower()).hexdigest() for x in texts.to_pylist()])
-
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", digest("text").alias("text_sha256"))
+    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.sha2(lower, 256).alias("text_sha256"))
     return exact_dedup.equal_text_groups(docs, carry=["doc_id", "text_sha256"]).select(
         "document.doc_id", "keep_id", "group_size", "kept", "document.text_sha256")
 

@@ -40,14 +40,14 @@ def binomial(drawn: np.ndarray, trials: np.ndarray, chance: np.ndarray) -> np.nd
 
 
 def draw_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, growth: np.ndarray,
-                discount: float) -> np.ndarray:
+                discount: float, parties: bool = True) -> np.ndarray:
     """Number of tables at which the ``customers`` of each dish sit.
 
     They come in one after another.  With n of them at t tables, the next one joins a table with
     weight n - discount * t and opens one with ``weight + growth * t``.  From the 32nd on they come
     in parties that are small beside those seated, with one chance for the whole party; how many
     tables it opens is then binomial (by its normal approximation where the spread is wide).  So even a dish with
-    millions of customers takes a few hundred steps.
+    millions of customers takes a few hundred steps.  Without ``parties`` all customers come one by one.
     """
     order = np.argsort(-customers, kind="stable")
     keys, customers, weight, growth = (x[order] for x in (keys, customers, weight, growth))
@@ -56,11 +56,12 @@ def draw_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, gro
     # Dishes are in order of their customers, so those with any left to seat come first.
     while n := int(np.searchsorted(-customers, -seated)):
         t, step = tables[:n], step + 3
-        party = np.minimum(1 + seated // 32, customers[:n] - seated)
+        size = 1 + seated // 32 if parties else 1
+        party = np.minimum(size, customers[:n] - seated)
         opens = weight[:n] + growth[:n] * t
         chance = opens / (opens + seated + (party - 1) / 2 - discount * t)  # halfway through
         drawn = uniform(keys[:n], step)
-        if seated < 32:
+        if size == 1:
             t += drawn < chance
         else:
             mean = party * chance
@@ -70,7 +71,7 @@ def draw_tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, gro
             few = np.flatnonzero(spread < 2)
             opened[few] = binomial(drawn[few], party[few], chance[few])
             t += opened
-        seated += 1 + seated // 32
+        seated += size
     result = np.empty(len(tables), np.int64)
     result[order] = tables
     return result

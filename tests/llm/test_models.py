@@ -77,7 +77,10 @@ def test_whole_licences_are_told_apart():
         assert found[0]["license"] == name
 
 
-def test_nearest_neighbours_recall(spark):
+@pytest.mark.parametrize("share", [nearest.QUERIES_PER_TASK, 7])
+def test_nearest_neighbours_recall(spark, monkeypatch, share):
+    monkeypatch.setattr(nearest, "QUERIES_PER_TASK", share)
+    monkeypatch.setattr(nearest, "ROWS_PER_INDEX", 1000)
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(20, 32))
     points = np.concatenate([draw.normal(size=(1500, 32)), centres[draw.integers(0, 20, 1500)] + 0.1 * draw.normal(size=(1500, 32))])
@@ -127,6 +130,8 @@ def test_tables_follow_the_restaurant_process(n, customers, weight, close):
         tables.append(t)
     assert drawn.mean() == pytest.approx(np.mean(tables), abs=close)
     assert drawn.std() == pytest.approx(np.std(tables), abs=close)
+    singly = draw_tables(keys, np.full(n, customers), np.full(n, weight), np.full(n, growth), discount, parties=False)
+    assert singly.mean() == pytest.approx(np.mean(tables), abs=close)
     assert (drawn[::7] == draw_tables(keys[::7], np.full(len(keys[::7]), customers), np.full(n, weight)[::7], np.full(n, growth)[::7], discount)).all()
 
 
@@ -157,17 +162,21 @@ def test_language_model_beats_word_counts(spark, monkeypatch):
     assert rows[1000].score == rows[1001].score
 
 
-def test_probabilities_add_up(spark):
-    """Texts of one word each, over all known words and an unseen one."""
-    words = [f"w{i}" for i in range(30)]
-    learn = [(i, " ".join(random.Random(i).choices(words, k=20))) for i in range(40)]
-    ask = [(100 + i, w) for i, w in enumerate([*words, "unseen"])]
-    rows = pitman_yor.score_texts(spark.createDataFrame([*learn, *ask, (999, "")], "doc_id long, text string").coalesce(1), F.col("doc_id") < 100).collect()
-    assert all(r.score <= 0 for r in rows)
-    first = {r.doc_id: r.score for r in rows}
-    # Starting words and the end itself share the probability of what follows an end; the end of
-    # each text makes every sum smaller.
-    assert sum(10 ** first[i] for i, _ in ask) + 10 ** first[999] <= 1
+@pytest.mark.parametrize("parties", [True, False])
+def test_probabilities_add_up(spark, parties):
+    """After every word, the probabilities of all words, an unseen one and the end add up to 1.
+
+    Texts only show products over whole ways from end to end.  These fix the matrix of
+    probabilities up to a change of scale, which keeps its eigenvalues; rows that add up to 1 have 1 as the largest."""
+    words = [f"w{i}" for i in range(8)]
+    learn = [(i, " ".join(random.Random(i).choices(words, range(1, 9), k=40))) for i in range(40)]
+    names = [*words, "unseen"]
+    ask = ["", *names, *(f"{a} {b}" for a in names for b in names)]
+    table = spark.createDataFrame([*learn, *((100 + i, text) for i, text in enumerate(ask))], "doc_id long, text string").coalesce(1)
+    rows = pitman_yor.score_texts(table, F.col("doc_id") < 100, parties=parties).collect()
+    chance = {ask[r.doc_id - 100]: 10 ** r.score for r in rows if r.doc_id >= 100}
+    matrix = [[chance[""], *(chance[b] for b in names)], *([1, *(chance[f"{a} {b}"] / chance[a] for b in names)] for a in names)]
+    assert max(abs(np.linalg.eigvals(matrix))) == pytest.approx(1, abs=1e-9)
 
 
 def test_language_model_without_documents(no_docs, docs):
