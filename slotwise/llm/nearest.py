@@ -16,9 +16,10 @@ from pyspark.sql import Window as W
 
 #: Bits in a substring.
 PIECE = 16
-#: Vectors from which the rotation is learnt, at most, and vectors in one index.
+#: Vectors from which the rotation is learnt, at most.
 SAMPLE = 10_000
-ROWS_PER_INDEX = 10_000
+#: Bytes of vectors in one index.  The larger it is, the fewer of its rows a query has to look at.
+INDEX_BYTES = 25_000_000
 #: Queries that one task puts to an index, about.
 QUERIES_PER_TASK = 5_000
 #: Standard deviations of a code distance that the search radius allows for.
@@ -46,6 +47,12 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 30, seed: int = 7) -> np.n
     return bits[:, :bits.shape[1] // PIECE * PIECE]
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Codes in words of 64 bits, the last one filled up with zeros: one row for each word."""
+    whole = np.pad(codes, ((0, 0), (0, -codes.shape[1] % 4)))
+    return np.ascontiguousarray(np.ascontiguousarray(whole).view(np.uint64).T)
+
+
 class CodeIndex:
     """Vectors of one block by the substrings of their codes."""
 
@@ -60,7 +67,9 @@ class CodeIndex:
         self.ids, self.vectors, self.rotation, self.k = ids[keep], vectors[keep], rotation, k
         self.lengths = np.sqrt((self.vectors * self.vectors).sum(axis=1))
         self.codes = self.code(self.vectors)
+        self.words = _words(self.codes)
         self.rows = [np.argsort(piece, kind="stable") for piece in self.codes.T]
+        self.filled = [np.unique(piece) for piece in self.codes.T]
         self.starts = [np.append(0, np.cumsum(np.bincount(piece, minlength=1 << PIECE))) for piece in self.codes.T]
 
     def code(self, vectors: np.ndarray) -> np.ndarray:
@@ -75,13 +84,17 @@ class CodeIndex:
             reach = share - (i > more)
             if reach < 0:
                 continue
-            probes = piece ^ NEAREST_FIRST[:WITHIN[min(reach, PIECE)]]
-            first, last = self.starts[i][probes], self.starts[i][probes.astype(np.int64) + 1]
-            filled = last > first
-            first, count = first[filled], (last - first)[filled]
+            probes = WITHIN[min(reach, PIECE)]
+            if probes < len(self.filled[i]):
+                near = piece ^ NEAREST_FIRST[:probes]
+            else:  # fewer substrings occur than could be probed
+                near = self.filled[i][np.bitwise_count(self.filled[i] ^ piece) <= reach]
+            first, last = self.starts[i][near], self.starts[i][near.astype(np.int64) + 1]
+            count = last - first
             found[self.rows[i][np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]] = True
         rows = np.flatnonzero(found)
-        return rows[np.bitwise_count(self.codes[rows] ^ code).sum(axis=1) <= radius]
+        away = sum(np.bitwise_count(word[rows] ^ own).astype(np.int32) for word, own in zip(self.words, _words(code[None]), strict=True))
+        return rows[away <= radius]
 
     def search(self, own_id: int, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the k nearest found.
@@ -90,11 +103,15 @@ class CodeIndex:
         nearest vector found so far, and to the whole code if there are too few vectors.
         """
         code, bits, radius = self.code(vector[None])[0], self.rotation.shape[1], 2
-        length = np.sqrt((vector * vector).sum())
+        length, known = np.sqrt((vector * vector).sum()), np.full(len(self.ids), np.nan)
         while True:
             rows = self.within(code, radius)
             rows = rows[self.ids[rows] != own_id]
-            scores = np.clip((self.vectors[rows] * vector).sum(axis=1) / (self.lengths[rows] * length), -1, 1)
+            new = rows[np.isnan(known[rows])]
+            known[new] = np.clip((self.vectors[new] * vector).sum(axis=1) / (self.lengths[new] * length), -1, 1)
+            if len(rows) > self.k:
+                rows = rows[known[rows] >= np.partition(known[rows], -self.k)[-self.k]]
+            scores = known[rows]
             best = np.lexsort((self.ids[rows], -scores))[:self.k]
             if radius >= bits:
                 break
@@ -113,10 +130,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     """(``query_id``, ``rank``, ``vec_id``, ``score``): for each row where ``is_query`` holds, the k
     nearest of all other rows found, by cosine; ties go to the smaller id.
 
-    Every row is indexed, in blocks of a fixed size.  Each block answers all queries, a bounded number of
-    them in a task.  Vectors that
-    are null or zero, hold null or non-finite components, or differ from the commonest length take
-    no part, nor do null ids.  Rows that repeat a query's id are the query itself.
+    Every row is indexed, in blocks of bounded size.  Each block answers all queries, a bounded number
+    of them in a task.  Vectors that are null or zero, hold null or non-finite components, or differ from
+    the commonest length take no part, nor do null ids.  Rows that repeat a query's id are the query itself.
     """
     v = F.col(vector_col)
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -131,7 +147,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     order = F.xxhash64("id")
     sample = np.array([r.vector for r in usable.select("vector", order.alias("place"), "id").orderBy("place", "id").limit(SAMPLE).collect()])
     rotation = learn_rotation(sample / np.sqrt((sample * sample).sum(axis=1, keepdims=True)))
-    blocks, shares = -(-rows // ROWS_PER_INDEX), -(-queries // QUERIES_PER_TASK)
+    blocks, shares = -(-8 * length * rows // INDEX_BYTES), -(-queries // QUERIES_PER_TASK)
 
     def answer(asked: pa.Table, indexed: pa.Table) -> pa.Table:
         if not len(asked) or not len(indexed):

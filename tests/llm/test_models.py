@@ -80,7 +80,7 @@ def test_whole_licences_are_told_apart():
 @pytest.mark.parametrize("share", [nearest.QUERIES_PER_TASK, 7])
 def test_nearest_neighbours_recall(spark, monkeypatch, share):
     monkeypatch.setattr(nearest, "QUERIES_PER_TASK", share)
-    monkeypatch.setattr(nearest, "ROWS_PER_INDEX", 1000)
+    monkeypatch.setattr(nearest, "INDEX_BYTES", 8 * 32 * 1000)
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(20, 32))
     points = np.concatenate([draw.normal(size=(1500, 32)), centres[draw.integers(0, 20, 1500)] + 0.1 * draw.normal(size=(1500, 32))])
