@@ -62,7 +62,10 @@ def catalog_conflicts(channels: DataFrame) -> DataFrame:
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Readings delivered more than once (equal key, time and value; nulls equal)."""
-    g = readings.groupBy("sensor_id", "channel_id", "ts", "value").agg(
+    key = ["sensor_id", "channel_id", "ts", "value"]
+    # Most readings come once.  Grouping them all would keep every one in memory, so those without a copy go first.
+    copied = readings.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*key))).where(F.col("_rows") > 1)
+    g = copied.groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
     return g.where(F.col("copies") > 1).withColumn(

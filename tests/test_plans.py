@@ -39,3 +39,11 @@ def test_day_partitioned_readings_prune_folders(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(ts_day" in plan
     plain = filter_date_range(tables.readings(spark, sf001), dt.date(2026, 2, 3), dt.date(2026, 2, 4))
     assert f.drop("ts_day").exceptAll(plain).count() == 0 and plain.exceptAll(f.drop("ts_day")).count() == 0
+
+
+def _counted_before_shuffle(df):
+    return "HashAggregate" in _plan(df).split("Exchange")[-1]
+
+
+def test_duplicate_readings_are_not_gathered_before_the_shuffle(spark, sf001):
+    assert not _counted_before_shuffle(standard.duplicate_readings(spark, sf001))
