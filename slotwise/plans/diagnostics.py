@@ -197,12 +197,6 @@ def slot_summary_validation(slots: DataFrame, minutes: int = 15) -> DataFrame:
     any_temp = temps[0].isNotNull() | temps[1].isNotNull() | temps[2].isNotNull()
     all_null = temps[0].isNull() & temps[1].isNull() & temps[2].isNull()
     cnt = F.col("temp_cnt")
-    # Copies per key from a grouped count (partial aggregation handles a hot key),
-    # joined back null-safely; a window would hold a hot key in a single task.
-    copies = slots.groupBy("slot_start", "location_id").agg(F.count(F.lit(1)).alias("_copies"))
-    c = copies.select(F.col("slot_start").alias("_s"), F.col("location_id").alias("_l"), "_copies")
-    keyed = slots.join(c, slots["slot_start"].eqNullSafe(c["_s"]) & slots["location_id"].eqNullSafe(c["_l"]), "left")
-    dup = F.col("_copies") > 1
     rules = F.array(
         F.when((any_temp & (cnt == 0)) | (all_null & (cnt > 0)), F.lit("temps_with_zero_count")),
         F.when((F.col("temp_min") > F.col("temp_avg")) | (F.col("temp_avg") > F.col("temp_max")), F.lit("order")),
@@ -210,9 +204,17 @@ def slot_summary_validation(slots: DataFrame, minutes: int = 15) -> DataFrame:
         F.when((F.col("presence") & (F.col("presence_cnt") <= 0))
                | (~F.col("presence") & (F.col("presence_cnt") != 0)), F.lit("presence_mismatch")),
         F.when(F.pmod(micros_of("slot_start"), F.lit(minutes * MICROS_PER_MINUTE)) != 0, F.lit("off_grid")),
-        F.when(dup, F.lit("duplicate_key")),
     )
-    return keyed.select(slots["slot_start"], slots["location_id"], F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
+    broken = slots.select("slot_start", "location_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
+    # A repeated key is reported once for each of its rows.  Its count says how often, so the rows need not be joined
+    # to it; writing it out in chunks keeps a key with very many rows from becoming one long array.
+    chunk = 4096
+    copies = slots.select("slot_start", "location_id").repartition("slot_start", "location_id") \
+        .groupBy("slot_start", "location_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    chunks = copies.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(chunk).cast("long"))))
+    size = F.least(F.lit(chunk), F.col("_copies") - F.col("_from")).cast("int")
+    return broken.unionByName(chunks.select(
+        "slot_start", "location_id", F.explode(F.array_repeat(F.lit("duplicate_key"), size)).alias("rule")))
 
 
 def heavy_hitter_sensors(readings: DataFrame, support: float = 0.01) -> DataFrame:

@@ -1,6 +1,6 @@
 """Physical plan checks: one scan of the readings, filters at the scan, no Python in the hot path."""
 
-from slotwise.plans import standard
+from slotwise.plans import diagnostics, standard
 
 
 def _plan(df):
@@ -47,3 +47,12 @@ def _counted_before_shuffle(df):
 
 def test_duplicate_readings_are_not_gathered_before_the_shuffle(spark, sf001):
     assert not _counted_before_shuffle(standard.duplicate_readings(spark, sf001))
+
+
+def test_slot_validation_joins_no_slots_and_reports_every_copy(spark):
+    slots = spark.sql("""SELECT TIMESTAMP '2026-02-02 00:00:00' + make_interval(0, 0, 0, 0, 0, 15 * if(id < 5000, 0, id)) AS slot_start,
+        'A' AS location_id, 20.0D AS temp_min, 20.0D AS temp_max, 20.0D AS temp_avg, 1L AS temp_cnt, false AS presence, 0L AS presence_cnt
+        FROM range(5010)""")
+    violations = diagnostics.slot_summary_validation(slots)
+    assert "Join" not in _plan(violations)
+    assert [tuple(row) for row in violations.groupBy("rule").count().collect()] == [("duplicate_key", 5000)]
