@@ -26,7 +26,8 @@ TIME = "slot_start"
 
 def slot_points(slots: DataFrame, value: str = "temp_avg") -> DataFrame:
     """One row per distinct (location, slot): exact sum, count and greatest of the non-null values."""
-    return slots.groupBy(KEY, TIME).agg(
+    # Slots rarely repeat, so grouping before the shuffle would only hold a whole scan task's slots in memory.
+    return slots.select(KEY, TIME, value).repartition(KEY, TIME).groupBy(KEY, TIME).agg(
         F.try_sum(as_exact(value)).alias("_sum"), F.count(value).alias("_n"), F.max(value).alias("_max"),
         F.avg(value).alias("_davg"), F.count(as_exact(value)).alias("_nexact"))
 
@@ -38,6 +39,14 @@ def point_mean(points: DataFrame) -> Column:
         .when((F.col("_n") == F.col("_nexact")) & exact.isNotNull(), exact).otherwise(F.col("_davg"))
 
 
+def join_points(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their (location, slot) in ``points``, if any.
+
+    Both sides grow with the series.  A slot table is small on storage but not in memory, so its
+    file size must not lead to a broadcast of all points."""
+    return rows.join(points.hint("merge"), [KEY, TIME], "left")
+
+
 def neighbours(points: DataFrame, known: Column, payload: Column, previous: bool = True,
                following: bool = True) -> DataFrame:
     """Add ``prev`` / ``next``: the payload of the nearest strictly earlier / later
@@ -74,7 +83,7 @@ def forward_fill(slots: DataFrame) -> DataFrame:
     the latest earlier slot of its location that had one."""
     pts = slot_points(slots)
     nb = neighbours(pts, F.col("_n") > 0, F.col("_max"), following=False).select(KEY, TIME, "prev")
-    j = slots.select(TIME, KEY, "temp_avg").join(nb, [KEY, TIME], "left")
+    j = join_points(slots.select(TIME, KEY, "temp_avg"), nb)
     own = F.col("temp_avg").isNotNull()
     return j.select(TIME, KEY,
                     F.when(own, F.col("temp_avg")).otherwise(F.col("prev.v")).alias("filled_avg"),
@@ -117,7 +126,7 @@ def trailing_mean(slots: DataFrame, lookback_minutes: int = 45) -> DataFrame:
     mean = F.when(F.col("_c") == 0, F.lit(None).cast("double")) \
         .when((F.col("_c") == F.col("_ce")) & exact.isNotNull(), exact).otherwise(F.col("_ds") / F.col("_c"))
     res = win.select(KEY, TIME, mean.alias("rolling_avg"), F.col("_c").alias("window_rows"))
-    return slots.select(TIME, KEY, "temp_avg").join(res, [KEY, TIME], "left") \
+    return join_points(slots.select(TIME, KEY, "temp_avg"), res) \
         .select(TIME, KEY, "temp_avg", "rolling_avg", "window_rows")
 
 
@@ -159,7 +168,7 @@ def occupancy_sessions(slots: DataFrame, minutes: int = 15) -> DataFrame:
     occ = slots.where(F.col("presence")).select(KEY, TIME).distinct()
     shifted = occ.select(KEY, F.timestamp_add("MINUTE", F.lit(minutes), TIME).alias(TIME),
                          F.lit(True).alias("_has_prev"))
-    flagged = occ.join(shifted, [KEY, TIME], "left")
+    flagged = join_points(occ, shifted)
     is_start = F.col("_has_prev").isNull()
     nb = neighbours(flagged, is_start, F.col(TIME), following=False)
     start = F.when(is_start, F.col(TIME)).otherwise(F.col("prev.v"))

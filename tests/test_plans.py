@@ -1,5 +1,6 @@
 """Physical plan checks: one scan of the readings, filters at the scan, no Python in the hot path."""
 
+from slotwise.operators import series
 from slotwise.plans import diagnostics, standard
 
 
@@ -56,3 +57,10 @@ def test_slot_validation_joins_no_slots_and_reports_every_copy(spark):
     violations = diagnostics.slot_summary_validation(slots)
     assert "Join" not in _plan(violations)
     assert [tuple(row) for row in violations.groupBy("rule").count().collect()] == [("duplicate_key", 5000)]
+
+
+def test_slot_series_are_not_broadcast(spark, sf001):
+    for name in ("rolling_temperature_mean", "forward_filled_temperature"):
+        plan = _plan(getattr(standard, name)(spark, sf001))
+        assert "SortMergeJoin [location_id" in plan and "slot_start" in plan.split("SortMergeJoin")[1].split("\n")[0], name
+    assert not _counted_before_shuffle(series.slot_points(standard.tables.slot_summaries(spark, sf001)))
